@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..contract import CALLS, Contract
 from ..functions import clean, is_blank, parse_field
 from .normalize import normalize
-from .silver import enrich, valid_duration_filter
+from .silver import enrich
 
 
 def rows_per_file(raw: DataFrame, lineage: str = "source_file") -> DataFrame:
@@ -185,3 +185,31 @@ def daily_quality_trend(raw: DataFrame, silver: DataFrame, contract: Contract =
         F.coalesce("silver_rows", F.lit(0)).cast("bigint").alias("silver_rows"),
         F.coalesce("null_customer_silver_rows", F.lit(0)).cast("bigint").alias("null_customer_silver_rows"),
     )
+
+
+def reconciliation_from(raw: DataFrame, silver: DataFrame, rollup: DataFrame, contract: Contract = CALLS) -> DataFrame:
+    """``row_reconciliation`` from an already built silver table and rollup, so the
+    fingerprint shuffle is not repeated: one pass over raw, one over silver, a count of
+    the rollup, joined as one-row frames on a constant key."""
+    norm = normalize(raw, contract)
+    raw_side = norm.agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(F.col("duration_seconds") < 0).alias("rejected_rows"),
+    ).withColumn("_k", F.lit(1))
+    silver_side = silver.agg(
+        F.count(F.lit(1)).alias("silver_rows"),
+        F.count_if(F.col("customer_id").isNull()).alias("null_customer_silver_rows"),
+    ).withColumn("_k", F.lit(1))
+    rollup_side = rollup.agg(F.count(F.lit(1)).alias("rollup_rows")).withColumn("_k", F.lit(1))
+    joined = raw_side.join(silver_side, "_k").join(rollup_side, "_k")
+    valid = F.col("raw_rows") - F.col("rejected_rows")
+    return joined.select(
+        F.col("raw_rows").cast("bigint"),
+        valid.cast("bigint").alias("valid_rows"),
+        F.col("rejected_rows").cast("bigint"),
+        F.col("silver_rows").cast("bigint"),
+        (valid - F.col("silver_rows")).cast("bigint").alias("duplicates_removed"),
+        F.col("null_customer_silver_rows").cast("bigint"),
+        (F.col("silver_rows") - F.col("null_customer_silver_rows")).cast("bigint").alias("rollup_input_rows"),
+        F.col("rollup_rows").cast("bigint"),
+    )
