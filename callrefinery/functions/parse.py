@@ -37,21 +37,31 @@ def parse_double(c) -> Column:
     return F.when(v.rlike(DOUBLE_FORM), v.try_cast("double"))
 
 
-def parse_timestamp(c, pattern: str = "yyyy-MM-dd'T'HH:mm:ss") -> Column:
+DEFAULT_TIMESTAMP_PATTERN = "yyyy-MM-dd'T'HH:mm:ss"
+DEFAULT_DATE_PATTERN = "yyyy-MM-dd"
+
+
+def parse_timestamp(c, pattern: str = DEFAULT_TIMESTAMP_PATTERN) -> Column:
     """Strict second-precision timestamp read as UTC; impossible dates are null.
 
-    The value is parsed with an explicit UTC offset appended, so the instant
-    does not depend on the session time zone.
+    The value is read with an explicit UTC designator appended, so the instant
+    does not depend on the session time zone.  For the default layout, which
+    the regular expression already pins down, Spark's ISO cast does the
+    calendar check (November 31 and hour 24 are null) without a formatter.
     """
     v = clean(c)
-    parsed = F.try_to_timestamp(F.concat(v, F.lit("Z")), F.lit(pattern + "X"))
-    return F.when(v.rlike(TIMESTAMP_FORM), parsed)
+    with_zone = F.concat(v, F.lit("Z"))
+    if pattern == DEFAULT_TIMESTAMP_PATTERN:
+        return F.when(v.rlike(TIMESTAMP_FORM), with_zone.try_cast("timestamp"))
+    return F.try_to_timestamp(with_zone, F.lit(pattern + "X"))
 
 
-def parse_date(c, pattern: str = "yyyy-MM-dd") -> Column:
+def parse_date(c, pattern: str = DEFAULT_DATE_PATTERN) -> Column:
     """Strict calendar date; other layouts (2026/10/02) and impossible days are null."""
     v = clean(c)
-    return F.when(v.rlike(DATE_FORM), F.try_to_date(v, pattern))
+    if pattern == DEFAULT_DATE_PATTERN:
+        return F.when(v.rlike(DATE_FORM), v.try_cast("date"))
+    return F.try_to_date(v, pattern)
 
 
 def parse_field(c, kind: str, contract=None) -> Column:

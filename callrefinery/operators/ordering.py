@@ -64,6 +64,9 @@ def running_total(frame: DataFrame, key: str, weight: str | None = None, out: st
     plus the row itself and earlier rows with an equal key in an arbitrary but fixed
     order.  With unique keys and no weight, this is the 1-based rank."""
     w = F.col(weight) if weight else F.lit(1)
+    if not frame.storageLevel.useMemory and not frame.storageLevel.useDisk:
+        # Read three times below (count, sample, ranking): compute it once.
+        frame = frame.persist()
     if rows is None:
         rows = frame.count()
     buckets = buckets or _bucket_count(frame)

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..contract import CALLS, SILVER_COLUMNS, Contract
-from ..functions import record_hash
+from ..functions import parse_long, record_hash
 from .normalize import normalize
 
 
 def valid_duration_filter(normalized: DataFrame) -> DataFrame:
     """Keep rows whose duration is unknown or not negative (repeats kept)."""
-    d = F.col("duration_seconds")
-    return normalized.where(d.isNull() | (d >= 0))
+    # One reference to the column: Catalyst inlines the parse into the filter.
+    return normalized.where(F.coalesce(F.col("duration_seconds") >= 0, F.lit(True)))
 
 
 def rejected_rows(normalized: DataFrame) -> DataFrame:
@@ -79,8 +79,6 @@ def known_customer_filter(silver: DataFrame) -> DataFrame:
 
 def quarantine(raw: DataFrame, contract: Contract = CALLS) -> DataFrame:
     """Raw rows rejected for a negative duration, with the parsed duration."""
-    from ..functions import parse_long
-
     parsed = parse_long("duration_seconds")
     return raw.select(*contract.columns, contract.lineage_column, parsed.alias("parsed_duration")).where(
         F.col("parsed_duration") < 0

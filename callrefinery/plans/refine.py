@@ -45,6 +45,10 @@ def refine(spark: SparkSession, raw: DataFrame, audit: DataFrame, output: str, i
     ALL_OUTPUTS is how a run stops early, and a later full run replaces it.
     """
     rsession.prepare(spark)
+    rsession.checkpoint_dir(spark)
+    # The bronze rows feed the silver build and three report passes: parse the
+    # batches once and cut the lineage there.
+    raw = raw.checkpoint()
     silver = rollup = document = None
     if "silver" in outputs:
         silver = publish.write_silver(silver_detail(raw, contract), output)

@@ -11,9 +11,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has task slots.
+
+    Parsing and fingerprinting are per-row CPU work done before the first
+    shuffle; a table stored as a few large row groups (or unsplittable files)
+    would otherwise run it in a handful of tasks.  A large table already has
+    enough splits and is left alone, so no shuffle is added at scale.
+    """
+    slots = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < slots:
+        return frame.repartition(slots)
+    return frame
+
+
 def call_records(spark: SparkSession, folder: str, keep=()) -> DataFrame:
     """Bronze call rows: the ten contract strings and source_file (plus ``keep``)."""
-    return read_table(spark, folder, "call_records").select(*RAW_COLUMNS, *keep)
+    return spread(read_table(spark, folder, "call_records").select(*RAW_COLUMNS, *keep))
 
 
 def silver_calls(spark: SparkSession, folder: str) -> DataFrame:
