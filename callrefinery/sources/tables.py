@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..contract import RAW_COLUMNS
 
@@ -20,9 +21,11 @@ def spread(frame: DataFrame) -> DataFrame:
     enough splits and is left alone, so no shuffle is added at scale.
     """
     slots = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < slots:
-        return frame.repartition(slots)
-    return frame
+    if frame.rdd.getNumPartitions() >= slots:
+        return frame
+    # Hash on the scan's row id: balanced even when one row repeats a million times,
+    # and, unlike round-robin, needs no sort to give the same split on a retry.
+    return frame.repartition(slots, F.monotonically_increasing_id())
 
 
 def call_records(spark: SparkSession, folder: str, keep=()) -> DataFrame:
