@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session as rsession
-from ..contract import CONTRACT_COLUMNS
+from ..contract import CONTRACT_COLUMNS, CRITICAL_COLUMNS
 from ..functions import parse_date, parse_double, parse_long, parse_timestamp, upper_code
 from ..operators import audit, profile, quantiles, rollup
 from ..operators.normalize import blank_to_null, normalize
@@ -213,3 +213,59 @@ def approx_daily_customers(spark: SparkSession, tables: str) -> DataFrame:
 def approx_duplicate_count(spark: SparkSession, tables: str) -> DataFrame:
     return audit.approx_duplicate_count(_normalized(spark, tables))
 
+
+
+# -- the same results stated in SQL (DuckDB dialect), over a view named call_records --------
+
+def _blank(c: str) -> str:
+    return f"({c} IS NULL OR trim({c}, ' ') = '')"
+
+
+def _sql_long(c: str) -> str:
+    v = f"nullif(trim({c}, ' '), '')"
+    return (f"CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+(\\.[0-9]+)?') "
+            f"THEN TRY_CAST(regexp_extract({v}, '^([+-]?[0-9]+)', 1) AS BIGINT) END")
+
+
+ROWS_PER_FILE_SQL = "SELECT source_file, count(*) AS rows FROM call_records GROUP BY source_file"
+
+NULL_PROFILE_SQL = (
+    "WITH t AS (SELECT count(*) AS total FROM call_records), c AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {_blank(c)}) AS null_count FROM call_records"
+        for c in CRITICAL_COLUMNS
+    )
+    + ") SELECT column_name, null_count, CASE WHEN total > 0 "
+    "THEN round_even(CAST(100.0 * null_count AS DOUBLE) / total, 2) ELSE 0.0 END AS null_percentage FROM c, t"
+)
+
+NULL_PROFILE_BY_FILE_SQL = (
+    "WITH c AS ("
+    + " UNION ALL ".join(
+        f"SELECT source_file, '{c}' AS column_name, count(*) FILTER (WHERE {_blank(c)}) AS null_count, "
+        f"count(*) AS total FROM call_records GROUP BY source_file"
+        for c in CRITICAL_COLUMNS
+    )
+    + ") SELECT source_file, column_name, null_count, "
+    "round_even(CAST(100.0 * null_count AS DOUBLE) / total, 2) AS null_percentage FROM c"
+)
+
+BLANK_TO_NULL_SQL = (
+    "SELECT " + ", ".join(f"nullif(trim({c}, ' '), '') AS {c}" for c in CONTRACT_COLUMNS)
+    + ", source_file FROM call_records"
+)
+
+PARSE_LONG_SQL = (
+    f"SELECT duration_seconds AS raw_duration, {_sql_long('duration_seconds')} AS duration_seconds FROM call_records"
+)
+
+PARSE_DATE_SQL = (
+    "SELECT ingestion_date AS raw_ingestion_date, CASE WHEN regexp_full_match(nullif(trim(ingestion_date, ' '), ''), "
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(trim(ingestion_date, ' ') AS DATE) END AS ingestion_date "
+    "FROM call_records"
+)
+
+REJECTED_ROWS_SQL = (
+    "SELECT " + ", ".join(CONTRACT_COLUMNS) + ", source_file, parsed_duration FROM ("
+    f"SELECT *, {_sql_long('duration_seconds')} AS parsed_duration FROM call_records) WHERE parsed_duration < 0"
+)
