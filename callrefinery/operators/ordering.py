@@ -22,6 +22,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLE_PER_BUCKET = 64
+# Inputs with at most this many rows (a count taken first) are ranked with one
+# ordered window in a single task; larger inputs use the range buckets.
+SINGLE_TASK_ROWS = 200_000
 
 
 def _bucket_count(frame: DataFrame) -> int:
@@ -59,16 +62,20 @@ def bucket_of(key: str, bounds: list):
 
 
 def running_total(frame: DataFrame, key: str, weight: str | None = None, out: str = "running_total",
-                  rows: int | None = None, buckets: int | None = None) -> DataFrame:
+                  rows: int | None = None, buckets: int | None = None,
+                  single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Add ``out``: the total ``weight`` (1 per row when None) of rows with a smaller key,
     plus the row itself and earlier rows with an equal key in an arbitrary but fixed
     order.  With unique keys and no weight, this is the 1-based rank."""
     w = F.col(weight) if weight else F.lit(1)
     if not frame.storageLevel.useMemory and not frame.storageLevel.useDisk:
-        # Read three times below (count, sample, ranking): compute it once.
+        # Read up to three times below (count, sample, ranking): compute it once.
         frame = frame.persist()
     if rows is None:
         rows = frame.count()
+    if rows <= single_task_rows:
+        whole = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+        return frame.withColumn(out, F.sum(w.cast("long")).over(whole))
     buckets = buckets or _bucket_count(frame)
     bounds = range_bounds(frame, key, buckets, rows)
     tagged = frame.withColumn("_bucket", bucket_of(key, bounds)).withColumn("_w", w.cast("long"))

@@ -187,21 +187,29 @@ def daily_quality_trend(raw: DataFrame, silver: DataFrame, contract: Contract =
     )
 
 
-def reconciliation_from(raw: DataFrame, silver: DataFrame, rollup: DataFrame, contract: Contract = CALLS) -> DataFrame:
-    """``row_reconciliation`` from an already built silver table and rollup, so the
-    fingerprint shuffle is not repeated: one pass over raw, one over silver, a count of
-    the rollup, joined as one-row frames on a constant key."""
+def reconciliation_from(raw: DataFrame, silver: DataFrame, rollup: DataFrame | None = None,
+                        contract: Contract = CALLS) -> DataFrame:
+    """``row_reconciliation`` from an already built silver table (and rollup), so the
+    fingerprint shuffle is not repeated: one pass over raw, one over silver, joined
+    as one-row frames on a constant key.  Without a rollup its row count is the
+    number of distinct non-null customers in silver."""
     norm = normalize(raw, contract)
     raw_side = norm.agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(F.col("duration_seconds") < 0).alias("rejected_rows"),
     ).withColumn("_k", F.lit(1))
+    rollup_rows = (
+        F.count_distinct("customer_id") if rollup is None else F.lit(None).cast("long")
+    ).alias("rollup_rows")
     silver_side = silver.agg(
         F.count(F.lit(1)).alias("silver_rows"),
         F.count_if(F.col("customer_id").isNull()).alias("null_customer_silver_rows"),
+        rollup_rows,
     ).withColumn("_k", F.lit(1))
-    rollup_side = rollup.agg(F.count(F.lit(1)).alias("rollup_rows")).withColumn("_k", F.lit(1))
-    joined = raw_side.join(silver_side, "_k").join(rollup_side, "_k")
+    joined = raw_side.join(silver_side, "_k")
+    if rollup is not None:
+        rollup_side = rollup.agg(F.count(F.lit(1)).alias("_rollup_rows")).withColumn("_k", F.lit(1))
+        joined = joined.join(rollup_side, "_k").withColumn("rollup_rows", F.col("_rollup_rows"))
     valid = F.col("raw_rows") - F.col("rejected_rows")
     return joined.select(
         F.col("raw_rows").cast("bigint"),

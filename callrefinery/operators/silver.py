@@ -62,14 +62,21 @@ def keep_first_source(frame: DataFrame, key: str = "record_hash", order: str = "
     return frame.groupBy(key).agg(best).select(key, "_best.*")
 
 
-def silver_from_normalized(normalized: DataFrame, contract: Contract = CALLS) -> DataFrame:
+def silver_from_normalized(normalized: DataFrame, contract: Contract = CALLS, columns=None) -> DataFrame:
+    """Silver rows from normalized rows.  With ``columns``, only record_hash,
+    source_file and those columns are carried through the dedup shuffle: Spark
+    cannot prune fields inside the aggregated struct, so callers that need a few
+    columns (a rollup, a histogram) say so and shuffle a fraction of the bytes."""
+    wanted = SILVER_COLUMNS if columns is None else (
+        ["record_hash", "source_file"] + [c for c in SILVER_COLUMNS[2:] if c in columns]
+    )
     enriched = enrich(valid_duration_filter(normalized), contract)
-    return keep_first_source(enriched.select(*SILVER_COLUMNS)).select(*SILVER_COLUMNS)
+    return keep_first_source(enriched.select(*wanted)).select(*wanted)
 
 
-def silver_detail(raw: DataFrame, contract: Contract = CALLS) -> DataFrame:
+def silver_detail(raw: DataFrame, contract: Contract = CALLS, columns=None) -> DataFrame:
     """Bronze rows to silver: normalize, drop negative durations, derive, dedup by fingerprint."""
-    return silver_from_normalized(normalize(raw, contract), contract)
+    return silver_from_normalized(normalize(raw, contract), contract, columns)
 
 
 def known_customer_filter(silver: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session as rsession
-from ..contract import CONTRACT_COLUMNS, CRITICAL_COLUMNS
+from ..contract import CONTRACT_COLUMNS, CRITICAL_COLUMNS, MEASURES
 from ..functions import parse_date, parse_double, parse_long, parse_timestamp, upper_code
 from ..operators import audit, profile, quantiles, rollup
 from ..operators.normalize import blank_to_null, normalize
@@ -35,8 +35,12 @@ def _normalized(spark: SparkSession, tables: str, keep=()) -> DataFrame:
     return normalize(_raw(spark, tables, keep), keep=keep)
 
 
-def _silver(spark: SparkSession, tables: str) -> DataFrame:
-    return silver_from_normalized(_normalized(spark, tables))
+def _silver(spark: SparkSession, tables: str, columns=None) -> DataFrame:
+    return silver_from_normalized(_normalized(spark, tables), columns=columns)
+
+
+# Silver columns the customer rollup reads.
+ROLLUP_INPUT = ("customer_id", "call_duration_minutes", "cost_usd")
 
 
 # -- typed columns ----------------------------------------------------------------
@@ -114,11 +118,11 @@ def known_customers(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def customer_rollup(spark: SparkSession, tables: str) -> DataFrame:
-    return rollup.customer_rollup(_silver(spark, tables))
+    return rollup.customer_rollup(_silver(spark, tables, ROLLUP_INPUT))
 
 
 def rollup_sorted(spark: SparkSession, tables: str) -> DataFrame:
-    return rollup.rollup_sorted(rollup.customer_rollup(_silver(spark, tables)))
+    return rollup.rollup_sorted(rollup.customer_rollup(_silver(spark, tables, ROLLUP_INPUT)))
 
 
 def dedup_first_source(spark: SparkSession, tables: str) -> DataFrame:
@@ -172,7 +176,7 @@ def per_file_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 def daily_quality_trend(spark: SparkSession, tables: str) -> DataFrame:
     raw = _raw(spark, tables)
-    return profile.daily_quality_trend(raw, silver_from_normalized(normalize(raw)))
+    return profile.daily_quality_trend(raw, silver_from_normalized(normalize(raw), columns=("customer_id", "ingestion_date")))
 
 
 def late_file_lag(spark: SparkSession, tables: str) -> DataFrame:
@@ -180,34 +184,34 @@ def late_file_lag(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def call_ingestion_lag(spark: SparkSession, tables: str) -> DataFrame:
-    return audit.call_ingestion_lag(_silver(spark, tables))
+    return audit.call_ingestion_lag(_silver(spark, tables, ("call_start", "ingestion_date")))
 
 
 def customer_key_variants(spark: SparkSession, tables: str) -> DataFrame:
-    return audit.customer_key_variants(_silver(spark, tables))
+    return audit.customer_key_variants(_silver(spark, tables, ("customer_id",)))
 
 
 # -- distributions and estimates ------------------------------------------------------
 
 
 def quintiles(spark: SparkSession, tables: str) -> DataFrame:
-    return quantiles.quintiles(_silver(spark, tables))
+    return quantiles.quintiles(_silver(spark, tables, MEASURES))
 
 
 def tail_outliers(spark: SparkSession, tables: str) -> DataFrame:
-    return quantiles.tail_outliers(_silver(spark, tables))
+    return quantiles.tail_outliers(_silver(spark, tables, MEASURES))
 
 
 def approx_quintiles(spark: SparkSession, tables: str) -> DataFrame:
-    return quantiles.approx_quintiles(_silver(spark, tables))
+    return quantiles.approx_quintiles(_silver(spark, tables, MEASURES))
 
 
 def approx_distinct_customers(spark: SparkSession, tables: str) -> DataFrame:
-    return audit.approx_distinct_customers(_silver(spark, tables))
+    return audit.approx_distinct_customers(_silver(spark, tables, ("customer_id",)))
 
 
 def approx_daily_customers(spark: SparkSession, tables: str) -> DataFrame:
-    return audit.approx_daily_customers(_silver(spark, tables))
+    return audit.approx_daily_customers(_silver(spark, tables, ("customer_id", "ingestion_date")))
 
 
 def approx_duplicate_count(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import session as rsession
-from ..contract import CUSTOMER_AGGREGATE_CSV_PATH, ROLLUP_SCHEMA
-from ..operators import report
+from ..contract import CUSTOMER_AGGREGATE_CSV_PATH, MEASURES, ROLLUP_SCHEMA
+from ..operators import profile, report
 from ..operators.rollup import customer_rollup
 from ..operators.silver import silver_detail
 from ..sources.tables import call_records
@@ -43,7 +43,7 @@ def report_sink(spark: SparkSession, tables: str, output: str | None = None) ->
     rsession.prepare(spark)
     output = _out(spark, output, "report-sink")
     raw = call_records(spark, tables)
-    figures = report.quality_figures(raw, silver_detail(raw)).collect()
+    figures = _figures(raw).collect()
     document = report.report_document(figures, [], tables)
     publish.write_report(spark, document, output)
     return publish.read_report(spark, output)
@@ -52,5 +52,12 @@ def report_sink(spark: SparkSession, tables: str, output: str | None = None) ->
 def quality_report(spark: SparkSession, tables: str) -> DataFrame:
     """Every figure of the quality report over call_records, one row each."""
     rsession.prepare(spark)
-    raw = call_records(spark, tables)
-    return report.quality_figures(raw, silver_detail(raw))
+    return _figures(call_records(spark, tables))
+
+
+def _figures(raw: DataFrame) -> DataFrame:
+    """Report figures with one fingerprint shuffle: the silver columns the report reads
+    are built once, persisted, and serve both the reconciliation and the histograms."""
+    silver = silver_detail(raw, columns=("customer_id",) + tuple(MEASURES)).persist()
+    rec = profile.reconciliation_from(raw, silver)
+    return report.quality_figures(raw, silver, reconciliation=rec)

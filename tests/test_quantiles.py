@@ -12,15 +12,23 @@ def test_running_total_is_the_rank_across_many_buckets(spark):
     keys = [f"U{i}" for i in range(500)] + ["u1", "U10", "Z", "a", "\tx"]
     random.Random(3).shuffle(keys)
     frame = spark.createDataFrame([(k,) for k in keys], "k string")
-    got = {r["k"]: r["rank"] for r in running_total(frame, "k", out="rank", buckets=7).collect()}
+    got = {r["k"]: r["rank"] for r in running_total(frame, "k", out="rank", buckets=7, single_task_rows=0).collect()}
     expected = {k: i + 1 for i, k in enumerate(sorted(keys, key=lambda s: s.encode()))}
     assert got == expected
 
 
+def test_single_task_path_agrees(spark):
+    keys = [f"K{i % 97}-{i}" for i in range(300)]
+    frame = spark.createDataFrame([(k,) for k in keys], "k string")
+    a = {r["k"]: r["r"] for r in running_total(frame, "k", out="r").collect()}
+    b = {r["k"]: r["r"] for r in running_total(frame, "k", out="r", buckets=5, single_task_rows=0).collect()}
+    assert a == b
+
+
 def test_weighted_running_total(spark):
     rows = [(float(v), n) for v, n in [(5.0, 3), (1.0, 2), (3.0, 10), (-2.0, 1), (8.5, 4)]]
     frame = spark.createDataFrame(rows, "v double, cnt long")
-    got = sorted((r["v"], r["cum"]) for r in running_total(frame, "v", "cnt", out="cum", buckets=3).collect())
+    got = sorted((r["v"], r["cum"]) for r in running_total(frame, "v", "cnt", out="cum", buckets=3, single_task_rows=0).collect())
     assert got == [(-2.0, 1), (1.0, 3), (3.0, 13), (5.0, 16), (8.5, 20)]
 
 
