@@ -65,10 +65,11 @@ def refine(spark: SparkSession, raw: DataFrame, audit: DataFrame, output: str, i
     return RefineResult(output, silver, rollup, document)
 
 
-def refine_folder(spark: SparkSession, input_folder: str, output: str, outputs=ALL_OUTPUTS) -> RefineResult:
-    """The job over a folder of CSV batch files."""
+def refine_folder(spark: SparkSession, input_folder, output: str, outputs=ALL_OUTPUTS) -> RefineResult:
+    """The job over a folder (or a list of folders) of CSV batch files."""
     raw, audit = csv_files.ingest_folder(spark, input_folder)
-    return refine(spark, raw, audit, output, input_folder, outputs)
+    label = input_folder if isinstance(input_folder, str) else ",".join(input_folder)
+    return refine(spark, raw, audit, output, label, outputs)
 
 
 def refine_landing(spark: SparkSession, files: DataFrame, lines: DataFrame, output: str, input_path: str,
