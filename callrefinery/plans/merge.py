@@ -25,10 +25,15 @@ from ..operators.silver import silver_detail
 
 # Incoming fingerprints are broadcast to the stored table only up to this many rows.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Tables this module creates are laid out in hash buckets of record_hash, so a merge
+# that replaces stored rows rewrites only the buckets it touches.  "auto" takes the
+# session's shuffle parallelism, which a cluster sizes to its data.
+DEFAULT_BUCKETS = "auto"
+BUCKET = "_bucket"
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SILVER_SCHEMA).parquet(path)
+    return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_COLUMNS)
 
 
 def _keys(updates: DataFrame, rows: int) -> DataFrame:
@@ -36,21 +41,62 @@ def _keys(updates: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(keys) if rows <= BROADCAST_ROW_LIMIT else keys
 
 
-def merge_silver(spark: SparkSession, table: str, updates: DataFrame) -> dict:
+def _bucket_count(spark: SparkSession, table: str) -> int | None:
+    """Number of hash buckets of a bucketed table (None for an unpartitioned one)."""
+    marker = rsession.read_text(spark, f"{table.rstrip('/')}/_buckets")
+    return int(marker) if marker else None
+
+
+def _bucketed(frame: DataFrame, buckets: int) -> DataFrame:
+    return frame.withColumn(BUCKET, F.pmod(F.xxhash64("record_hash"), F.lit(buckets)).cast("int"))
+
+
+def _write_buckets(frame: DataFrame, table: str, mode: str) -> None:
+    (
+        frame.repartition(BUCKET)
+        .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(table)
+    )
+
+
+def _resolve_buckets(spark: SparkSession, buckets) -> int | None:
+    if buckets == "auto":
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    return buckets
+
+
+def create_silver(spark: SparkSession, table: str, rows: DataFrame, buckets=DEFAULT_BUCKETS) -> None:
+    """Create a silver table; with ``buckets`` it is laid out by hash bucket of record_hash."""
+    rows = rows.select(*SILVER_COLUMNS)
+    buckets = _resolve_buckets(spark, buckets)
+    if buckets:
+        _write_buckets(_bucketed(rows, buckets), table, "errorifexists")
+        rsession.write_text(spark, f"{table.rstrip('/')}/_buckets", str(buckets))
+    else:
+        rows.write.parquet(table)
+
+
+def merge_silver(spark: SparkSession, table: str, updates: DataFrame, buckets=DEFAULT_BUCKETS) -> dict:
     """Upsert silver rows (one per record_hash) into the Parquet table at ``table``.
 
+    A missing table is created (bucketed unless ``buckets`` is None).  New
+    fingerprints are appended; when stored rows are replaced, a bucketed table
+    rewrites only the buckets holding them, an unpartitioned one is rewritten.
     Returns counts of inserted and replaced rows.
     """
     rsession.prepare(spark)
     updates = updates.select(*SILVER_COLUMNS)
     if not rsession.path_exists(spark, table):
-        updates.write.parquet(table)
+        create_silver(spark, table, updates, buckets)
         return {"inserted": read_silver(spark, table).count(), "replaced": 0}
     rsession.checkpoint_dir(spark)
     updates = updates.checkpoint()
     n_updates = updates.count()
-    current = read_silver(spark, table)
-    matched = current.select("record_hash", F.col("source_file").alias("_old_file")).join(
+    nbuckets = _bucket_count(spark, table)
+    stored = spark.read.schema(SILVER_SCHEMA).parquet(table)
+    matched = stored.select("record_hash", F.col("source_file").alias("_old_file")).join(
         _keys(updates, n_updates), "record_hash"
     )
     replaced = matched.where(F.col("_new_file") < F.col("_old_file")).select("record_hash")
@@ -59,12 +105,28 @@ def merge_silver(spark: SparkSession, table: str, updates: DataFrame) -> dict:
     n_inserted = inserts.count()
     if n_replaced == 0:
         if n_inserted:
-            inserts.write.mode("append").parquet(table)
+            if nbuckets:
+                _write_buckets(_bucketed(inserts, nbuckets), table, "append")
+            else:
+                inserts.write.mode("append").parquet(table)
         return {"inserted": n_inserted, "replaced": 0}
     winners = updates.join(replaced, "record_hash", "left_semi")
+    if not nbuckets:
+        kept = stored.select(*SILVER_COLUMNS).join(replaced, "record_hash", "left_anti")
+        merged = kept.unionByName(winners).unionByName(inserts).checkpoint()
+        merged.write.mode("overwrite").parquet(table)
+        return {"inserted": n_inserted, "replaced": n_replaced}
+    # At most nbuckets values: the buckets holding a replaced row.
+    touched = [r[0] for r in _bucketed(replaced, nbuckets).select(BUCKET).distinct().collect()]
+    in_touched = F.col(BUCKET).isin(touched)
+    current = spark.read.parquet(table).where(in_touched).select(*SILVER_COLUMNS, BUCKET)
     kept = current.join(replaced, "record_hash", "left_anti")
-    merged = kept.unionByName(winners).unionByName(inserts).checkpoint()
-    merged.write.mode("overwrite").parquet(table)
+    # Both writes below change files the lazy plans would read: materialize first.
+    fresh = _bucketed(winners.unionByName(inserts), nbuckets).checkpoint()
+    rewritten = kept.unionByName(fresh.where(in_touched)).checkpoint()
+    _write_buckets(rewritten, table, "overwrite")
+    rest = fresh.where(~in_touched)
+    _write_buckets(rest, table, "append")
     return {"inserted": n_inserted, "replaced": n_replaced}
 
 
@@ -80,7 +142,7 @@ def overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, colum
         .partitionBy(column)
         .parquet(table)
     )
-    return read_silver(spark, table).select(*SILVER_COLUMNS)
+    return read_silver(spark, table)
 
 
 def _landing_day(landed_at: str = "landed_at"):
@@ -110,4 +172,4 @@ def backfill_by_day(spark: SparkSession, raw: DataFrame, table: str) -> DataFram
         rows = raw.where(in_day).drop("landed_at")
         merge_silver(spark, table, silver_detail(rows))
         rsession.write_text(spark, marker, day.isoformat())
-    return read_silver(spark, table).select(*SILVER_COLUMNS)
+    return read_silver(spark, table)

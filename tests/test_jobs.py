@@ -123,14 +123,17 @@ def test_merge_is_idempotent_and_order_free(spark, scratch):
     part_a = [(R1, "b.csv"), (R2, "b.csv")]
     part_b = [(R1, "a.csv"), (R4, "c.csv"), (R3, "a.csv")]
     whole = sorted(tuple(r) for r in silver_detail(bronze(spark, part_a + part_b)).collect())
-    for order in ((part_a, part_b), (part_b, part_a)):
-        table = os.path.join(scratch, f"t{len(order[0])}")
-        for part in order:
-            merge.merge_silver(spark, table, silver_detail(bronze(spark, part)))
-        assert sorted(tuple(r) for r in merge.read_silver(spark, table).collect()) == whole
-        before = sorted(os.listdir(table))
-        assert merge.merge_silver(spark, table, silver_detail(bronze(spark, order[1]))) == {"inserted": 0, "replaced": 0}
-        assert sorted(os.listdir(table)) == before
+    for buckets in (merge.DEFAULT_BUCKETS, None):
+        for order in ((part_a, part_b), (part_b, part_a)):
+            table = os.path.join(scratch, f"t{len(order[0])}-{buckets}")
+            counts = [merge.merge_silver(spark, table, silver_detail(bronze(spark, part)), buckets) for part in order]
+            assert sorted(tuple(r) for r in merge.read_silver(spark, table).collect()) == whole
+            if order[0] is part_a:
+                assert counts[1]["replaced"] == 1  # R1 arrives again from a smaller file name
+            before = sorted(os.listdir(table))
+            again = merge.merge_silver(spark, table, silver_detail(bronze(spark, order[1])), buckets)
+            assert again == {"inserted": 0, "replaced": 0}
+            assert sorted(os.listdir(table)) == before
 
 
 def test_partition_overwrite_replaces_only_new_dates(spark, scratch):
