@@ -21,7 +21,7 @@ from ..operators import profile, report
 from ..operators.rollup import customer_rollup
 from ..operators.silver import silver_detail
 from ..sources import csv_files, landing
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
 from . import publish
 
 ALL_OUTPUTS = ("silver", "rollup", "csv", "report")
@@ -83,7 +83,7 @@ def refine_landing(spark: SparkSession, files: DataFrame, lines: DataFrame, outp
 
 def _landing_tables(spark: SparkSession, tables: str):
     rsession.prepare(spark)
-    return read_table(spark, tables, "batch_files"), read_table(spark, tables, "batch_lines")
+    return read_table(spark, tables, "batch_files"), spread(read_table(spark, tables, "batch_lines"))
 
 
 def refine_batches(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

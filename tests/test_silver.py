@@ -135,3 +135,23 @@ def test_customer_key_variants(spark):
     assert len(got) == 1
     assert got[0]["canonical_key"] == "U1" and list(got[0]["variants"]) == ["\tU1", "U1", "u1"]
     assert got[0]["silver_rows"] == 4
+
+
+def test_quality_report_agrees_with_its_parts(spark, odd):
+    from callrefinery.plans import sinks
+
+    figures = {(r["section"], r["metric"], r["subject"]): r["value"] for r in sinks.quality_report(spark, odd).collect()}
+    rec = calls.row_reconciliation(spark, odd).collect()[0]
+    assert figures[("quality_checks", "raw_record_count", "")] == rec["raw_rows"]
+    assert figures[("quality_checks", "negative_duration", "")] == rec["rejected_rows"]
+    assert figures[("quality_checks", "duplicates_removed", "")] == rec["duplicates_removed"]
+    assert figures[("outputs", "customer_aggregate_rows", "")] == rec["rollup_rows"]
+    for r in calls.rows_per_file(spark, odd).collect():
+        assert figures[("input", "records_by_file", r["source_file"])] == r["rows"]
+    for r in calls.quintiles(spark, odd).collect():
+        for k in (20, 40, 60, 80):
+            assert figures[("quality_checks", f"p{k}", r["measure"])] == r[f"p{k}"]
+    for r in calls.tail_outliers(spark, odd).collect():
+        assert figures[("quality_checks", "outlier_candidate_count", r["measure"])] == r["outlier_candidate_count"]
+    for r in calls.null_profile(spark, odd).collect():
+        assert figures[("quality_checks", "null_percentage", r["column_name"])] == r["null_percentage"]
