@@ -16,8 +16,6 @@ gathered; the rows themselves are spread over as many tasks as buckets.
 
 from __future__ import annotations
 
-import bisect
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,7 +90,3 @@ def running_total(frame: DataFrame, key: str, weight: str | None = None, out: st
         .drop("_bucket", "_w", "_offset")
     )
 
-
-def locate(bounds: list, value) -> int:
-    """Python mirror of ``bucket_of`` (used in tests)."""
-    return bisect.bisect_left(bounds, value)

@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 from ..contract import MEASURES
 from .ordering import running_total
 
-QUANTILE_SCHEMA = "measure string, n bigint, p20 double, p40 double, p60 double, p80 double"
-TAIL_SCHEMA = "measure string, lower_tail_count bigint, upper_tail_count bigint, outlier_candidate_count bigint"
-
-
 def _values(silver: DataFrame, measure: str):
     v = F.col(measure).cast("double")
     return v, v.isNotNull() & ~F.isnan(v)

@@ -24,9 +24,6 @@ from ..contract import (
 )
 from . import profile, quantiles
 
-FIGURE_SCHEMA = "section string, metric string, subject string, value double"
-
-
 def _figure(section: str, metric: str, subject, value) -> F.Column:
     return F.struct(
         F.lit(section).alias("section"),

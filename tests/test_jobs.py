@@ -7,7 +7,6 @@ from collections import Counter
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 import plain_python as model
 from callrefinery.contract import RAW_SCHEMA, SILVER_COLUMNS
