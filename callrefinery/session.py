@@ -6,6 +6,7 @@ same code works on a local folder, HDFS or an object store.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,14 +25,17 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster (spark.checkpoint.dir).
 
-    Raises when the session has none: lineage cuts and scratch tables must live
-    on storage every executor can reach.
+    Lineage cuts and scratch tables must live on storage every executor can
+    reach, so on a cluster a session without the setting is an error.  A
+    session with a local master runs on one machine, where a fresh local
+    folder is reachable by every task; only there is one made when unset.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        value = tempfile.mkdtemp(prefix="callrefinery-")
+        spark.conf.set("spark.checkpoint.dir", value)
     spark.sparkContext.setCheckpointDir(value)
     return value
 
