@@ -221,3 +221,21 @@ def reconciliation_from(raw: DataFrame, silver: DataFrame, rollup: DataFrame | N
         (F.col("silver_rows") - F.col("null_customer_silver_rows")).cast("bigint").alias("rollup_input_rows"),
         F.col("rollup_rows").cast("bigint"),
     )
+
+
+def file_profile(raw: DataFrame, contract: Contract = CALLS) -> DataFrame:
+    """One pass over bronze rows: per source file its rows, its rejected rows and the
+    null-or-blank count of each critical column (``n_<column>``).  Rows per file,
+    the null profile and the raw side of the reconciliation all sum this small
+    table instead of reading the bronze rows again."""
+    lineage = contract.lineage_column
+    marked = raw.select(
+        lineage,
+        *[is_blank(c).alias(f"b_{c}") for c in contract.critical_columns],
+        (parse_field("duration_seconds", "long", contract) < 0).alias("_rejected"),
+    )
+    return marked.groupBy(lineage).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("_rejected").alias("rejected_rows"),
+        *[F.count_if(f"b_{c}").alias(f"n_{c}") for c in contract.critical_columns],
+    )

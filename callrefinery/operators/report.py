@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..contract import (
+    CALLS,
     CUSTOMER_AGGREGATE_CSV_PATH,
     CUSTOMER_AGGREGATE_PATH,
     IDEMPOTENCY,
@@ -21,6 +22,7 @@ from ..contract import (
     OUTLIER_METHOD,
     SILVER_DETAIL_CSV_PATH,
     SILVER_DETAIL_PATH,
+    Contract,
 )
 from . import profile, quantiles
 
@@ -38,12 +40,41 @@ def _rows(frame: DataFrame, figures: list[F.Column]) -> DataFrame:
 
 
 def quality_figures(raw: DataFrame, silver: DataFrame, reconciliation: DataFrame | None = None,
-                    measures=MEASURES) -> DataFrame:
-    """Every numeric figure of the report over raw (bronze) rows and their silver rows."""
-    rec = reconciliation if reconciliation is not None else profile.row_reconciliation(raw)
+                    measures=MEASURES, contract: Contract = CALLS) -> DataFrame:
+    """Every numeric figure of the report over raw (bronze) rows and their silver rows.
+
+    The raw side is one pass (``profile.file_profile``, a row per file); the
+    silver side is one aggregate plus the measure histograms.  A given
+    ``reconciliation`` row replaces the one derived here.
+    """
     c = F.col
+    per_file = profile.file_profile(raw, contract).persist()
+    crit = contract.critical_columns
+    totals = per_file.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("raw_rows"),
+        F.coalesce(F.sum("rejected_rows"), F.lit(0)).alias("rejected_rows"),
+        *[F.coalesce(F.sum(f"n_{k}"), F.lit(0)).alias(f"n_{k}") for k in crit],
+    )
+    if reconciliation is None:
+        silver_side = silver.agg(
+            F.count(F.lit(1)).alias("silver_rows"),
+            F.count_if(c("customer_id").isNull()).alias("null_customer_silver_rows"),
+            F.count_distinct("customer_id").alias("rollup_rows"),
+        )
+        rec = totals.withColumn("_k", F.lit(1)).join(silver_side.withColumn("_k", F.lit(1)), "_k").select(
+            "raw_rows", "rejected_rows", "null_customer_silver_rows", "rollup_rows", "silver_rows",
+            (c("raw_rows") - c("rejected_rows") - c("silver_rows")).alias("duplicates_removed"),
+            (c("silver_rows") - c("null_customer_silver_rows")).alias("rollup_input_rows"),
+        )
+    else:
+        rec = reconciliation
+    nulls = totals.select(
+        "raw_rows",
+        F.inline(F.array(*[F.struct(F.lit(k).alias("column_name"), c(f"n_{k}").alias("null_count")) for k in crit])),
+    )
+    share = F.when(c("raw_rows") > 0, F.bround(F.lit(100.0) * c("null_count") / c("raw_rows"), 2)).otherwise(F.lit(0.0))
     parts = [
-        _rows(profile.rows_per_file(raw), [_figure("input", "records_by_file", c("source_file"), c("rows"))]),
+        _rows(per_file, [_figure("input", "records_by_file", c(contract.lineage_column), c("rows"))]),
         _rows(
             rec,
             [
@@ -58,10 +89,10 @@ def quality_figures(raw: DataFrame, silver: DataFrame, reconciliation: DataFrame
             ],
         ),
         _rows(
-            profile.null_profile(raw),
+            nulls,
             [
                 _figure("quality_checks", "null_count", c("column_name"), c("null_count")),
-                _figure("quality_checks", "null_percentage", c("column_name"), c("null_percentage")),
+                _figure("quality_checks", "null_percentage", c("column_name"), share),
             ],
         ),
     ]

@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import session as rsession
 from ..contract import CALLS, Contract
-from ..operators import profile, report
+from ..operators import report
 from ..operators.rollup import customer_rollup
 from ..operators.silver import silver_detail
 from ..sources import csv_files, landing
@@ -45,10 +46,9 @@ def refine(spark: SparkSession, raw: DataFrame, audit: DataFrame, output: str, i
     ALL_OUTPUTS is how a run stops early, and a later full run replaces it.
     """
     rsession.prepare(spark)
-    rsession.checkpoint_dir(spark)
-    # The bronze rows feed the silver build and three report passes: parse the
-    # batches once and cut the lineage there.
-    raw = raw.checkpoint()
+    # The bronze rows feed the silver build and the report's one raw pass: keep
+    # them after the first parse (a lost executor re-reads only its own splits).
+    raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
     silver = rollup = document = None
     if "silver" in outputs:
         silver = publish.write_silver(silver_detail(raw, contract), output)
@@ -57,8 +57,7 @@ def refine(spark: SparkSession, raw: DataFrame, audit: DataFrame, output: str, i
     if "csv" in outputs:
         publish.write_csv_copies(silver, rollup, output)
     if "report" in outputs:
-        rec = profile.reconciliation_from(raw, silver, rollup, contract)
-        figures = report.quality_figures(raw, silver, reconciliation=rec).collect()
+        figures = report.quality_figures(raw, silver, contract=contract).collect()
         files = audit.select("file_name", "header_columns", "unexpected_columns", "missing_columns").collect()
         document = report.report_document(figures, files, input_path)
         publish.write_report(spark, document, output)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import session as rsession
 from ..contract import CUSTOMER_AGGREGATE_CSV_PATH, MEASURES, ROLLUP_SCHEMA
-from ..operators import profile, report
+from ..operators import report
 from ..operators.rollup import customer_rollup
 from ..operators.silver import silver_detail
 from ..sources.tables import call_records
@@ -59,5 +59,4 @@ def _figures(raw: DataFrame) -> DataFrame:
     """Report figures with one fingerprint shuffle: the silver columns the report reads
     are built once, persisted, and serve both the reconciliation and the histograms."""
     silver = silver_detail(raw, columns=("customer_id",) + tuple(MEASURES)).persist()
-    rec = profile.reconciliation_from(raw, silver)
-    return report.quality_figures(raw, silver, reconciliation=rec)
+    return report.quality_figures(raw, silver)
