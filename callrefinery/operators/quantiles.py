@@ -1,23 +1,26 @@
 """Exact and approximate quintiles of silver measures, and tail counts.
 
 Exact quintiles use nearest rank: p(20k) is the smallest value v with at least
-ceil(k*n/5) values <= v.  The values are first reduced to a histogram (one row
-per distinct value, combined map-side, so a value held by a third of all rows
-is one row), and the running count over the histogram is taken with
-``ordering.running_total``, which never gathers the histogram into one task.
-NaN takes no part in the bounds; the upper tail counts it, as NaN sorts above
-every number.
+ceil(k*n/5) values <= v, i.e. the first value whose running count c has
+5*c >= k*n.  The values are first reduced to a histogram (one row per measure
+and distinct value, combined map-side, so a value held by a third of all rows
+is one row).  Running counts over the histogram are taken per measure with one
+window when the largest histogram is within a checked bound, and with the
+range-bucketed ``ordering.running_total`` otherwise, so no unbounded set is
+ever ordered in one task.  NaN takes no part in the bounds; the upper tail
+counts it, as NaN sorts above every number.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..contract import MEASURES
-from .ordering import running_total
+from .ordering import SINGLE_TASK_ROWS, running_total
+
 
 def _values(silver: DataFrame, measure: str):
     v = F.col(measure).cast("double")
@@ -26,8 +29,7 @@ def _values(silver: DataFrame, measure: str):
 
 def histograms(silver: DataFrame, measures=MEASURES) -> DataFrame:
     """(measure, v, cnt) for every measure in one pass: non-null values and their
-    multiplicity, NaN being one value.  Persisted, as the bounds, the running counts
-    and the tails all read it."""
+    multiplicity, NaN being one value.  Persisted, as bounds and tails read it."""
     pairs = F.array(
         *[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in measures]
     )
@@ -40,65 +42,79 @@ def histograms(silver: DataFrame, measures=MEASURES) -> DataFrame:
     )
 
 
-def _bounds_frame(hist: DataFrame, measure: str) -> DataFrame:
-    """One row (measure, n, b1..b4): unrounded nearest-rank p20..p80 of one measure."""
-    numbers = hist.where((F.col("measure") == measure) & ~F.isnan("v")).select("v", "cnt")
-    stats = numbers.agg(F.count(F.lit(1)).alias("d"), F.coalesce(F.sum("cnt"), F.lit(0)).alias("n")).collect()[0]
-    distinct, n = int(stats["d"]), int(stats["n"])
-    ranked = running_total(numbers, "v", "cnt", out="cum", rows=distinct)
-    # ceil(k*n/5) in integers: (k*n + 4) // 5.
-    picks = [F.min(F.when(F.col("cum") >= F.lit((k * n + 4) // 5), F.col("v"))).alias(f"b{k}") for k in range(1, 5)]
-    return ranked.agg(*picks).select(F.lit(measure).alias("measure"), F.lit(n).cast("bigint").alias("n"), "*")
+def _measure_names(hist: DataFrame, measures) -> DataFrame:
+    # One row per measure: a fixed list of names, so every measure gets a row.
+    return hist.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
 
 
-def quintiles(silver: DataFrame, measures=MEASURES) -> DataFrame:
-    """One row per measure: n and the exact p20, p40, p60, p80 rounded to 6 places."""
-    hist = histograms(silver, measures)
-    frames = [
-        _bounds_frame(hist, m).select(
-            "measure", "n", *[F.round(F.col(f"b{k}"), 6).alias(f"p{20 * k}") for k in range(1, 5)]
+def bounds(hist: DataFrame, measures=MEASURES, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """One row per measure: n and the unrounded nearest-rank p20..p80 as b1..b4
+    (null when the measure has no values)."""
+    numbers = hist.where(~F.isnan("v"))
+    sizes = {r["measure"]: r["d"] for r in numbers.groupBy("measure").agg(F.count(F.lit(1)).alias("d")).collect()}
+    upto = Window.partitionBy("measure").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    if max(sizes.values(), default=0) <= single_task_rows:
+        ranked = numbers.withColumn("cum", F.sum("cnt").over(upto))
+    else:
+        ranked = reduce(
+            DataFrame.unionByName,
+            [
+                running_total(numbers.where(F.col("measure") == m), "v", "cnt", out="cum", rows=sizes.get(m, 0),
+                              single_task_rows=single_task_rows)
+                for m in measures
+            ],
         )
-        for m in measures
+    totals = numbers.groupBy("measure").agg(F.sum("cnt").alias("n"))
+    with_n = ranked.join(F.broadcast(totals), "measure")
+    picks = [
+        F.min(F.when(F.col("cum") * 5 >= F.col("n") * k, F.col("v"))).alias(f"b{k}") for k in range(1, 5)
     ]
-    return reduce(DataFrame.unionByName, frames)
+    found = with_n.groupBy("measure").agg(F.first("n").alias("n"), *picks)
+    return F.broadcast(_measure_names(hist, measures)).join(found, "measure", "left").select(
+        "measure",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        *[F.col(f"b{k}").cast("double").alias(f"b{k}") for k in range(1, 5)],
+    )
 
 
-def tail_counts(hist: DataFrame, measure: str, p20, p80) -> DataFrame:
-    """Lower, upper and total tail counts of one measure from its histogram."""
-    if p20 is None:
-        lower, upper = F.lit(0), F.lit(0)
-    else:
-        v = F.col("v")
-        lower = F.sum(F.when(~F.isnan(v) & (v < F.lit(p20)), F.col("cnt")))
-        # NaN sorts above every number in Spark, so it lands in the upper tail.
-        upper = F.sum(F.when(v > F.lit(p80), F.col("cnt")))
-    agg = hist.agg(F.coalesce(lower, F.lit(0)).alias("lo"), F.coalesce(upper, F.lit(0)).alias("up"))
+def rounded(bound_rows: DataFrame) -> DataFrame:
+    """The quintiles table: n and p20..p80 rounded to 6 places."""
+    return bound_rows.select(
+        "measure", "n", *[F.round(F.col(f"b{k}"), 6).alias(f"p{20 * k}") for k in range(1, 5)]
+    )
+
+
+def quintiles(silver: DataFrame, measures=MEASURES) -> DataFrame:
+    """One row per measure: n and the exact p20, p40, p60, p80 rounded to 6 places."""
+    return rounded(bounds(histograms(silver, measures), measures))
+
+
+def tail_counts(hist: DataFrame, bound_rows: DataFrame) -> DataFrame:
+    """Per measure: values strictly below p20, strictly above p80 (NaN counts above),
+    and their sum; all 0 when a measure has no bounds.  ``bound_rows`` has one row
+    per measure, so it is broadcast."""
+    b = F.broadcast(bound_rows.select("measure", "b1", "b4"))
+    joined = b.join(hist, "measure", "left")
+    v = F.col("v")
+    lower = F.sum(F.when(~F.isnan(v) & (v < F.col("b1")), F.col("cnt")))
+    # NaN sorts above every number in Spark, so "> p80" counts NaN rows too.
+    upper = F.sum(F.when(F.col("b4").isNotNull() & (v > F.col("b4")), F.col("cnt")))
+    agg = joined.groupBy("measure").agg(F.coalesce(lower, F.lit(0)).alias("lo"), F.coalesce(upper, F.lit(0)).alias("up"))
     return agg.select(
-        F.lit(measure).alias("measure"),
+        "measure",
         F.col("lo").cast("bigint").alias("lower_tail_count"),
         F.col("up").cast("bigint").alias("upper_tail_count"),
         (F.col("lo") + F.col("up")).cast("bigint").alias("outlier_candidate_count"),
     )
 
 
-def exact_bounds(hist: DataFrame, measure: str):
-    """(n, [p20, p40, p60, p80] unrounded) of one measure from ``histograms``; four
-    numbers reach the driver so that later plans can use them as literals."""
-    b = _bounds_frame(hist, measure).collect()[0]
-    return int(b["n"]), [b[f"b{k}"] for k in range(1, 5)]
-
-
 def tail_outliers(silver: DataFrame, measures=MEASURES) -> DataFrame:
     """Rows strictly below p20 and strictly above p80 (NaN counts as above), per measure.
 
     With no non-NaN values there are no bounds and all three counts are 0.
     """
     hist = histograms(silver, measures)
-    frames = []
-    for m in measures:
-        _, b = exact_bounds(hist, m)
-        frames.append(tail_counts(hist.where(F.col("measure") == m), m, b[0], b[3]))
-    return reduce(DataFrame.unionByName, frames)
+    return tail_counts(hist, bounds(hist, measures))
 
 
 def approx_quintiles(silver: DataFrame, measures=MEASURES, accuracy: int = 10000) -> DataFrame:

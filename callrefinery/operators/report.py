@@ -97,23 +97,23 @@ def quality_figures(raw: DataFrame, silver: DataFrame, reconciliation: DataFrame
         ),
     ]
     hist = quantiles.histograms(silver, measures)
-    for m in measures:
-        _, b = quantiles.exact_bounds(hist, m)
-        bounds = silver.sparkSession.range(1).select(
-            *[F.round(F.lit(b[k]).cast("double"), 6).alias(f"p{20 * (k + 1)}") for k in range(4)]
+    bound_rows = quantiles.bounds(hist, measures).persist()
+    parts.append(
+        _rows(
+            quantiles.rounded(bound_rows),
+            [_figure("quality_checks", f"p{20 * k}", c("measure"), c(f"p{20 * k}")) for k in range(1, 5)],
         )
-        parts.append(_rows(bounds, [_figure("quality_checks", f"p{20 * k}", m, c(f"p{20 * k}")) for k in range(1, 5)]))
-        tails = quantiles.tail_counts(hist.where(F.col("measure") == m), m, b[0], b[3])
-        parts.append(
-            _rows(
-                tails,
-                [
-                    _figure("quality_checks", "lower_tail_count", m, c("lower_tail_count")),
-                    _figure("quality_checks", "upper_tail_count", m, c("upper_tail_count")),
-                    _figure("quality_checks", "outlier_candidate_count", m, c("outlier_candidate_count")),
-                ],
-            )
+    )
+    parts.append(
+        _rows(
+            quantiles.tail_counts(hist, bound_rows),
+            [
+                _figure("quality_checks", "lower_tail_count", c("measure"), c("lower_tail_count")),
+                _figure("quality_checks", "upper_tail_count", c("measure"), c("upper_tail_count")),
+                _figure("quality_checks", "outlier_candidate_count", c("measure"), c("outlier_candidate_count")),
+            ],
         )
+    )
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -77,3 +77,19 @@ def test_empty_constant_and_approximate(spark):
         target = -(-k * n // 5)
         assert lo - 0.001 * n <= target <= hi + 0.001 * n
     assert approx["duration_seconds"]["n"] == n
+
+
+def test_bucketed_bounds_equal_single_task_bounds(spark):
+    from callrefinery.operators.quantiles import bounds, histograms, rounded
+
+    rnd = random.Random(23)
+    durations = [rnd.randint(0, 900) for _ in range(3000)]
+    costs = [round(rnd.uniform(-1, 50), 2) for _ in range(3000)]
+    hist = histograms(silver_of(spark, durations, costs))
+    one = sorted(tuple(r) for r in rounded(bounds(hist, single_task_rows=10**9)).collect())
+    many = sorted(tuple(r) for r in rounded(bounds(hist, single_task_rows=0)).collect())
+    assert one == many
+    expected = {"duration_seconds": [model.nearest_rank([float(d) for d in durations], k) for k in range(1, 5)],
+                "cost_usd": [model.nearest_rank(costs, k) for k in range(1, 5)]}
+    for row in one:
+        assert list(row[2:]) == expected[row[0]]
