@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,15 +68,28 @@ def duplicate_audit(normalized: DataFrame, contract: Contract = CALLS) -> DataFr
     )
 
 
+# Candidate fingerprints are broadcast to the row scan only up to this many.
+COLLISION_BROADCAST_LIMIT = 1_000_000
+
+
 def fingerprint_collisions(normalized: DataFrame, contract: Contract = CALLS) -> DataFrame:
     """Fingerprints shared by more than one distinct tuple of typed values.
 
-    Grouping treats nulls as equal and NaN as equal to NaN.  Such collisions
-    happen when a value is the literal null token.
+    Grouping treats nulls as equal and NaN as equal to NaN.  Every typed value
+    renders to its own text except that null and the literal null token render
+    alike, and only text columns can hold the token.  So a fingerprint can only
+    be shared by different tuples if one of its rows holds the token: those
+    fingerprints are found with a scan, and only their rows are grouped.
     """
     tuples = normalized.select(record_hash(contract).alias("record_hash"), *contract.columns)
+    text_columns = [f.name for f in contract.fields if f.kind in ("string", "code")]
+    holds_token = reduce(lambda a, b: a | b, [F.col(c) == F.lit(contract.null_token) for c in text_columns])
+    candidates = tuples.where(holds_token).select("record_hash").distinct().persist()
+    n = candidates.count()
+    chosen = F.broadcast(candidates) if n <= COLLISION_BROADCAST_LIMIT else candidates
     return (
-        tuples.distinct()
+        tuples.join(chosen, "record_hash", "left_semi")
+        .distinct()
         .groupBy("record_hash")
         .agg(F.count(F.lit(1)).cast("bigint").alias("variants"))
         .where(F.col("variants") > 1)

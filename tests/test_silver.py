@@ -155,3 +155,19 @@ def test_quality_report_agrees_with_its_parts(spark, odd):
         assert figures[("quality_checks", "outlier_candidate_count", r["measure"])] == r["outlier_candidate_count"]
     for r in calls.null_profile(spark, odd).collect():
         assert figures[("quality_checks", "null_percentage", r["column_name"])] == r["null_percentage"]
+
+
+def test_fingerprint_collisions_found(spark):
+    from callrefinery.contract import RAW_SCHEMA
+
+    # Made-up rows: a null customer and the literal null token give one fingerprint.
+    base = ["C1", None, "2026-10-21T04:27:51", "2026-10-21T04:29:01", "70", "VOICE", "CL", "CL", "3", "2026-10-21"]
+    token = list(base)
+    token[1] = "__NULL__"
+    other = list(base)
+    other[0] = "C2"
+    rows = [tuple(base) + ("a.csv",), tuple(token) + ("b.csv",), tuple(token) + ("c.csv",), tuple(other) + ("a.csv",)]
+    got = audit.fingerprint_collisions(normalize(spark.createDataFrame(rows, RAW_SCHEMA))).collect()
+    assert len(got) == 1 and got[0]["variants"] == 2
+    expected = model.record_hash(model.normalize(dict(zip(model.CONTRACT + ["source_file"], rows[0]))))
+    assert got[0]["record_hash"] == expected
