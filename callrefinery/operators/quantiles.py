@@ -91,20 +91,23 @@ def quintiles(silver: DataFrame, measures=MEASURES) -> DataFrame:
 
 def tail_counts(hist: DataFrame, bound_rows: DataFrame) -> DataFrame:
     """Per measure: values strictly below p20, strictly above p80 (NaN counts above),
-    and their sum; all 0 when a measure has no bounds.  ``bound_rows`` has one row
-    per measure, so it is broadcast."""
+    and their sum; all 0 when a measure has no bounds.
+
+    The histogram is streamed against the broadcast bounds (one row per measure)
+    and summed map-side; only the per-measure sums meet the measure list.
+    """
     b = F.broadcast(bound_rows.select("measure", "b1", "b4"))
-    joined = b.join(hist, "measure", "left")
     v = F.col("v")
     lower = F.sum(F.when(~F.isnan(v) & (v < F.col("b1")), F.col("cnt")))
     # NaN sorts above every number in Spark, so "> p80" counts NaN rows too.
     upper = F.sum(F.when(F.col("b4").isNotNull() & (v > F.col("b4")), F.col("cnt")))
-    agg = joined.groupBy("measure").agg(F.coalesce(lower, F.lit(0)).alias("lo"), F.coalesce(upper, F.lit(0)).alias("up"))
-    return agg.select(
+    sums = hist.join(b, "measure").groupBy("measure").agg(lower.alias("lo"), upper.alias("up"))
+    lo, up = F.coalesce("lo", F.lit(0)), F.coalesce("up", F.lit(0))
+    return bound_rows.select("measure").join(sums, "measure", "left").select(
         "measure",
-        F.col("lo").cast("bigint").alias("lower_tail_count"),
-        F.col("up").cast("bigint").alias("upper_tail_count"),
-        (F.col("lo") + F.col("up")).cast("bigint").alias("outlier_candidate_count"),
+        lo.cast("bigint").alias("lower_tail_count"),
+        up.cast("bigint").alias("upper_tail_count"),
+        (lo + up).cast("bigint").alias("outlier_candidate_count"),
     )
 
 
