@@ -26,9 +26,11 @@ from ..operators.silver import silver_detail
 # Incoming fingerprints are broadcast to the stored table only up to this many rows.
 BROADCAST_ROW_LIMIT = 2_000_000
 # Tables this module creates are laid out in hash buckets of record_hash, so a merge
-# that replaces stored rows rewrites only the buckets it touches.  "auto" takes the
-# session's shuffle parallelism, which a cluster sizes to its data.
+# that replaces stored rows rewrites only the buckets it touches.  "auto" gives about
+# AUTO_ROWS_PER_BUCKET rows of the first write to a bucket, at most the session's
+# shuffle parallelism (which a cluster sizes to its data); pass a number to fix it.
 DEFAULT_BUCKETS = "auto"
+AUTO_ROWS_PER_BUCKET = 1_000_000
 BUCKET = "_bucket"
 
 
@@ -61,16 +63,17 @@ def _write_buckets(frame: DataFrame, table: str, mode: str) -> None:
     )
 
 
-def _resolve_buckets(spark: SparkSession, buckets) -> int | None:
+def _resolve_buckets(spark: SparkSession, buckets, rows: DataFrame) -> int | None:
     if buckets == "auto":
-        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+        cap = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+        return min(cap, max(1, -(-rows.count() // AUTO_ROWS_PER_BUCKET)))
     return buckets
 
 
 def create_silver(spark: SparkSession, table: str, rows: DataFrame, buckets=DEFAULT_BUCKETS) -> None:
     """Create a silver table; with ``buckets`` it is laid out by hash bucket of record_hash."""
     rows = rows.select(*SILVER_COLUMNS)
-    buckets = _resolve_buckets(spark, buckets)
+    buckets = _resolve_buckets(spark, buckets, rows)
     if buckets:
         _write_buckets(_bucketed(rows, buckets), table, "errorifexists")
         rsession.write_text(spark, f"{table.rstrip('/')}/_buckets", str(buckets))

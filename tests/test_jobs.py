@@ -122,7 +122,7 @@ def test_merge_is_idempotent_and_order_free(spark, scratch):
     part_a = [(R1, "b.csv"), (R2, "b.csv")]
     part_b = [(R1, "a.csv"), (R4, "c.csv"), (R3, "a.csv")]
     whole = sorted(tuple(r) for r in silver_detail(bronze(spark, part_a + part_b)).collect())
-    for buckets in (merge.DEFAULT_BUCKETS, None):
+    for buckets in (merge.DEFAULT_BUCKETS, 4, None):
         for order in ((part_a, part_b), (part_b, part_a)):
             table = os.path.join(scratch, f"t{len(order[0])}-{buckets}")
             counts = [merge.merge_silver(spark, table, silver_detail(bronze(spark, part)), buckets) for part in order]
