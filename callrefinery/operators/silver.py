@@ -12,7 +12,7 @@ from .normalize import normalize
 
 def valid_duration_filter(normalized: DataFrame) -> DataFrame:
     """Keep rows whose duration is unknown or not negative (repeats kept)."""
-    # One reference to the column: Catalyst inlines the parse into the filter.
+    # The column appears once here: Catalyst inlines its parse into the filter.
     return normalized.where(F.coalesce(F.col("duration_seconds") >= 0, F.lit(True)))
 
 
