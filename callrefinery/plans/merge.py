@@ -95,17 +95,28 @@ def merge_silver(spark: SparkSession, table: str, updates: DataFrame, buckets=DE
         create_silver(spark, table, updates, buckets)
         return {"inserted": read_silver(spark, table).count(), "replaced": 0}
     rsession.checkpoint_dir(spark)
-    updates = updates.checkpoint()
+    # The incoming rows come from bronze, not from this table: keeping them is enough,
+    # and they are released when the merge returns (merges run once per day or batch).
+    updates = updates.persist()
+    try:
+        return _merge_into(spark, table, updates)
+    finally:
+        updates.unpersist()
+
+
+def _merge_into(spark: SparkSession, table: str, updates: DataFrame) -> dict:
     n_updates = updates.count()
     nbuckets = _bucket_count(spark, table)
     stored = spark.read.schema(SILVER_SCHEMA).parquet(table)
     matched = stored.select("record_hash", F.col("source_file").alias("_old_file")).join(
         _keys(updates, n_updates), "record_hash"
     )
+    seen = matched.agg(
+        F.count(F.lit(1)).alias("matched"), F.count_if(F.col("_new_file") < F.col("_old_file")).alias("replaced")
+    ).collect()[0]
+    n_replaced, n_inserted = int(seen["replaced"]), n_updates - int(seen["matched"])
     replaced = matched.where(F.col("_new_file") < F.col("_old_file")).select("record_hash")
-    n_replaced = replaced.count()
     inserts = updates.join(matched.select("record_hash"), "record_hash", "left_anti")
-    n_inserted = inserts.count()
     if n_replaced == 0:
         if n_inserted:
             if nbuckets:

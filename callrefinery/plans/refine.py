@@ -61,6 +61,7 @@ def refine(spark: SparkSession, raw: DataFrame, audit: DataFrame, output: str, i
         files = audit.select("file_name", "header_columns", "unexpected_columns", "missing_columns").collect()
         document = report.report_document(figures, files, input_path)
         publish.write_report(spark, document, output)
+    raw.unpersist()
     return RefineResult(output, silver, rollup, document)
 
 
