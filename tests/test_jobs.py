@@ -26,7 +26,7 @@ def write(folder, name, header, rows, bom=False):
     # Made-up batch files with drifting headers.
     with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
         if header is not None:
-            f.write(("﻿" if bom else "") + ",".join(header) + "\n")
+            f.write(("\ufeff" if bom else "") + ",".join(header) + "\n")
         for r in rows:
             f.write(",".join(r) + "\n")
 
