@@ -273,3 +273,13 @@ REJECTED_ROWS_SQL = (
     "SELECT " + ", ".join(CONTRACT_COLUMNS) + ", source_file, parsed_duration FROM ("
     f"SELECT *, {_sql_long('duration_seconds')} AS parsed_duration FROM call_records) WHERE parsed_duration < 0"
 )
+
+DURATION_MINUTES_SQL = (
+    f"SELECT d AS duration_seconds, CAST(d AS DOUBLE) / 60 AS call_duration_minutes "
+    f"FROM (SELECT {_sql_long('duration_seconds')} AS d FROM call_records)"
+)
+
+NULL_CUSTOMER_FLAG_SQL = (
+    "SELECT c AS customer_id, c IS NULL AS customer_id_is_null "
+    "FROM (SELECT nullif(trim(customer_id, ' '), '') AS c FROM call_records)"
+)
