@@ -88,18 +88,25 @@ def delete_own(spark: SparkSession, path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a marker or a pointer) atomically via a rename."""
+    """Write a small text file (a report, a marker) and move it into place in one
+    atomic rename that replaces an earlier version."""
     fs, p = _fs(spark, path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + "." + uuid.uuid4().hex)
+    parent = p.getParent()
+    if not fs.exists(parent):
+        fs.mkdirs(parent)
+    tmp = jvm.org.apache.hadoop.fs.Path(parent, "." + p.getName() + "." + uuid.uuid4().hex)
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()
+    )
+    rename_options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    rename_options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(fs.makeQualified(tmp), fs.makeQualified(p), rename_options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
