@@ -39,6 +39,17 @@ def bronze_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1)
     )
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# Spark's RocksDB state store: dedup state lives on local disk, not on the JVM heap.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep large streaming state in RocksDB unless the session chose a provider."""
+    if spark.conf.get(STATE_STORE, None) in (None, ""):
+        spark.conf.set(STATE_STORE, ROCKSDB_PROVIDER)
+
+
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -62,7 +73,9 @@ def customer_totals(stream: DataFrame, table: str, checkpoint: str, available_no
     Streaming dedup on record_hash keeps one copy whenever its copies arrive (all
     copies carry the same customer and values), then a streaming aggregation
     keeps the sums; the complete result replaces the totals table each trigger.
+    The dedup state grows with the distinct records, so it is kept in RocksDB.
     """
+    use_disk_state(stream.sparkSession)
     silver_rows = enrich(valid_duration_filter(normalize(stream))).select(
         "record_hash", "customer_id", "call_duration_minutes", "cost_usd"
     )
@@ -147,6 +160,7 @@ def dedup_within_lateness(stream: DataFrame, table: str, checkpoint: str, latene
     """Silver-shaped rows, each record_hash kept once, with dedup state held only for
     ``lateness`` of landing time: a copy landing later than that after the first is
     no longer recognised.  The first arrival is kept."""
+    use_disk_state(stream.sparkSession)
     rows = enrich(valid_duration_filter(normalize(stream, keep=("landed_at",))))
     deduped = rows.withWatermark("landed_at", lateness).dropDuplicatesWithinWatermark(["record_hash"])
     out = deduped.select(*SILVER_COLUMNS, "landed_at")
