@@ -69,7 +69,7 @@ def duplicate_audit(normalized: DataFrame, contract: Contract = CALLS) -> DataFr
 
 
 # Candidate fingerprints are broadcast to the row scan only up to this many.
-COLLISION_BROADCAST_LIMIT = 1_000_000
+COLLISION_BROADCAST_LIMIT = 250_000
 
 
 def fingerprint_collisions(normalized: DataFrame, contract: Contract = CALLS) -> DataFrame:

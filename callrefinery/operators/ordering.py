@@ -25,10 +25,15 @@ SAMPLE_PER_BUCKET = 64
 SINGLE_TASK_ROWS = 200_000
 
 
+# At most this many range buckets (the sample brought to the driver is
+# SAMPLE_PER_BUCKET keys per bucket).
+MAX_BUCKETS = 1024
+
+
 def _bucket_count(frame: DataFrame) -> int:
     conf = frame.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
     try:
-        return max(1, int(conf))
+        return min(MAX_BUCKETS, max(1, int(conf)))
     except ValueError:
         return 200
 
@@ -52,11 +57,21 @@ def range_bounds(frame: DataFrame, key: str, buckets: int, rows: int) -> list:
 
 
 def bucket_of(key: str, bounds: list):
-    """Index of the range bucket: the number of bounds strictly below the key."""
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b < F.col(key)))
+    """Index of the range bucket: the number of bounds strictly below the key.
+
+    A binary search over the sorted bounds written as nested CASE WHEN, so a row
+    costs about log2(len(bounds)) comparisons.
+    """
+    k = F.col(key)
+
+    def search(lo: int, hi: int):
+        # The answer lies in [lo, hi]; bounds[mid] splits it.
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(k <= F.lit(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
+
+    return search(0, len(bounds))
 
 
 def running_total(frame: DataFrame, key: str, weight: str | None = None, out: str = "running_total",

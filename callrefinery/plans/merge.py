@@ -24,7 +24,7 @@ from ..contract import SILVER_COLUMNS, SILVER_SCHEMA
 from ..operators.silver import silver_detail
 
 # Incoming fingerprints are broadcast to the stored table only up to this many rows.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 250_000
 # Tables this module creates are laid out in hash buckets of record_hash, so a merge
 # that replaces stored rows rewrites only the buckets it touches.  "auto" gives about
 # AUTO_ROWS_PER_BUCKET rows of the first write to a bucket, at most the session's

@@ -93,3 +93,13 @@ def test_bucketed_bounds_equal_single_task_bounds(spark):
                 "cost_usd": [model.nearest_rank(costs, k) for k in range(1, 5)]}
     for row in one:
         assert list(row[2:]) == expected[row[0]]
+
+
+def test_bucket_of_counts_bounds_below(spark):
+    from callrefinery.operators.ordering import bucket_of
+
+    bounds = [1.5, 3.0, 7.25, 10.0, 42.0]
+    values = [-5.0, 1.5, 2.0, 3.0, 3.5, 7.25, 9.0, 10.0, 41.0, 42.0, 43.0, float("inf")]
+    frame = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r[0] for r in frame.select(bucket_of("v", bounds)).collect()]
+    assert got == [sum(b < v for b in bounds) for v in values]
