@@ -124,19 +124,20 @@ def approx_quintiles(silver: DataFrame, measures=MEASURES, accuracy: int = 10000
     """p20..p80 from Spark's mergeable quantile summary; rank error at most n / accuracy.
 
     Values as in ``quintiles`` (no nulls, no NaN, rounded to 6 places); n is exact.
+    One pass over (measure, value) pairs: each task keeps a summary per measure
+    whose size depends on ``accuracy``, not on the data, and the summaries merge.
     """
-    frames = []
-    for m in measures:
-        v, ok = _values(silver, m)
-        agg = silver.where(ok).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile_approx(v, [0.2, 0.4, 0.6, 0.8], accuracy).alias("q"),
-        )
-        frames.append(
-            agg.select(
-                F.lit(m).alias("measure"),
-                F.col("n").cast("bigint").alias("n"),
-                *[F.round(F.col("q")[k], 6).alias(f"p{20 * (k + 1)}") for k in range(4)],
-            )
-        )
-    return reduce(DataFrame.unionByName, frames)
+    pairs = F.array(
+        *[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in measures]
+    )
+    values = silver.select(F.inline(pairs)).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    found = values.groupBy("measure").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("v", [0.2, 0.4, 0.6, 0.8], accuracy).alias("q"),
+    )
+    names = silver.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
+    return names.join(found, "measure", "left").select(
+        "measure",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        *[F.round(F.col("q")[k], 6).alias(f"p{20 * (k + 1)}") for k in range(4)],
+    )

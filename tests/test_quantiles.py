@@ -65,6 +65,8 @@ def test_empty_constant_and_approximate(spark):
     got = {r["measure"]: r for r in quintiles(frame).collect()}
     assert [got["duration_seconds"][f"p{20 * k}"] for k in range(1, 5)] == [7.0] * 4
     assert got["cost_usd"]["n"] == 0 and got["cost_usd"]["p20"] is None
+    none = {r["measure"]: r for r in approx_quintiles(frame).collect()}
+    assert none["cost_usd"]["n"] == 0 and none["cost_usd"]["p80"] is None and none["duration_seconds"]["p20"] == 7.0
     rnd = random.Random(5)
     values = [rnd.randint(0, 5000) for _ in range(4000)]
     approx = {r["measure"]: r for r in approx_quintiles(silver_of(spark, values, [1.0] * 4000)).collect()}
