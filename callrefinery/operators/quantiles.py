@@ -22,11 +22,6 @@ from ..contract import MEASURES
 from .ordering import SINGLE_TASK_ROWS, running_total
 
 
-def _values(silver: DataFrame, measure: str):
-    v = F.col(measure).cast("double")
-    return v, v.isNotNull() & ~F.isnan(v)
-
-
 def histograms(silver: DataFrame, measures=MEASURES) -> DataFrame:
     """(measure, v, cnt) for every measure in one pass: non-null values and their
     multiplicity, NaN being one value.  Persisted, as bounds and tails read it."""
