@@ -47,14 +47,17 @@ ROLLUP_INPUT = ("customer_id", "call_duration_minutes", "cost_usd")
 
 
 def blank_to_null_calls(spark: SparkSession, tables: str) -> DataFrame:
+    """Every contract value of call_records trimmed of ASCII spaces, blanks as null."""
     return blank_to_null(_raw(spark, tables))
 
 
 def normalize_calls(spark: SparkSession, tables: str) -> DataFrame:
+    """call_records typed: timestamps, long duration, double cost, date, upper-case codes."""
     return _normalized(spark, tables)
 
 
 def upper_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw and upper-cased call type and country codes."""
     cols = []
     for c in ("call_type", "origin_country", "destination_country"):
         cols += [F.col(c).alias(f"raw_{c}"), upper_code(c).alias(c)]
@@ -62,6 +65,7 @@ def upper_codes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def parse_timestamps(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw and strictly parsed call start and end."""
     return _raw(spark, tables).select(
         F.col("call_start").alias("raw_call_start"),
         parse_timestamp("call_start").alias("call_start"),
@@ -71,34 +75,41 @@ def parse_timestamps(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def parse_dates(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw and strictly parsed ingestion date."""
     return _raw(spark, tables).select(
         F.col("ingestion_date").alias("raw_ingestion_date"), parse_date("ingestion_date").alias("ingestion_date")
     )
 
 
 def parse_longs(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw and parsed duration (fraction cut toward zero, junk and overflow null)."""
     return _raw(spark, tables).select(
         F.col("duration_seconds").alias("raw_duration"), parse_long("duration_seconds").alias("duration_seconds")
     )
 
 
 def parse_doubles(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw and parsed cost (numbers, NaN and infinities; other text null)."""
     return _raw(spark, tables).select(F.col("cost_usd").alias("raw_cost"), parse_double("cost_usd").alias("cost_usd"))
 
 
 def null_customer_flags(spark: SparkSession, tables: str) -> DataFrame:
+    """Normalized customer id and whether it is missing."""
     return _normalized(spark, tables).select("customer_id", F.col("customer_id").isNull().alias("customer_id_is_null"))
 
 
 def duration_minutes(spark: SparkSession, tables: str) -> DataFrame:
+    """Normalized duration and its unrounded minutes."""
     return enrich(_normalized(spark, tables)).select("duration_seconds", "call_duration_minutes")
 
 
 def international_flags(spark: SparkSession, tables: str) -> DataFrame:
+    """Normalized countries and whether the call crosses a border."""
     return enrich(_normalized(spark, tables)).select("origin_country", "destination_country", "is_international_call")
 
 
 def record_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten typed values and their content fingerprint."""
     return enrich(_normalized(spark, tables)).select(*CONTRACT_COLUMNS, "record_hash")
 
 
@@ -106,34 +117,42 @@ def record_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def valid_durations(spark: SparkSession, tables: str) -> DataFrame:
+    """Normalized rows whose duration is unknown or not negative."""
     return valid_duration_filter(_normalized(spark, tables))
 
 
 def silver_detail(spark: SparkSession, tables: str) -> DataFrame:
+    """The silver call table: one row per fingerprint, smallest source file kept."""
     return _silver(spark, tables)
 
 
 def known_customers(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver rows that have a customer."""
     return known_customer_filter(_silver(spark, tables))
 
 
 def customer_rollup(spark: SparkSession, tables: str) -> DataFrame:
+    """Calls, minutes and cost per customer over silver."""
     return rollup.customer_rollup(_silver(spark, tables, ROLLUP_INPUT))
 
 
 def rollup_sorted(spark: SparkSession, tables: str) -> DataFrame:
+    """The customer rollup with its rank by customer id."""
     return rollup.rollup_sorted(rollup.customer_rollup(_silver(spark, tables, ROLLUP_INPUT)))
 
 
 def dedup_first_source(spark: SparkSession, tables: str) -> DataFrame:
+    """Per fingerprint: winning file, copies and distinct files."""
     return audit.dedup_first_source(_normalized(spark, tables))
 
 
 def duplicate_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprints delivered more than once, with the files of dropped copies."""
     return audit.duplicate_audit(_normalized(spark, tables))
 
 
 def fingerprint_collision_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprints shared by different typed tuples."""
     return audit.fingerprint_collisions(_normalized(spark, tables))
 
 
@@ -151,43 +170,53 @@ def rejected_rows_quarantine(spark: SparkSession, tables: str, output: str | Non
 
 
 def rows_per_file(spark: SparkSession, tables: str) -> DataFrame:
+    """Bronze rows per source file."""
     return profile.rows_per_file(_raw(spark, tables))
 
 
 def null_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Missing raw values in the critical columns."""
     return profile.null_profile(_raw(spark, tables))
 
 
 def null_profile_by_file(spark: SparkSession, tables: str) -> DataFrame:
+    """Missing raw values in the critical columns, per source file."""
     return profile.null_profile_by_file(_raw(spark, tables))
 
 
 def parse_failure_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Present values of typed columns that fail to parse."""
     return profile.parse_failure_profile(_raw(spark, tables))
 
 
 def row_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Row counts from raw through rejects, duplicates and silver to the rollup."""
     return profile.row_reconciliation(_raw(spark, tables))
 
 
 def per_file_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows received, rejected, kept, lost as duplicates and without customer, per file."""
     return profile.per_file_quality(_raw(spark, tables))
 
 
 def daily_quality_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw, rejected, silver and null-customer silver rows per ingestion date."""
     raw = _raw(spark, tables)
     return profile.daily_quality_trend(raw, silver_from_normalized(normalize(raw), columns=("customer_id", "ingestion_date")))
 
 
 def late_file_lag(spark: SparkSession, tables: str) -> DataFrame:
+    """How many hours after its ingestion date each batch file landed."""
     return audit.late_file_lag(_normalized(spark, tables, keep=("landed_at",)))
 
 
 def call_ingestion_lag(spark: SparkSession, tables: str) -> DataFrame:
+    """Distribution of days between call start and ingestion date."""
     return audit.call_ingestion_lag(_silver(spark, tables, ("call_start", "ingestion_date")))
 
 
 def customer_key_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Customer ids that differ only by case or white space."""
     return audit.customer_key_variants(_silver(spark, tables, ("customer_id",)))
 
 
@@ -195,26 +224,32 @@ def customer_key_variants(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quintiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact quintiles of silver duration and cost."""
     return quantiles.quintiles(_silver(spark, tables, MEASURES))
 
 
 def tail_outliers(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver rows below p20 or above p80 of duration and cost."""
     return quantiles.tail_outliers(_silver(spark, tables, MEASURES))
 
 
 def approx_quintiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate quintiles of silver duration and cost."""
     return quantiles.approx_quintiles(_silver(spark, tables, MEASURES))
 
 
 def approx_distinct_customers(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct customers in silver."""
     return audit.approx_distinct_customers(_silver(spark, tables, ("customer_id",)))
 
 
 def approx_daily_customers(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct customers per ingestion date."""
     return audit.approx_daily_customers(_silver(spark, tables, ("customer_id", "ingestion_date")))
 
 
 def approx_duplicate_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid rows and an estimate of their distinct fingerprints."""
     return audit.approx_duplicate_count(_normalized(spark, tables))
 
 
