@@ -171,3 +171,13 @@ def test_csv_copy_reads_back_equal(spark, scratch):
                             "total_duration_minutes double, total_cost double")
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in rollup.collect())
 
+
+
+def test_file_names_are_kept_exactly(spark, scratch):
+    # Made-up batches whose names hold a literal percent sequence, a plus, a space and non-ASCII.
+    names = ["a%20b.csv", "c+d e.csv", "ñ;x.csv"]
+    for n in names:
+        write(scratch, n, H, [R2])
+    raw, audit = csv_files.ingest_folder(spark, scratch)
+    assert sorted(r["source_file"] for r in raw.collect()) == sorted(names)
+    assert sorted(r["file_name"] for r in audit.collect()) == sorted(names)
