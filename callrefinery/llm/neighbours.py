@@ -2,8 +2,8 @@
 
 A text is the vector of its hashed byte-pair counts, damped, weighted by inverse
 document frequency and projected on the leading singular directions of the labelled
-texts (latent semantic analysis), with the share of words in repeated three-word
-windows as one more coordinate, which byte pairs cannot show.  The labelled vectors are broadcast; every document
+texts (latent semantic analysis), with the share of words that repeat the word
+before them as one more coordinate, which byte pairs cannot show.  The labelled vectors are broadcast; every document
 is compared with all of them in blocks, and its nearest ones vote with their cosine
 similarity as weight.
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ..sources.tables import read_table
-from .textblocks import blocks, mix, repeated, windows
+from .textblocks import blocks
 
 #: Labelled rows that vote, at most.
 MOST_LABELLED = 4000
@@ -59,8 +59,8 @@ def _counts(block) -> np.ndarray:
     inside = text[:-1] == text[1:]
     rows[:, :-1] = np.bincount((text[:-1] * FEATURES + pair)[inside], minlength=n * FEATURES).reshape(n, FEATURES)
     text, start, end = block.words()
-    at, keys = windows(text, block.hashes(start, end), 3)
-    again = text[at[repeated(mix(keys ^ mix(text[at].astype(np.uint64))))]]
+    words = block.hashes(start, end)
+    again = text[1:][(text[1:] == text[:-1]) & (words[1:] == words[:-1])]
     rows[:, -1] = 1000 * np.bincount(again, minlength=n) / np.maximum(np.bincount(text, minlength=n), 1)
     return rows
 
