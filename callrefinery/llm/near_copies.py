@@ -20,6 +20,8 @@ bucket emits all of its pairs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -131,16 +133,21 @@ def similarities(left, right, weights: np.ndarray) -> np.ndarray:
 
 
 def _candidates(members: DataFrame, seed: int) -> DataFrame:
-    """Pairs (a, b): in each bucket, one text of every group against the leading one of another group."""
+    """Texts to compare: in each bucket, one of every group against the leading one of another group."""
     order = F.xxhash64("doc", F.lit(seed)) if seed else F.col("doc")
     heads = members.groupBy("key", "group").agg(F.min(F.struct(order.alias("order"), "doc")).alias("head"))
-    leads = heads.groupBy("key").agg(F.min(F.struct("head", "group")).alias("lead"), F.count("*").alias("groups")).where("groups > 1")
-    return (
-        heads.join(leads, "key").where(F.col("group") != F.col("lead.group"))
-        .select(F.col("lead.head.doc").alias("a"), F.col("head.doc").alias("b")).distinct()
+    leads = heads.groupBy("key").agg(F.min(F.struct("head", "group")).alias("lead"))
+    return heads.join(leads, "key").where(F.col("group") != F.col("lead.group")).select(
+        F.col("lead.head.doc").alias("a"), F.col("head.doc").alias("b"), F.col("lead.group").alias("group_a"), F.col("group").alias("group_b")
     )
 
 
+def _open(members: DataFrame) -> DataFrame:
+    """Members of the buckets that hold more than one group."""
+    mixed = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    return members.join(mixed.select("key"), "key", "left_semi")
+
+
 def near_copies(documents: DataFrame, id_column: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id) of every row: texts tied by near copies share the least id among them.
 
@@ -169,9 +176,8 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", similarity: flo
     one = stored(
         signed.where("bands is not null").groupBy("print").agg(F.min("doc").alias("doc"), F.first("bands").alias("bands")), "distinct-texts"
     )
-    members = one.select("doc", F.explode("bands").alias("key"))
-    crowded = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = stored(members.join(crowded, "key"), "bucket-members")
+    members = one.select(F.explode("bands").alias("key"), "doc", F.col("doc").alias("group"))
+    members = stored(_open(members), "bucket-members")
     compared = stored(texts.join(members.select("doc").distinct(), "doc"), "candidate-texts")
 
     def verify(batches):
@@ -179,25 +185,31 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", similarity: flo
             for k in range(0, batch.num_rows, 256):
                 part = batch.slice(k, 256)
                 near = similarities(part.column("left"), part.column("right"), weights.value) >= similarity
-                yield part.select(["a", "b"]).filter(pa.array(near))
+                yield part.select(["group_a", "group_b"]).filter(pa.array(near))
 
-    links, groups, seed = None, members.withColumn("group", F.col("doc")), 0
+    classes, seeds = None, range(1)
     while True:
-        pairs = (
-            _candidates(groups, seed)
-            .join(compared.select(F.col("doc").alias("b"), F.col("text").alias("right")), "b")
-            .join(compared.select(F.col("doc").alias("a"), F.col("text").alias("left")), "a")
+        pairs = reduce(DataFrame.union, (_candidates(members, seed) for seed in seeds)).dropDuplicates(["a", "b"])
+        pairs = pairs.join(compared.select(F.col("doc").alias("b"), F.col("text").alias("right")), "b").join(
+            compared.select(F.col("doc").alias("a"), F.col("text").alias("left")), "a"
         )
-        found = stored(pairs.select("a", "b", "left", "right").mapInArrow(verify, f"a {kind}, b {kind}"), "links")
-        if found.isEmpty():
+        links = stored(pairs.select("group_a", "group_b", "left", "right").mapInArrow(verify, f"group_a {kind}, group_b {kind}"), "links")
+        if links.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        tied = stored(components(links), "groups")
-        groups = members.join(tied.withColumnRenamed("node", "doc"), "doc", "left").select("key", "doc", F.coalesce("component", "doc").alias("group"))
-        seed += 1
+        moved = stored(components(links).where("node != component"), "moved")
+        if classes is not None:
+            earlier = classes.join(moved.select(F.col("node").alias("component"), F.col("component").alias("next")), "component", "left")
+            moved_all = earlier.select("node", F.coalesce("next", "component").alias("component")).union(moved)
+        else:
+            moved_all = moved
+        classes = stored(moved_all, "classes")
+        renamed = members.join(moved.withColumnRenamed("node", "group"), "group", "left")
+        members = stored(_open(renamed.select("key", "doc", F.coalesce("component", "group").alias("group"))), "bucket-members")
+        # Later rounds see few buckets and try several leaders at once.
+        seeds = range(seeds.stop, seeds.stop + 4)
     heads = one.select("print", "doc")
-    if links is not None:
-        heads = heads.join(tied.withColumnRenamed("node", "doc"), "doc", "left").select("print", F.coalesce("component", "doc").alias("doc"))
+    if classes is not None:
+        heads = heads.join(classes.withColumnRenamed("node", "doc"), "doc", "left").select("print", F.coalesce("component", "doc").alias("doc"))
     alone = signed.where("bands is null").select(F.col("doc").alias("doc_id"), F.col("doc").alias("class_id"))
     return signed.where("bands is not null").join(heads.withColumnRenamed("doc", "class_id"), "print").select(F.col("doc").alias("doc_id"), "class_id").union(alone)
 

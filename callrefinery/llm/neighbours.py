@@ -69,10 +69,9 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
-def _vectors(counts: np.ndarray, idf: np.ndarray, directions: np.ndarray) -> np.ndarray:
-    latent = _unit((np.log1p(counts[:, :-1]) * idf) @ directions)
-    vectors = np.concatenate([latent, counts[:, -1:] * (REPETITION / 1000)], axis=1)
-    return _unit(vectors)
+def _vectors(terms: np.ndarray, repeats: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """Unit vectors from weighted terms and the per mille of repeated words."""
+    return _unit(np.concatenate([_unit(terms @ directions), repeats[:, None] * np.float32(REPETITION / 1000)], axis=1))
 
 
 def fit_votes(labelled: DataFrame, most_labelled: int = MOST_LABELLED) -> VotingModel:
@@ -103,19 +102,23 @@ def fit_votes(labelled: DataFrame, most_labelled: int = MOST_LABELLED) -> Voting
     if not rows.num_rows:
         empty = np.zeros((0, DIMENSIONS + 1), np.float32)
         return VotingModel(np.ones(FEATURES, np.float32), np.zeros((FEATURES, DIMENSIONS), np.float32), empty, np.zeros(0, np.float32), 0.5)
-    counts = np.stack([np.frombuffer(c, np.uint16) for c in rows["counts"].to_pylist()]).astype(np.float32)
+    counts = np.stack([np.frombuffer(c.as_buffer(), np.uint16) for c in rows["counts"]])
     labels = rows["label"].to_numpy().astype(np.float32)
     idf = (np.log((1 + len(counts)) / (1 + (counts[:, :-1] > 0).sum(0))) + 1).astype(np.float32)
-    terms = _unit(np.log1p(counts[:, :-1]) * idf)
+    # One array of single floats, changed in place: the only large one beside the counts.
+    terms = counts[:, :-1].astype(np.float32)
+    np.log1p(terms, out=terms)
+    terms *= idf
+    terms /= np.maximum(np.sqrt(np.einsum("ij,ij->i", terms, terms))[:, None], 1e-12)
     # Leading right singular vectors by subspace iteration.
     basis = np.random.default_rng(7).standard_normal((FEATURES, DIMENSIONS)).astype(np.float32)
     for _ in range(12):
         basis = np.linalg.qr(terms.T @ (terms @ basis))[0]
-    return VotingModel(idf, basis, _vectors(counts, idf, basis), labels, float(labels.mean()))
+    return VotingModel(idf, basis, _vectors(terms, counts[:, -1], basis), labels, float(labels.mean()))
 
 
 def _scores(model: VotingModel, counts: np.ndarray, voters: int) -> np.ndarray:
-    vectors = _vectors(counts, model.idf, model.directions)
+    vectors = _vectors(np.log1p(counts[:, :-1]) * model.idf, counts[:, -1], model.directions)
     if not len(model.labels):
         return np.full(len(vectors), model.prior)
     alike = vectors @ model.vectors.T
