@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from ._col import as_col
 from .text import clean
 
+# Each form ends with \z: $ would also match before a final line ending.
 # Whole number with an optional fraction that is cut off: -50, +30, 12.9, -0.5.
-LONG_FORM = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+LONG_FORM = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Decimal or scientific number, or one of the special values as Java writes them.
-DOUBLE_FORM = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)$"
+DOUBLE_FORM = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)\z"
 # yyyy-MM-ddTHH:mm:ss, every field zero-padded, no zone and no fraction.
-TIMESTAMP_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+TIMESTAMP_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_long(c) -> Column:

@@ -5,11 +5,12 @@ only when its source_file is smaller in UTF-8 byte order, otherwise the
 stored row stays unchanged.  The result is independent of the order in which
 batches arrive, so replays and restarts are harmless.
 
-``merge_silver`` splits the incoming rows into new fingerprints, which are
-appended as new files, and replacements.  Only when some stored row is
-replaced is the table rewritten (after a reliable checkpoint cuts the read
-of the old files); a repeat merge of the same rows finds neither and writes
-nothing.
+A merge only ever appends.  It adds the rows that are new or win over the
+stored ones, and ``read_silver`` returns the winner of each fingerprint.  No
+stored file is deleted or rewritten, so a stop at any moment leaves either the
+old table or the new one, and a merge that runs again adds what is missing.
+``compact_silver`` writes the winners alone to a new table when superseded rows
+or small files have piled up.
 """
 
 from __future__ import annotations
@@ -23,140 +24,94 @@ from .. import session as rsession
 from ..contract import SILVER_COLUMNS, SILVER_SCHEMA
 from ..operators.silver import silver_detail
 
-# Incoming fingerprints are broadcast to the stored table only up to this many rows.
-BROADCAST_ROW_LIMIT = 250_000
-# Tables this module creates are laid out in hash buckets of record_hash, so a merge
-# that replaces stored rows rewrites only the buckets it touches.  "auto" gives about
-# AUTO_ROWS_PER_BUCKET rows of the first write to a bucket, at most the session's
-# shuffle parallelism (which a cluster sizes to its data); pass a number to fix it.
-DEFAULT_BUCKETS = "auto"
-AUTO_ROWS_PER_BUCKET = 1_000_000
-BUCKET = "_bucket"
+#: Tables that this module creates are partitioned by the ingestion date.  The fingerprint
+#: covers that date, so a merge reads the stored keys of its own dates only.
+DATE = "ingestion_date"
 
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_COLUMNS)
+def _stored(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(SILVER_SCHEMA).parquet(table).select(*SILVER_COLUMNS)
 
 
-def _keys(updates: DataFrame, rows: int) -> DataFrame:
-    keys = updates.select("record_hash", F.col("source_file").alias("_new_file"))
-    return F.broadcast(keys) if rows <= BROADCAST_ROW_LIMIT else keys
-
-
-def _bucket_count(spark: SparkSession, table: str) -> int | None:
-    """Number of hash buckets of a bucketed table (None for an unpartitioned one)."""
-    marker = rsession.read_text(spark, f"{table.rstrip('/')}/_buckets")
-    return int(marker) if marker else None
-
-
-def _bucketed(frame: DataFrame, buckets: int) -> DataFrame:
-    return frame.withColumn(BUCKET, F.pmod(F.xxhash64("record_hash"), F.lit(buckets)).cast("int"))
-
-
-def _write_buckets(frame: DataFrame, table: str, mode: str) -> None:
-    (
-        frame.repartition(BUCKET)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table)
+def read_silver(spark: SparkSession, table: str) -> DataFrame:
+    """The current rows of a merged table: the smallest source_file of each fingerprint."""
+    values = [c for c in SILVER_COLUMNS if c not in ("record_hash", "source_file")]
+    row = F.struct("source_file", *values)
+    return _stored(spark, table).groupBy("record_hash").agg(F.min(row).alias("row")).select(
+        *(F.col(c) if c == "record_hash" else F.col(f"row.{c}").alias(c) for c in SILVER_COLUMNS)
     )
 
 
-def _resolve_buckets(spark: SparkSession, buckets, rows: DataFrame) -> int | None:
-    if buckets == "auto":
-        cap = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-        return min(cap, max(1, -(-rows.count() // AUTO_ROWS_PER_BUCKET)))
-    return buckets
+def _append(rows: DataFrame, table: str, by_date: bool) -> None:
+    if by_date:
+        # Spark splits a large date over several tasks and joins small ones.
+        rows.hint("rebalance", DATE).write.mode("append").partitionBy(DATE).parquet(table)
+    else:
+        rows.write.mode("append").parquet(table)
 
 
-def create_silver(spark: SparkSession, table: str, rows: DataFrame, buckets=DEFAULT_BUCKETS) -> None:
-    """Create a silver table; with ``buckets`` it is laid out by hash bucket of record_hash."""
-    rows = rows.select(*SILVER_COLUMNS)
-    buckets = _resolve_buckets(spark, buckets, rows)
-    if buckets:
-        _write_buckets(_bucketed(rows, buckets), table, "errorifexists")
-        rsession.write_text(spark, f"{table.rstrip('/')}/_buckets", str(buckets))
-    else:
-        rows.write.parquet(table)
+def _is_dated(spark: SparkSession, table: str) -> bool:
+    return any(is_dir and name.startswith(f"{DATE}=") for name, _, is_dir in rsession.list_dir(spark, table))
 
 
-def merge_silver(spark: SparkSession, table: str, updates: DataFrame, buckets=DEFAULT_BUCKETS) -> dict:
+def merge_silver(spark: SparkSession, table: str, updates: DataFrame) -> dict:
     """Upsert silver rows (one per record_hash) into the Parquet table at ``table``.
 
-    A missing table is created (bucketed unless ``buckets`` is None).  New
-    fingerprints are appended; when stored rows are replaced, a bucketed table
-    rewrites only the buckets holding them, an unpartitioned one is rewritten.
-    Returns counts of inserted and replaced rows.
+    A missing or empty table is begun, partitioned by ingestion date; a given table
+    keeps its layout.  Returns counts of inserted and replaced rows.
     """
     rsession.prepare(spark)
-    updates = updates.select(*SILVER_COLUMNS)
-    if not rsession.path_exists(spark, table):
-        create_silver(spark, table, updates, buckets)
-        return {"inserted": read_silver(spark, table).count(), "replaced": 0}
-    rsession.checkpoint_dir(spark)
-    # The incoming rows come from bronze, not from this table: keeping them is enough,
-    # and they are released when the merge returns (merges run once per day or batch).
-    updates = updates.persist()
+    updates = updates.select(*SILVER_COLUMNS).persist()
+    held = []
     try:
-        return _merge_into(spark, table, updates)
+        parts = [n for n, _, _ in rsession.list_dir(spark, table) if not n.startswith(("_", "."))]
+        if not parts:
+            counts = {"inserted": updates.count(), "replaced": 0}
+            if counts["inserted"]:
+                _append(updates, table, by_date=True)
+            return counts
+        dated = _is_dated(spark, table)
+        stored = _stored(spark, table)
+        if dated:
+            # A few dates per batch; null is a date of its own.
+            dates = [r[0] for r in updates.select(DATE).distinct().collect()]
+            stored = stored.where(F.col(DATE).isin([d for d in dates if d]) | (F.col(DATE).isNull() & F.lit(None in dates)))
+        known = stored.groupBy("record_hash").agg(F.min("source_file").alias("_stored_file"))
+        joined = updates.join(known, "record_hash", "left")
+        fresh = joined.where(F.col("_stored_file").isNull() | (F.col("source_file") < F.col("_stored_file"))).persist()
+        held.append(fresh)
+        seen = fresh.agg(F.count("*").alias("n"), F.count("_stored_file").alias("replaced")).first()
+        if seen["n"]:
+            _append(fresh.select(*SILVER_COLUMNS), table, dated)
+        return {"inserted": seen["n"] - seen["replaced"], "replaced": seen["replaced"]}
     finally:
-        updates.unpersist()
+        for frame in (*held, updates):
+            frame.unpersist()
 
 
-def _merge_into(spark: SparkSession, table: str, updates: DataFrame) -> dict:
-    n_updates = updates.count()
-    nbuckets = _bucket_count(spark, table)
-    stored = spark.read.schema(SILVER_SCHEMA).parquet(table)
-    matched = stored.select("record_hash", F.col("source_file").alias("_old_file")).join(
-        _keys(updates, n_updates), "record_hash"
-    )
-    seen = matched.agg(
-        F.count(F.lit(1)).alias("matched"), F.count_if(F.col("_new_file") < F.col("_old_file")).alias("replaced")
-    ).collect()[0]
-    n_replaced, n_inserted = int(seen["replaced"]), n_updates - int(seen["matched"])
-    replaced = matched.where(F.col("_new_file") < F.col("_old_file")).select("record_hash")
-    inserts = updates.join(matched.select("record_hash"), "record_hash", "left_anti")
-    if n_replaced == 0:
-        if n_inserted:
-            if nbuckets:
-                _write_buckets(_bucketed(inserts, nbuckets), table, "append")
-            else:
-                inserts.write.mode("append").parquet(table)
-        return {"inserted": n_inserted, "replaced": 0}
-    winners = updates.join(replaced, "record_hash", "left_semi")
-    if not nbuckets:
-        kept = stored.select(*SILVER_COLUMNS).join(replaced, "record_hash", "left_anti")
-        merged = kept.unionByName(winners).unionByName(inserts).checkpoint()
-        merged.write.mode("overwrite").parquet(table)
-        return {"inserted": n_inserted, "replaced": n_replaced}
-    # At most nbuckets values: the buckets holding a replaced row.
-    touched = [r[0] for r in _bucketed(replaced, nbuckets).select(BUCKET).distinct().collect()]
-    in_touched = F.col(BUCKET).isin(touched)
-    current = spark.read.parquet(table).where(in_touched).select(*SILVER_COLUMNS, BUCKET)
-    kept = current.join(replaced, "record_hash", "left_anti")
-    # Both writes below change files the lazy plans would read: materialize first.
-    fresh = _bucketed(winners.unionByName(inserts), nbuckets).checkpoint()
-    rewritten = kept.unionByName(fresh.where(in_touched)).checkpoint()
-    _write_buckets(rewritten, table, "overwrite")
-    rest = fresh.where(~in_touched)
-    _write_buckets(rest, table, "append")
-    return {"inserted": n_inserted, "replaced": n_replaced}
-
-
-def overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, column: str = "ingestion_date") -> DataFrame:
+def compact_silver(spark: SparkSession, table: str, target: str) -> DataFrame:
+    """Write the current rows of ``table`` to the new table ``target``, one row per fingerprint.
+
+    ``target`` must not exist.  Readers change over to it once it is complete, and
+    the old table can then be removed by its owner.
+    """
+    read_silver(spark, table).hint("rebalance", DATE).write.partitionBy(DATE).parquet(target)
+    return _stored(spark, target)
+
+
+def overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, column: str = DATE) -> DataFrame:
     """Write ``rows`` into the table partitioned by ``column``, replacing only the
     partitions the rows contain (a null value is a partition of its own)."""
     rsession.prepare(spark)
     (
         rows.select(*SILVER_COLUMNS)
-        .repartition(column)
+        .hint("rebalance", column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(table)
     )
-    return read_silver(spark, table)
+    return _stored(spark, table)
 
 
 def _landing_day(landed_at: str = "landed_at"):

@@ -35,8 +35,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
         value = tempfile.mkdtemp(prefix="callrefinery-")
-        spark.conf.set("spark.checkpoint.dir", value)
-    spark.sparkContext.setCheckpointDir(value)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(value)
     return value
 
 
@@ -63,6 +63,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def glob_files(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
+    """(path, length) of the files that match a glob pattern."""
+    fs, p = _fs(spark, pattern)
+    return [(s.getPath().toString(), int(s.getLen())) for s in (fs.globStatus(p) or []) if s.isFile()]
+
+
 def list_dir(spark: SparkSession, path: str) -> list[tuple[str, int, bool]]:
     """(name, length, is_dir) of the direct children of a folder."""
     fs, p = _fs(spark, path)
@@ -71,6 +77,12 @@ def list_dir(spark: SparkSession, path: str) -> list[tuple[str, int, bool]]:
     return [(s.getPath().getName(), int(s.getLen()), bool(s.isDirectory())) for s in fs.listStatus(p)]
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """Length of a file, or None for anything else."""
+    fs, p = _fs(spark, path)
+    return int(fs.getFileStatus(p).getLen()) if fs.exists(p) and fs.getFileStatus(p).isFile() else None
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import session as rsession
-from ..contract import SILVER_COLUMNS
+from ..contract import SILVER_COLUMNS, SILVER_SCHEMA
 from ..operators.normalize import normalize
 from ..operators.silver import enrich, silver_from_normalized, valid_duration_filter
 from ..plans import merge
@@ -157,11 +157,33 @@ def counters(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_within_lateness(stream: DataFrame, table: str, checkpoint: str, lateness: str = "7 days",
                           available_now: bool = True) -> StreamingQuery:
-    """Silver-shaped rows, each record_hash kept once, with dedup state held only for
-    ``lateness`` of landing time: a copy landing later than that after the first is
-    no longer recognised.  The first arrival is kept."""
-    use_disk_state(stream.sparkSession)
-    rows = enrich(valid_duration_filter(normalize(stream, keep=("landed_at",))))
-    deduped = rows.withWatermark("landed_at", lateness).dropDuplicatesWithinWatermark(["record_hash"])
-    out = deduped.select(*SILVER_COLUMNS, "landed_at")
-    return _run(out.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint, available_now)
+    """Silver-shaped rows with landed_at, each record_hash kept once within ``lateness``.
+
+    Each micro-batch is compared with the kept rows that landed up to ``lateness``
+    before or after its own rows, so the work is bounded by that span, not by the
+    table's age.  The first copy to arrive is kept; a copy landing further away is
+    kept again.  A record seen for the first time is never dropped, however late or
+    out of order it arrives.
+    """
+    spark = stream.sparkSession
+    span = F.expr(f"INTERVAL {lateness}")
+
+    def keep(batch: DataFrame, epoch_id: int) -> None:
+        rows = enrich(valid_duration_filter(normalize(batch, keep=("landed_at",)))).select(*SILVER_COLUMNS, "landed_at")
+        first = rows.groupBy("record_hash").agg(F.min(F.struct("landed_at", *SILVER_COLUMNS)).alias("row")).select("row.*")
+        if rsession.path_exists(spark, table):
+            bounds = rows.agg(F.min("landed_at") - span, F.max("landed_at") + span).first()
+            near = (
+                spark.read.schema(f"{SILVER_SCHEMA}, landed_at timestamp, epoch bigint").parquet(table)
+                # A replayed micro-batch writes its own partition again.
+                .where((F.col("epoch") != epoch_id) & F.col("landed_at").between(F.lit(bounds[0]), F.lit(bounds[1])))
+                .select(F.col("record_hash").alias("_hash"), F.col("landed_at").alias("_landed"))
+            )
+            in_span = F.col("landed_at").between(F.col("_landed") - span, F.col("_landed") + span)
+            first = first.join(near, (F.col("record_hash") == F.col("_hash")) & in_span, "left_anti")
+        (
+            first.withColumn("epoch", F.lit(epoch_id).cast("bigint")).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(table)
+        )
+
+    return _run(stream.writeStream.foreachBatch(keep), checkpoint, available_now)

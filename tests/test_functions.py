@@ -104,3 +104,9 @@ def test_fingerprint_text_format(spark):
         separators=(",", ":"),
     )
     assert got == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_a_line_ending_after_the_value_makes_it_null(spark):
+    for end in ("\r", "\n", "\u0085", "\r\n"):
+        row = spark.createDataFrame([("12" + end, "1.5" + end, "2026-10-21" + end, "2026-10-21T04:27:51" + end)], "a string, b string, c string, d string")
+        assert tuple(row.select(parse_long("a"), parse_double("b"), parse_date("c"), parse_timestamp("d")).first()) == (None,) * 4

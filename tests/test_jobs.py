@@ -14,6 +14,7 @@ from callrefinery.operators.rollup import customer_rollup
 from callrefinery.operators.silver import silver_detail
 from callrefinery.plans import merge, publish, refine
 from callrefinery.sources import csv_files
+from callrefinery.streaming import files as file_streams
 
 H = model.CONTRACT
 R1 = ["C1", " U1 ", "2026-10-21T04:27:51", "2026-10-21T04:29:01", "70", "voice", "CL", "CL", "3", "2026-10-21"]
@@ -122,17 +123,44 @@ def test_merge_is_idempotent_and_order_free(spark, scratch):
     part_a = [(R1, "b.csv"), (R2, "b.csv")]
     part_b = [(R1, "a.csv"), (R4, "c.csv"), (R3, "a.csv")]
     whole = sorted(tuple(r) for r in silver_detail(bronze(spark, part_a + part_b)).collect())
-    for buckets in (merge.DEFAULT_BUCKETS, 4, None):
+    for given in (False, True):
         for order in ((part_a, part_b), (part_b, part_a)):
-            table = os.path.join(scratch, f"t{len(order[0])}-{buckets}")
-            counts = [merge.merge_silver(spark, table, silver_detail(bronze(spark, part)), buckets) for part in order]
+            table = os.path.join(scratch, f"t{len(order[0])}-{given}")
+            if given:  # an unpartitioned table made elsewhere
+                silver_detail(bronze(spark, order[0])).select(*SILVER_COLUMNS).write.parquet(table)
+            counts = [merge.merge_silver(spark, table, silver_detail(bronze(spark, part))) for part in order]
             assert sorted(tuple(r) for r in merge.read_silver(spark, table).collect()) == whole
             if order[0] is part_a:
                 assert counts[1]["replaced"] == 1  # R1 arrives again from a smaller file name
             before = sorted(os.listdir(table))
-            again = merge.merge_silver(spark, table, silver_detail(bronze(spark, order[1])), buckets)
+            again = merge.merge_silver(spark, table, silver_detail(bronze(spark, order[1])))
             assert again == {"inserted": 0, "replaced": 0}
             assert sorted(os.listdir(table)) == before
+            compact = merge.compact_silver(spark, table, table + "-compact")
+            assert sorted(tuple(r) for r in compact.collect()) == whole
+
+
+def test_merge_after_a_stop_during_its_write(spark, scratch, monkeypatch):
+    part_a, part_b = [(R1, "b.csv"), (R2, "b.csv")], [(R1, "a.csv"), (R4, "c.csv"), (R3, "a.csv")]
+    whole = sorted(tuple(r) for r in silver_detail(bronze(spark, part_a + part_b)).collect())
+    write = merge._append
+
+    def stop_before(rows, table, by_date):
+        raise RuntimeError("stopped")
+
+    def stop_after(rows, table, by_date):
+        write(rows, table, by_date)
+        raise RuntimeError("stopped")
+
+    for number, stop in enumerate((stop_before, stop_after)):
+        table = os.path.join(scratch, f"stopped{number}")
+        for part in (part_a, part_b):
+            monkeypatch.setattr(merge, "_append", stop)
+            with pytest.raises(RuntimeError):
+                merge.merge_silver(spark, table, silver_detail(bronze(spark, part)))
+            monkeypatch.setattr(merge, "_append", write)
+            merge.merge_silver(spark, table, silver_detail(bronze(spark, part)))
+        assert sorted(tuple(r) for r in merge.read_silver(spark, table).collect()) == whole
 
 
 def test_partition_overwrite_replaces_only_new_dates(spark, scratch):
@@ -181,3 +209,28 @@ def test_file_names_are_kept_exactly(spark, scratch):
     raw, audit = csv_files.ingest_folder(spark, scratch)
     assert sorted(r["source_file"] for r in raw.collect()) == sorted(names)
     assert sorted(r["file_name"] for r in audit.collect()) == sorted(names)
+
+
+def test_one_file_of_any_name_is_a_batch(spark, scratch):
+    write(scratch, "upload.txt", H, [R2])
+    raw, _ = csv_files.ingest_folder(spark, f"{scratch}/upload.txt")
+    assert [r["source_file"] for r in raw.collect()] == ["upload.txt"]
+
+
+def test_file_stream_takes_odd_names_and_empty_files(spark, scratch):
+    # Made-up batches whose names hold characters with a meaning in addresses.
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+
+    def ingest():
+        query = file_streams.ingest_stream(spark, folder, f"{scratch}/raw", f"{scratch}/audit", f"{scratch}/checkpoint", files_per_trigger=1)
+        query.awaitTermination()
+
+    write(folder, "a%20b.csv", H, [R2])
+    open(os.path.join(folder, "empty.csv"), "w").close()
+    ingest()
+    write(folder, "x#y.csv", H, [R1, R2])
+    ingest()
+    assert Counter(r["source_file"] for r in spark.read.parquet(f"{scratch}/raw").collect()) == {"a%20b.csv": 1, "x#y.csv": 2}
+    audits = {r["file_name"]: len(r["missing_columns"]) for r in spark.read.parquet(f"{scratch}/audit").collect()}
+    assert audits == {"a%20b.csv": 0, "x#y.csv": 0, "empty.csv": 10}

@@ -60,3 +60,16 @@ def test_totals_and_counters_equal_batch(spark, scratch):
     state = os.path.join(scratch, "state")
     run_twice(spark, os.path.join(scratch, "c"), lambda s, c: streams.quality_counters(s, state, c))
     assert spark.read.parquet(f"{state}/counters").collect()[0] == row_reconciliation(batch(spark)).collect()[0]
+
+
+def test_dedup_loses_no_record_when_files_land_out_of_order(spark, scratch):
+    landing, table = os.path.join(scratch, "landing"), os.path.join(scratch, "deduped")
+    os.makedirs(landing)
+    # The newest rows first, one file per trigger, with rows ten days older than the bound after them.
+    late = [r[:-1] + (r[-1] + days,) for days in (0, -15) for r in ROWS]
+    for k, row in enumerate(sorted(late, key=lambda r: -r[-1])):
+        land(spark, landing, [row], f"f{k}")
+    streams.dedup_within_lateness(streams.bronze_stream(spark, landing), table, os.path.join(scratch, "cp")).awaitTermination()
+    kept = [r["record_hash"] for r in spark.read.parquet(table).collect()]
+    expected = {r["record_hash"] for r in silver_detail(batch(spark)).collect()}
+    assert set(kept) == expected and len(kept) == 2 * len(expected)
