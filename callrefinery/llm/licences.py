@@ -63,7 +63,7 @@ def _template_weights(templates: Templates) -> tuple[list[tuple[str, float, list
 
 
 def matched_licences(files: DataFrame, templates: Templates = TEMPLATES, similarity: float = SIMILARITY) -> DataFrame:
-    """(path, licence, similarity, passage) of the best match in each file of (path, text) that has one."""
+    """(path, licence, similarity) of the best match in each file of (path, text) that has one."""
     spark = files.sparkSession
     whole = _name(F.col("path")).rlike(LICENCE_FILE)
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_SPEAKS))
@@ -71,22 +71,23 @@ def matched_licences(files: DataFrame, templates: Templates = TEMPLATES, similar
     weights, unknown = _template_weights(templates)
     table = spark.createDataFrame(weights, "word string, idf double, shares array<double>")
     words = (
-        passages.select("path", "passage", F.explode(F.regexp_extract_all(F.lower("passage"), F.lit(_WORD), F.lit(0))).alias("word"))
-        .groupBy("path", "passage", "word").agg(F.count("*").alias("n"))
+        # Words carry a hash of their passage, not its text, which may be long.
+        passages.select("path", F.xxhash64("passage").alias("mark"), F.explode(F.regexp_extract_all(F.lower("passage"), F.lit(_WORD), F.lit(0))).alias("word"))
+        .groupBy("path", "mark", "word").agg(F.count("*").alias("n"))
         .join(table, "word", "left")
         .withColumn("weight", F.col("n") * F.coalesce("idf", F.lit(unknown)))
     )
     names = [name for name, _ in templates]
-    sums = words.groupBy("path", "passage").agg(
+    sums = words.groupBy("path", "mark").agg(
         F.sqrt(F.sum(F.col("weight") ** 2)).alias("size"),
         *(F.coalesce(F.sum(F.col("weight") * F.col("shares")[i]), F.lit(0.0)).alias(f"t{i}") for i in range(len(names))),
     )
     # Equal similarities go to the template listed first.
     best = F.array_max(F.array(*(F.struct((F.col(f"t{i}") / F.col("size")).alias("similarity"), F.lit(-i).alias("order"), F.lit(n).alias("licence")) for i, n in enumerate(names))))
     return (
-        sums.select("path", "passage", best.alias("best")).where(F.col("best.similarity") >= similarity)
-        .groupBy("path").agg(F.max(F.struct("best", "passage")).alias("top"))
-        .select("path", F.col("top.best.licence").alias("licence"), F.col("top.best.similarity").alias("similarity"), F.col("top.passage").alias("passage"))
+        sums.select("path", best.alias("best")).where(F.col("best.similarity") >= similarity)
+        .groupBy("path").agg(F.max("best").alias("best"))
+        .select("path", F.col("best.licence").alias("licence"), F.col("best.similarity").alias("similarity"))
     )
 
 
@@ -97,7 +98,7 @@ def scan_licences(files: DataFrame, templates: Templates = TEMPLATES, similarity
     path; several in one directory are settled by similarity, then by path.  A file with
     neither has a null licence, as has a null path.  Rows with one path share its matches.
     """
-    own = matched_licences(files.where("path is not null"), templates, similarity).drop("passage")
+    own = matched_licences(files.where("path is not null"), templates, similarity)
     above = (
         own.where(_name(F.col("path")).rlike(LICENCE_FILE)).groupBy(_folder(F.col("path")).alias("above"))
         .agg(F.min(F.struct((-F.col("similarity")).alias("order"), "path", "licence", "similarity")).alias("file"))
