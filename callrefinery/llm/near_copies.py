@@ -20,8 +20,6 @@ bucket emits all of its pairs.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -132,14 +130,19 @@ def similarities(left, right, weights: np.ndarray) -> np.ndarray:
     return np.where(total > 0, shared / np.maximum(total, 1e-12), 0.0)
 
 
-def _candidates(members: DataFrame, seed: int) -> DataFrame:
-    """Texts to compare: in each bucket, one of every group against the leading one of another group."""
-    order = F.xxhash64("doc", F.lit(seed)) if seed else F.col("doc")
-    heads = members.groupBy("key", "group").agg(F.min(F.struct(order.alias("order"), "doc")).alias("head"))
-    leads = heads.groupBy("key").agg(F.min(F.struct("head", "group")).alias("lead"))
-    return heads.join(leads, "key").where(F.col("group") != F.col("lead.group")).select(
-        F.col("lead.head.doc").alias("a"), F.col("head.doc").alias("b"), F.col("lead.group").alias("group_a"), F.col("group").alias("group_b")
-    )
+def _candidates(members: DataFrame, seeds: range) -> DataFrame:
+    """Texts to compare: in each bucket, one of every group against the leading one of another group, for each seed."""
+    orders = {seed: F.xxhash64("doc", F.lit(seed)) if seed else F.col("doc") for seed in seeds}
+    heads = members.groupBy("key", "group").agg(*(F.min(F.struct(o.alias("order"), "doc")).alias(f"head{s}") for s, o in orders.items()))
+    leads = heads.groupBy("key").agg(*(F.min(F.struct(F.col(f"head{s}").alias("head"), "group")).alias(f"lead{s}") for s in seeds))
+    pair = [
+        F.struct(
+            F.col(f"lead{s}.head.doc").alias("a"), F.col(f"head{s}.doc").alias("b"), F.col(f"lead{s}.group").alias("group_a"), F.col("group").alias("group_b")
+        )
+        for s in seeds
+    ]
+    found = heads.join(leads, "key").select(F.explode(F.array(*pair)).alias("pair")).select("pair.*")
+    return found.where("group_a != group_b").dropDuplicates(["a", "b"])
 
 
 def _open(members: DataFrame) -> DataFrame:
@@ -189,8 +192,7 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", similarity: flo
 
     classes, seeds = None, range(1)
     while True:
-        pairs = reduce(DataFrame.union, (_candidates(members, seed) for seed in seeds)).dropDuplicates(["a", "b"])
-        pairs = pairs.join(compared.select(F.col("doc").alias("b"), F.col("text").alias("right")), "b").join(
+        pairs = _candidates(members, seeds).join(compared.select(F.col("doc").alias("b"), F.col("text").alias("right")), "b").join(
             compared.select(F.col("doc").alias("a"), F.col("text").alias("left")), "a"
         )
         links = stored(pairs.select("group_a", "group_b", "left", "right").mapInArrow(verify, f"group_a {kind}, group_b {kind}"), "links")
