@@ -135,14 +135,14 @@ def _candidates(members: DataFrame, seeds: range) -> DataFrame:
     orders = {seed: F.xxhash64("doc", F.lit(seed)) if seed else F.col("doc") for seed in seeds}
     heads = members.groupBy("key", "group").agg(*(F.min(F.struct(o.alias("order"), "doc")).alias(f"head{s}") for s, o in orders.items()))
     leads = heads.groupBy("key").agg(*(F.min(F.struct(F.col(f"head{s}").alias("head"), "group")).alias(f"lead{s}") for s in seeds))
-    pair = [
-        F.struct(
-            F.col(f"lead{s}.head.doc").alias("a"), F.col(f"head{s}.doc").alias("b"), F.col(f"lead{s}.group").alias("group_a"), F.col("group").alias("group_b")
-        )
-        for s in seeds
-    ]
-    found = heads.join(leads, "key").select(F.explode(F.array(*pair)).alias("pair")).select("pair.*")
-    return found.where("group_a != group_b").dropDuplicates(["a", "b"])
+    pair = []
+    for s in seeds:
+        lead = F.struct(F.col(f"lead{s}.head.doc").alias("doc"), F.col(f"lead{s}.group").alias("group"))
+        head = F.struct(F.col(f"head{s}.doc").alias("doc"), "group")
+        pair.append(F.struct(F.least(lead, head).alias("a"), F.greatest(lead, head).alias("b")))
+    found = heads.join(leads, "key").select(F.explode(F.array(*pair)).alias("pair")).where("pair.a.group != pair.b.group")
+    columns = {"a": "a.doc", "b": "b.doc", "group_a": "a.group", "group_b": "b.group"}
+    return found.select(*(F.col(f"pair.{c}").alias(name) for name, c in columns.items())).dropDuplicates(["a", "b"])
 
 
 def _open(members: DataFrame) -> DataFrame:
@@ -188,14 +188,21 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", similarity: flo
             for k in range(0, batch.num_rows, 256):
                 part = batch.slice(k, 256)
                 near = similarities(part.column("left"), part.column("right"), weights.value) >= similarity
-                yield part.select(["group_a", "group_b"]).filter(pa.array(near))
+                kept = part.select(["a", "b", "group_a", "group_b"])
+                yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(near)], [*kept.schema.names, "near"])
 
-    classes, seeds = None, range(1)
+    classes, tried, seeds = None, None, range(1)
     while True:
-        pairs = _candidates(members, seeds).join(compared.select(F.col("doc").alias("b"), F.col("text").alias("right")), "b").join(
+        pairs = _candidates(members, seeds)
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = pairs.join(compared.select(F.col("doc").alias("b"), F.col("text").alias("right")), "b").join(
             compared.select(F.col("doc").alias("a"), F.col("text").alias("left")), "a"
         )
-        links = stored(pairs.select("group_a", "group_b", "left", "right").mapInArrow(verify, f"group_a {kind}, group_b {kind}"), "links")
+        checked = stored(pairs.mapInArrow(verify, f"a {kind}, b {kind}, group_a {kind}, group_b {kind}, near boolean"), "compared-pairs")
+        # No pair of texts is compared twice: most open buckets hold two texts that merely share a passage.
+        tried = checked.select("a", "b") if tried is None else tried.union(checked.select("a", "b"))
+        links = checked.where("near").select("group_a", "group_b")
         if links.isEmpty():
             break
         moved = stored(components(links).where("node != component"), "moved")
