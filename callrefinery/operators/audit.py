@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..contract import CALLS, Contract
 from ..functions import canonical_key, record_hash
+from ..sources.tables import stored
 from .silver import enrich, valid_duration_filter
 
 
@@ -84,7 +85,7 @@ def fingerprint_collisions(normalized: DataFrame, contract: Contract = CALLS) ->
     tuples = normalized.select(record_hash(contract).alias("record_hash"), *contract.columns)
     text_columns = [f.name for f in contract.fields if f.kind in ("string", "code")]
     holds_token = reduce(lambda a, b: a | b, [F.col(c) == F.lit(contract.null_token) for c in text_columns])
-    candidates = tuples.where(holds_token).select("record_hash").distinct().persist()
+    candidates = stored(tuples.where(holds_token).select("record_hash").distinct(), "collision-candidates")
     n = candidates.count()
     chosen = F.broadcast(candidates) if n <= COLLISION_BROADCAST_LIMIT else candidates
     return (

@@ -79,11 +79,11 @@ def running_total(frame: DataFrame, key: str, weight: str | None = None, out: st
                   single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Add ``out``: the total ``weight`` (1 per row when None) of rows with a smaller key,
     plus the row itself and earlier rows with an equal key in an arbitrary but fixed
-    order.  With unique keys and no weight, this is the 1-based rank."""
+    order.  With unique keys and no weight, this is the 1-based rank.
+
+    ``frame`` is read up to three times (count, sample, ranking): pass a stored table
+    when its rows are costly to compute."""
     w = F.col(weight) if weight else F.lit(1)
-    if not frame.storageLevel.useMemory and not frame.storageLevel.useDisk:
-        # Read up to three times below (count, sample, ranking): compute it once.
-        frame = frame.persist()
     if rows is None:
         rows = frame.count()
     if rows <= single_task_rows:

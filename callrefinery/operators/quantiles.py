@@ -19,22 +19,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..contract import MEASURES
+from ..sources.tables import stored
 from .ordering import SINGLE_TASK_ROWS, running_total
 
 
 def histograms(silver: DataFrame, measures=MEASURES) -> DataFrame:
     """(measure, v, cnt) for every measure in one pass: non-null values and their
-    multiplicity, NaN being one value.  Persisted, as bounds and tails read it."""
+    multiplicity, NaN being one value.  Stored, as bounds and tails read it."""
     pairs = F.array(
         *[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in measures]
     )
-    return (
-        silver.select(F.inline(pairs))
-        .where(F.col("v").isNotNull())
-        .groupBy("measure", "v")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .persist()
-    )
+    counts = silver.select(F.inline(pairs)).where(F.col("v").isNotNull()).groupBy("measure", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    return stored(counts, "histograms")
 
 
 def _measure_names(hist: DataFrame, measures) -> DataFrame:

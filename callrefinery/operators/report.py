@@ -24,8 +24,10 @@ from ..contract import (
     SILVER_DETAIL_PATH,
     Contract,
 )
+from ..sources.tables import stored
 from . import profile, quantiles
 
+
 def _figure(section: str, metric: str, subject, value) -> F.Column:
     return F.struct(
         F.lit(section).alias("section"),
@@ -48,7 +50,7 @@ def quality_figures(raw: DataFrame, silver: DataFrame, reconciliation: DataFrame
     ``reconciliation`` row replaces the one derived here.
     """
     c = F.col
-    per_file = profile.file_profile(raw, contract).persist()
+    per_file = stored(profile.file_profile(raw, contract), "file-profile")
     crit = contract.critical_columns
     totals = per_file.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).alias("raw_rows"),
@@ -97,7 +99,7 @@ def quality_figures(raw: DataFrame, silver: DataFrame, reconciliation: DataFrame
         ),
     ]
     hist = quantiles.histograms(silver, measures)
-    bound_rows = quantiles.bounds(hist, measures).persist()
+    bound_rows = stored(quantiles.bounds(hist, measures), "quintile-bounds")
     parts.append(
         _rows(
             quantiles.rounded(bound_rows),

@@ -3,7 +3,8 @@
 Every write replaces earlier output at its fixed relative location below the
 caller's output folder.  Table writes go through Spark's file commit protocol,
 so a folder only holds a complete dataset once ``_SUCCESS`` is there; the report
-is written to a hidden file and renamed into place.
+is written to a hidden file and renamed into place.  ``_run.json`` beside the outputs
+tells whether they all come from one finished run.
 """
 
 from __future__ import annotations
@@ -23,6 +24,23 @@ from ..contract import (
     SILVER_SCHEMA,
 )
 
+#: The report as a table: file and column names are keys of maps, so any names can be read.
+REPORT_SCHEMA = """
+input struct<path: string,
+  files: map<string, struct<columns: array<string>, unexpected_columns: array<string>, missing_columns: array<string>>>,
+  records_by_file: map<string, bigint>>,
+quality_checks struct<raw_record_count: bigint,
+  critical_nulls: map<string, struct<null_count: bigint, null_percentage: double>>,
+  discarded_records: struct<negative_duration: bigint, total: bigint>,
+  duplicates_removed: bigint, customer_id_nulls_in_silver: bigint,
+  quintile_outlier_candidates: map<string, struct<quintiles: map<string, double>, lower_tail_count: bigint,
+    upper_tail_count: bigint, outlier_candidate_count: bigint, method: string>>>,
+outputs struct<silver_detail_rows: bigint, customer_aggregate_rows: bigint, customer_aggregate_input_rows: bigint,
+  silver_detail_path: string, customer_aggregate_path: string, silver_detail_csv_path: string,
+  customer_aggregate_csv_path: string>,
+idempotency map<string, string>
+"""
+
 # CSV options used both to write and to read back, so special doubles and padded
 # text survive the round trip.
 CSV_OPTIONS = {
@@ -79,4 +97,10 @@ def write_report(spark: SparkSession, document: dict, output: str) -> str:
 
 
 def read_report(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.option("multiLine", "true").json(location(output, REPORT_PATH))
+    return spark.read.schema(REPORT_SCHEMA).option("multiLine", "true").json(location(output, REPORT_PATH))
+
+
+def write_state(spark: SparkSession, output: str, state: str) -> None:
+    """Say at ``<output>/_run.json`` how far the run that last wrote there has come:
+    running, partial (it was asked for some outputs only) or complete."""
+    rsession.write_text(spark, location(output, "_run.json"), json.dumps({"state": state}) + "\n")

@@ -6,14 +6,14 @@ lost executor re-reads Parquet instead of repeating the dedup, and the report
 agrees with what was published.  Every output replaces the previous run's
 at its fixed relative location, and the same input gives the same output
 (content fingerprints as keys, full overwrite), so a rerun after a stop ends
-in the state of one clean run.
+in the state of one clean run.  ``_run.json`` beside the outputs says "complete" only
+while all of them come from one finished run.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import session as rsession
@@ -22,7 +22,7 @@ from ..operators import report
 from ..operators.rollup import customer_rollup
 from ..operators.silver import silver_detail
 from ..sources import csv_files, landing
-from ..sources.tables import read_table, spread
+from ..sources.tables import read_table, spread, stored
 from . import publish
 
 ALL_OUTPUTS = ("silver", "rollup", "csv", "report")
@@ -30,43 +30,47 @@ ALL_OUTPUTS = ("silver", "rollup", "csv", "report")
 
 @dataclass(frozen=True)
 class RefineResult:
-    """Outputs of one run, read back from where they were written."""
+    """Tables and report of one run; written tables are read back from their place."""
 
-    output: str
-    silver: DataFrame | None
-    rollup: DataFrame | None
+    output: str | None
+    silver: DataFrame
+    rollup: DataFrame
     report: dict | None
 
 
-def refine(spark: SparkSession, raw: DataFrame, audit: DataFrame, output: str, input_path: str,
+def refine(spark: SparkSession, raw: DataFrame, audit: DataFrame, output: str | None, input_path: str,
            outputs=ALL_OUTPUTS, contract: Contract = CALLS) -> RefineResult:
     """Run the job over ingested raw rows and their header audit.
 
     ``outputs`` names the outputs to write, in job order; writing a prefix of
-    ALL_OUTPUTS is how a run stops early, and a later full run replaces it.
+    ALL_OUTPUTS is how a run stops early, and a later full run replaces it.  Without
+    an ``output`` folder nothing is published; the tables and the report are returned.
     """
     rsession.prepare(spark)
-    # The bronze rows feed the silver build and the report's one raw pass: keep
-    # them after the first parse (a lost executor re-reads only its own splits).
-    raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
-    silver = rollup = document = None
-    if "silver" in outputs:
-        silver = publish.write_silver(silver_detail(raw, contract), output)
-    if "rollup" in outputs:
-        rollup = publish.write_rollup(customer_rollup(silver), output)
-    if "csv" in outputs:
+    written = outputs if output else ()
+    if output:
+        publish.write_state(spark, output, "running")
+    silver = silver_detail(raw, contract)
+    silver = publish.write_silver(silver, output) if "silver" in written else stored(silver, "silver")
+    rollup = customer_rollup(silver)
+    if "rollup" in written:
+        rollup = publish.write_rollup(rollup, output)
+    if "csv" in written:
         publish.write_csv_copies(silver, rollup, output)
+    document = None
     if "report" in outputs:
         figures = report.quality_figures(raw, silver, contract=contract).collect()
         files = audit.select("file_name", "header_columns", "unexpected_columns", "missing_columns").collect()
         document = report.report_document(figures, files, input_path)
+    if "report" in written:
         publish.write_report(spark, document, output)
-    raw.unpersist()
+    if output:
+        publish.write_state(spark, output, "complete" if set(ALL_OUTPUTS) <= set(outputs) else "partial")
     return RefineResult(output, silver, rollup, document)
 
 
-def refine_folder(spark: SparkSession, input_folder, output: str, outputs=ALL_OUTPUTS) -> RefineResult:
-    """The job over a folder (or a list of folders) of CSV batch files."""
+def refine_folder(spark: SparkSession, input_folder, output: str | None = None, outputs=ALL_OUTPUTS) -> RefineResult:
+    """The job over a CSV batch file, a folder of them, or a list of either."""
     raw, audit = csv_files.ingest_folder(spark, input_folder)
     label = input_folder if isinstance(input_folder, str) else ",".join(input_folder)
     return refine(spark, raw, audit, output, label, outputs)

@@ -9,7 +9,7 @@ from ..contract import CUSTOMER_AGGREGATE_CSV_PATH, MEASURES, ROLLUP_SCHEMA
 from ..operators import report
 from ..operators.rollup import customer_rollup
 from ..operators.silver import silver_detail
-from ..sources.tables import call_records
+from ..sources.tables import call_records, stored
 from . import publish
 
 
@@ -40,23 +40,22 @@ def csv_sink(spark: SparkSession, tables: str, output: str | None = None) -> Dat
 
 def report_sink(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write the quality report over call_records as JSON; return the document read back."""
-    rsession.prepare(spark)
     output = _out(spark, output, "report-sink")
-    raw = call_records(spark, tables)
-    figures = _figures(raw).collect()
-    document = report.report_document(figures, [], tables)
-    publish.write_report(spark, document, output)
+    quality_report(spark, tables, output)
     return publish.read_report(spark, output)
 
 
-def quality_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Every figure of the quality report over call_records, one row each."""
-    rsession.prepare(spark)
-    return _figures(call_records(spark, tables))
-
+def quality_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Every figure of the quality report over call_records, one row each.
 
-def _figures(raw: DataFrame) -> DataFrame:
-    """Report figures with one fingerprint shuffle: the silver columns the report reads
-    are built once, persisted, and serve both the reconciliation and the histograms."""
-    silver = silver_detail(raw, columns=("customer_id",) + tuple(MEASURES)).persist()
-    return report.quality_figures(raw, silver)
+    The same figures, the output paths and the idempotency entry are written as a JSON
+    document below ``output`` (a fresh folder of the checkpoint location when not given).
+    """
+    rsession.prepare(spark)
+    raw = call_records(spark, tables)
+    # One fingerprint shuffle: the reconciliation and the histograms read these columns.
+    silver = stored(silver_detail(raw, columns=("customer_id",) + tuple(MEASURES)), "report-silver")
+    figures = stored(report.quality_figures(raw, silver), "report-figures")
+    document = report.report_document(figures.collect(), [], tables)
+    publish.write_report(spark, document, _out(spark, output, "quality-report"))
+    return figures

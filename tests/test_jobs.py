@@ -110,8 +110,51 @@ def test_refine_job_outputs_and_reruns(spark, batch_folder, scratch):
     assert snapshot(spark, out) == clean
     stopped = os.path.join(scratch, "stopped")
     refine.refine_folder(spark, batch_folder, stopped, outputs=("silver",))
+    assert run_state(stopped) == "partial"
     refine.refine_folder(spark, batch_folder, stopped)
     assert snapshot(spark, stopped) == clean
+    assert run_state(stopped) == "complete"
+
+
+def run_state(out):
+    with open(f"{out}/_run.json", encoding="utf-8") as f:
+        return json.load(f)["state"]
+
+
+def test_a_run_that_fails_midway_is_not_marked_complete(spark, batch_folder, scratch, monkeypatch):
+    out = os.path.join(scratch, "out")
+    refine.refine_folder(spark, batch_folder, out)
+
+    def fail(*args):
+        raise OSError("made-up failure")
+
+    monkeypatch.setattr(publish, "write_csv_copies", fail)
+    with pytest.raises(OSError):
+        refine.refine_folder(spark, batch_folder, out)
+    assert run_state(out) == "running"
+
+
+def test_one_file_as_input_and_nothing_published(spark, batch_folder):
+    before = sorted(os.listdir(batch_folder))
+    got = refine.refine_folder(spark, os.path.join(batch_folder, "b_first.csv"))
+    assert {r["source_file"] for r in got.silver.collect()} == {"b_first.csv"}
+    assert got.rollup.count() == 2
+    assert got.report["quality_checks"]["raw_record_count"] == 3
+    assert got.output is None and sorted(os.listdir(batch_folder)) == before
+
+
+def test_report_reads_back_with_names_that_differ_in_case(spark, scratch):
+    folder = os.path.join(scratch, "mixed")
+    os.makedirs(folder)
+    write(folder, "a.csv", H, [R1])
+    write(folder, "A.csv", H, [R2, R4])
+    out = os.path.join(scratch, "out")
+    refine.refine_folder(spark, folder, out)
+    row = publish.read_report(spark, out).first().asDict(recursive=True)
+    assert row["input"]["records_by_file"] == {"a.csv": 1, "A.csv": 2}
+    assert row["input"]["files"]["a.csv"]["columns"] == H
+    assert row["quality_checks"]["quintile_outlier_candidates"]["duration_seconds"]["quintiles"]["p80"] == 600.0
+    assert row["idempotency"]["key_column"] == "record_hash"
 
 
 

@@ -140,7 +140,9 @@ def test_customer_key_variants(spark):
 def test_quality_report_agrees_with_its_parts(spark, odd):
     from callrefinery.plans import sinks
 
+    spark.catalog.clearCache()
     figures = {(r["section"], r["metric"], r["subject"]): r["value"] for r in sinks.quality_report(spark, odd).collect()}
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
     rec = calls.row_reconciliation(spark, odd).collect()[0]
     assert figures[("quality_checks", "raw_record_count", "")] == rec["raw_rows"]
     assert figures[("quality_checks", "negative_duration", "")] == rec["rejected_rows"]
