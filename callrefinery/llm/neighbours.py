@@ -13,6 +13,7 @@ hash of their text, train the model, so the broadcast has a fixed size at any sc
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,19 +75,36 @@ def _vectors(terms: np.ndarray, repeats: np.ndarray, directions: np.ndarray) ->
     return _unit(np.concatenate([_unit(terms @ directions), repeats[:, None] * np.float32(REPETITION / 1000)], axis=1))
 
 
+def _fit(counts: np.ndarray, labels: np.ndarray) -> VotingModel:
+    """The model of texts given by their rows of _counts."""
+    idf = (np.log((1 + len(counts)) / (1 + (counts[:, :-1] > 0).sum(0))) + 1).astype(np.float32)
+    # One array of single floats, changed in place: the only large one beside the counts.
+    terms = counts[:, :-1].astype(np.float32)
+    np.log1p(terms, out=terms)
+    terms *= idf
+    terms /= np.maximum(np.sqrt(np.einsum("ij,ij->i", terms, terms))[:, None], 1e-12)
+    # Leading right singular vectors by subspace iteration.
+    basis = np.random.default_rng(7).standard_normal((FEATURES, DIMENSIONS)).astype(np.float32)
+    for _ in range(12):
+        basis = np.linalg.qr(terms.T @ (terms @ basis))[0]
+    return VotingModel(idf, basis, _vectors(terms, counts[:, -1], basis), labels, float(labels.mean()))
+
+
 def fit_votes(labelled: DataFrame, most_labelled: int = MOST_LABELLED) -> VotingModel:
     """Fit on columns ``text`` and ``label`` (0 or 1); rows with another label are left out.
 
-    Without labelled rows every text scores 0.5.
+    The chosen rows, ``most_labelled`` at most, are fitted in one task, and only the
+    finished model reaches the Spark driver.  Without labelled rows every text scores 0.5.
     """
 
-    def features(batches):
+    def fit(batches):
+        counts, labels = [], []
         for batch in batches:
-            for b in blocks(batch.column("text"), most_texts=_TEXTS):
-                rows = [r.tobytes() for r in np.minimum(_counts(b), 60000).astype(np.uint16)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows, pa.binary()), batch.column("label").slice(b.first, len(b))], ["counts", "label"]
-                )
+            labels += batch.column("label").to_pylist()
+            counts += [np.minimum(_counts(b), 60000).astype(np.uint16) for b in blocks(batch.column("text"), most_texts=_TEXTS)]
+        if labels:
+            model = _fit(np.concatenate(counts), np.array(labels, np.float32))
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
 
     usable = labelled.where(F.col("label").isin(0, 1)).select("text", F.col("label").cast("int").alias("label"))
     # A share of the hash range first, so that the final sort only sees about as many rows as it keeps.
@@ -98,23 +116,11 @@ def fit_votes(labelled: DataFrame, most_labelled: int = MOST_LABELLED) -> Voting
         .orderBy(ordered, "label")
         .limit(most_labelled)
     )
-    rows = chosen.mapInArrow(features, "counts binary, label int").toArrow()
-    if not rows.num_rows:
-        empty = np.zeros((0, DIMENSIONS + 1), np.float32)
-        return VotingModel(np.ones(FEATURES, np.float32), np.zeros((FEATURES, DIMENSIONS), np.float32), empty, np.zeros(0, np.float32), 0.5)
-    counts = np.stack([np.frombuffer(c.as_buffer(), np.uint16) for c in rows["counts"]])
-    labels = rows["label"].to_numpy().astype(np.float32)
-    idf = (np.log((1 + len(counts)) / (1 + (counts[:, :-1] > 0).sum(0))) + 1).astype(np.float32)
-    # One array of single floats, changed in place: the only large one beside the counts.
-    terms = counts[:, :-1].astype(np.float32)
-    np.log1p(terms, out=terms)
-    terms *= idf
-    terms /= np.maximum(np.sqrt(np.einsum("ij,ij->i", terms, terms))[:, None], 1e-12)
-    # Leading right singular vectors by subspace iteration.
-    basis = np.random.default_rng(7).standard_normal((FEATURES, DIMENSIONS)).astype(np.float32)
-    for _ in range(12):
-        basis = np.linalg.qr(terms.T @ (terms @ basis))[0]
-    return VotingModel(idf, basis, _vectors(terms, counts[:, -1], basis), labels, float(labels.mean()))
+    fitted = chosen.select("text", "label").coalesce(1).mapInArrow(fit, "model binary").first()
+    if fitted:
+        return pickle.loads(fitted["model"])
+    empty = np.zeros((0, DIMENSIONS + 1), np.float32)
+    return VotingModel(np.ones(FEATURES, np.float32), np.zeros((FEATURES, DIMENSIONS), np.float32), empty, np.zeros(0, np.float32), 0.5)
 
 
 def _scores(model: VotingModel, counts: np.ndarray, voters: int) -> np.ndarray:
