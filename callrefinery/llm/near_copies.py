@@ -16,13 +16,18 @@ Equal texts are reduced to one first.  Within a band bucket texts are compared w
 leader, not with each other; while this finds links, the groups found so far are
 compared again through other leaders.  So no bucket is ever one task's work and no
 bucket emits all of its pairs.
+
+Leaders do not show every link: two copies inside a family of texts with one template
+share nearly all their buckets with the family.  So an exact similarity join finishes
+the buckets that still hold several groups.  It orders shingles from rare to common, and
+two texts are similar enough only if they share one near the start of both orders.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -38,6 +43,8 @@ _BINS = BANDS * ROWS
 #: Buckets of the document-frequency table: 1 MB of weights for each task.
 FREQUENCIES = 1 << 18
 IDF_STRENGTH = 0.1
+#: A shingle of more texts than this is joined in several parts.
+HOT_SHINGLE = 1000
 
 _BORROW = np.random.default_rng(11).permuted(np.tile(np.arange(_BINS), (_BINS, 1)), axis=1)
 
@@ -151,6 +158,55 @@ def _open(members: DataFrame) -> DataFrame:
     return members.join(mixed.select("key"), "key", "left_semi")
 
 
+def _postings(texts: DataFrame, weights) -> DataFrame:
+    """(doc, group, total, key, weight): the weighed shingles of (doc, group, text) beside their text's total weight."""
+    kind = texts.schema["doc"].dataType.simpleString()
+
+    def weigh(batches):
+        for batch in batches:
+            for k in range(0, batch.num_rows, 64):
+                part = batch.slice(k, 64)
+                text, keys, count = _shingles(part.column("text"))
+                weight = (count * weights.value[(keys % np.uint64(FREQUENCIES)).astype(np.int64)]).astype(np.float64)
+                total, at = np.bincount(text, weight, minlength=part.num_rows), pa.array(text)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc").take(at), part.column("group").take(at), pa.array(total[text]), pa.array(keys.view(np.int64)), pa.array(weight)],
+                    ["doc", "group", "total", "key", "weight"],
+                )
+
+    return texts.select("doc", "group", "text").mapInArrow(weigh, f"doc {kind}, group {kind}, total double, key long, weight double")
+
+
+def _similar_sets(postings: DataFrame, similarity: float) -> DataFrame:
+    """Every pair of texts of different groups that can reach ``similarity``, in the columns of ``_candidates``.
+
+    Shingles of a single group come first in the order, then shared ones from rare to
+    common.  ``rest`` is what a text weighs from a shingle on, so it bounds the overlap of
+    two texts whose first common shingle this is.
+    """
+    shared = postings.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("texts")).where("low != high")
+    from_common = Window.partitionBy("doc").orderBy(F.desc("texts"), F.desc("key"))
+    # The overlap is at least this share of both totals; rounding must not lose a pair.
+    least = similarity / (1 + similarity) * (1 - 1e-9)
+    starts = stored(
+        postings.join(shared.select("key", "texts"), "key")
+        .withColumn("rest", F.sum("weight").over(from_common))
+        .where(F.col("rest") >= least * (1 + similarity) * F.col("total"))
+        .select("key", (F.col("texts") / HOT_SHINGLE).cast("int").alias("parts"), F.struct("total", "doc", "group", "rest").alias("one")),
+        "first-shingles",
+    )
+    longer = starts.select("key", F.pmod(F.xxhash64("one.doc"), F.col("parts") + 1).cast("int").alias("part"), F.col("one").alias("long"))
+    shorter = starts.where(F.col("one.rest") >= 2 * least * F.col("one.total")).select("key", F.explode(F.sequence(F.lit(0), "parts")).alias("part"), F.col("one").alias("short"))
+    found = longer.join(shorter, ["key", "part"]).where(
+        (F.col("short.group") != F.col("long.group"))
+        & (F.col("short.total") <= F.col("long.total"))
+        & (F.least("short.rest", "long.rest") >= least * (F.col("short.total") + F.col("long.total")))
+    )
+    ends = [F.struct(f"{side}.doc", f"{side}.group") for side in ("short", "long")]
+    pairs = found.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    return pairs.select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b"), F.col("a.group").alias("group_a"), F.col("b.group").alias("group_b")).dropDuplicates(["a", "b"])
+
+
 def near_copies(documents: DataFrame, id_column: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id) of every row: texts tied by near copies share the least id among them.
 
@@ -191,9 +247,13 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", similarity: flo
                 kept = part.select(["a", "b", "group_a", "group_b"])
                 yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(near)], [*kept.schema.names, "near"])
 
-    classes, tried, seeds = None, None, range(1)
+    classes, tried, seeds, rest = None, None, range(1), False
     while True:
-        pairs = _candidates(members, seeds)
+        if rest:
+            left = compared.join(members.select("doc", "group").distinct(), "doc")
+            pairs = _similar_sets(stored(_postings(left, weights), "shingles"), similarity)
+        else:
+            pairs = _candidates(members, seeds)
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = pairs.join(compared.select(F.col("doc").alias("b"), F.col("text").alias("right")), "b").join(
@@ -204,7 +264,10 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", similarity: flo
         tried = checked.select("a", "b") if tried is None else tried.union(checked.select("a", "b"))
         links = checked.where("near").select("group_a", "group_b")
         if links.isEmpty():
-            break
+            if rest:
+                break
+            rest = True
+            continue
         moved = stored(components(links).where("node != component"), "moved")
         if classes is not None:
             earlier = classes.join(moved.select(F.col("node").alias("component"), F.col("component").alias("next")), "component", "left")
@@ -212,6 +275,8 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", similarity: flo
         else:
             moved_all = moved
         classes = stored(moved_all, "classes")
+        if rest:
+            break
         renamed = members.join(moved.withColumnRenamed("node", "group"), "group", "left")
         members = stored(_open(renamed.select("key", "doc", F.coalesce("component", "group").alias("group"))), "bucket-members")
         # Later rounds see few buckets and try several leaders at once.

@@ -83,6 +83,14 @@ def test_near_copies_match_brute_force(spark):
     assert all(found[i] != found[j] for i, j, s in pairs if s < 0.1)
 
 
+def test_near_copies_are_found_inside_a_family_of_similar_texts(spark):
+    # All texts share a template and nothing else; only the last two have own parts short enough to be copies.
+    template = prose(60, 200)
+    rows = [(i, f"{template} {' '.join(f'own{i}x{k}' for k in range(60 if i < 300 else 16))}") for i in range(302)]
+    found = {r.doc_id: r.class_id for r in near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: i for i in range(301)} | {301: 300}
+
+
 def test_outliers_count_and_judge(spark, docs):
     junk = [(1000 + i, prose(i, 100).replace(" ", "### "), "en", "s1") for i in range(4)]
     clean = [(2000 + i, prose(50 + i, 100), "en", "s1") for i in range(80)]
