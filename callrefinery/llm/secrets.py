@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -39,8 +39,36 @@ FEATURES = [
 ]
 
 
+def _ends(sizes: Column, first: Column) -> Column:
+    """Where each of several adjoining pieces ends, if the first starts at ``first``."""
+    start = F.struct(first.alias("end"), F.array().cast("array<int>").alias("ends"))
+
+    def add(held: Column, size: Column) -> Column:
+        end = held["end"] + size
+        return F.struct(end.alias("end"), F.concat(held["ends"], F.array(end)).alias("ends"))
+
+    return F.aggregate(sizes, start, add, lambda held: held["ends"])
+
+
+def _sizes(text: Column, value: Column) -> Column:
+    """Lengths of the pieces of ``text`` that end with ``value``; the last piece counts as if it did."""
+    quoted = F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    return F.transform(F.split(text, quoted, -1), lambda part: F.length(part) + F.length(value))
+
+
+def _positions(sizes: Column, value: Column) -> Column:
+    """Every position (from 1) of ``value`` in the text of these ``_sizes``."""
+    # Blocks keep the time for a value with very many places from growing with their square.
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(sizes) / 500).cast("int")), lambda k: F.slice(sizes, k * 500 + 1, F.lit(500)))
+    totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, size: total + size))
+    starts = F.concat(F.array(F.lit(1)), _ends(totals, F.lit(1)))
+    ends = F.flatten(F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(totals)), _ends))
+    # The last piece is what follows the last place.
+    return F.transform(F.slice(ends, F.lit(1), F.size(ends) - 1), lambda end: end - F.length(value))
+
+
 def candidates(documents: DataFrame) -> DataFrame:
-    """One row per document and distinct candidate: id, path, value, position (from 1), before, after."""
+    """One row per document and place of a candidate: id, path, value, position (from 1), before, after."""
     found = F.array_union(
         F.regexp_extract_all("text", F.lit(_RUN), F.lit(0)),
         F.array_union(
@@ -49,7 +77,10 @@ def candidates(documents: DataFrame) -> DataFrame:
         ),
     )
     rows = documents.select("id", "path", "text", F.explode(found).alias("value"))
-    rows = rows.withColumn("position", F.expr("locate(value, text)"))
+    once = F.length(F.replace("text", F.col("value"))) == F.length("text") - F.length("value")
+    rows = rows.withColumn("sizes", F.when(~once, _sizes(F.col("text"), F.col("value"))))
+    places = F.when(F.col("sizes").isNull(), F.array(F.expr("locate(value, text)"))).otherwise(_positions(F.col("sizes"), F.col("value")))
+    rows = rows.withColumn("position", F.explode(places))
     start = F.greatest(F.col("position") - AROUND, F.lit(1))
     return rows.select(
         "id", "path", "value", "position",
@@ -129,12 +160,13 @@ def train_forest(labelled: DataFrame, trees: int = 30, depth: int = 8) -> Pipeli
 
 
 def find_secrets(documents: DataFrame, forest: PipelineModel, threshold: float = 0.5) -> DataFrame:
-    """Confirmed secrets of (id, path, text): one row per document row and distinct value, with position and score.
+    """Confirmed secrets of (id, path, text): one row per document row and place, with position and score.
 
-    Null and empty texts have none; a null path is a path without hints.
+    A value confirmed in one place of a document is a secret in all of them, with the
+    highest score.  Null and empty texts have none; a null path is a path without hints.
     """
     judged = forest.transform(finding_features(candidates(documents)))
-    score = vector_to_array("probability")[1]
+    score = F.max(vector_to_array("probability")[1]).over(Window.partitionBy("id", "value"))
     return judged.select("id", "path", "value", "position", "before", "after", score.alias("score")).where(F.col("score") >= threshold)
 
 
