@@ -26,6 +26,7 @@ AROUND = 48
 _RUN = r"(?<![\w+/=.-])(?=[A-Za-z_+/=.-]{0,200}[0-9])[A-Za-z0-9_+/=.-]{16,}"
 _ASSIGNED = r"""(?i)(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)["']?\s{0,3}[:=]{1,2}\s{0,3}["']?([^\s"',;]{8,})"""
 _PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]{0,8000}"
+_STAND_INS = r"(?i)(your|change_?me|example|placeholder|dummy|_here|x{6}|\*{4}|<.*>|\$\{)"
 _PREFIXES = r"^(AKIA|ASIA|gh[pousr]_|xox[abprs]-|sk_live_|AIza|eyJ|-----BEGIN)"
 
 #: Words that stand beside real credentials, and beside harmless values of the same shape.
@@ -36,6 +37,7 @@ _SYLLABLES = r"(?i)(tion|ing|the|and|ent|ion|her|for|tha|ter|ate|ver|con|ich|sch
 FEATURES = [
     "size", "digits", "capitals", "distinct", "digit_letter", "case_changes", "hex", "digits_only", "dictionary",
     "known_prefix", "credential_near", "harmless_near", "quoted", "assigned", "harmless_path",
+    "settings_path", "code", "stand_in",
 ]
 
 
@@ -116,6 +118,9 @@ def finding_features(findings: DataFrame) -> DataFrame:
             "quoted": flag(F.col("before").rlike("[\"'`]$")),
             "assigned": flag(F.col("before").rlike("[:=]\\s*[\"'`]?$")),
             "harmless_path": flag(F.col("path").rlike("(?i)(test|example|sample|lock|docs?/)")),
+            "settings_path": flag(F.col("path").rlike(r"(?i)(\.env|config|settings|deploy|credentials)")),
+            "code": flag(value.rlike(r"^[A-Za-z_$][A-Za-z_.]*[(\[{]|^[a-z_]+(\.[a-z_]+)+$")),
+            "stand_in": flag(value.rlike(_STAND_INS)),
         }
     )
 
@@ -125,6 +130,8 @@ def labelled_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
 
     Values are derived from checksums of row numbers; none is a real credential.  Each
     shape of value appears in credential contexts (label 1) and in harmless ones (0).
+    In half of the rows the words before a value mislead: keys stand without a
+    credential word, and stand-ins, code and plain words stand after one.
     """
     n = F.col("id")
     hexed = F.sha2(n.cast("string"), 256)
@@ -141,12 +148,31 @@ def labelled_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
     real = pick(deal, F.substring(hexed, 1, 40), F.substring(hexed, 1, 32), hexed, base, F.substring(base, 1, 20), F.concat(F.lit("ghp_"), F.substring(base, 1, 36)), F.concat(F.lit("AKIA"), F.upper(F.substring(hexed, 1, 16))))
     plain = pick(deal, F.substring(hexed, 1, 40), hexed, digits, uuid, words, F.concat(F.lit("user."), F.substring(hexed, 1, 2), F.lit("-mail.example.com")), base, digits)
     other = F.floor(deal / 64)
+    third = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 20))
+    misleading = third % 2 == 1
+    third = F.floor(third / 2)
+    password = F.concat(F.substring(base, 1, 7), pick(third, "!", "#", "$", "9"), F.substring(base, 9, 4))
+    key = pick(
+        deal, F.concat(F.lit("ghp_"), F.substring(base, 1, 36)), F.concat(F.lit("AKIA"), F.upper(F.substring(hexed, 1, 16))),
+        F.concat(F.lit("sk_live_"), F.substring(base, 1, 24)), F.concat(F.lit("xoxb-"), digits, F.lit("-"), F.substring(base, 1, 20)),
+    )
+    verb, noun = pick(other, "get", "read", "load", "user", "config"), pick(third, "password", "setting", "session", "handler", "value")
+    harmless = pick(
+        deal, F.concat(verb, F.lit("_"), noun, F.lit("()")), F.concat(verb, F.lit("."), noun, F.lit(".text")), F.concat(F.lit("your_"), noun, F.lit("_here")),
+        F.concat(F.lit("${"), F.upper(noun), F.lit("_VALUE}")), F.concat(F.lit("<your-"), noun, F.lit(">")), F.concat(F.lit("changeme"), F.substring(digits, 1, 4)),
+        F.concat(noun, F.lit("s_are_"), verb), pick(third, "required", "optional", "mandatory", "forgotten", "different", "incorrect", "expired.", "undefined"),
+    )
+    near_secret = pick(other, 'the token = "', "password: ", "api_key='", "Authorization: Bearer ", 'secret_key = "', "export ACCESS_KEY=")
+    near_plain = pick(other, "call the number ", "commit ", "sha256: ", "and then of ", 'id = "', "see the page ", "checksum ", "with card ")
+    usual_path = pick(other, "src/app.py", "config/settings.yml", "src7", "notes.txt", "tests/data.json")
     return spark.range(rows).select(
         secret.alias("label"),
-        pick(other, "src/app.py", "config/settings.yml", "src7", "notes.txt", "tests/data.json").alias("path"),
-        F.when(secret == 1, real).otherwise(plain).alias("value"),
-        F.when(secret == 1, pick(other, 'the token = "', "password: ", "api_key='", "Authorization: Bearer ", 'secret_key = "', "export ACCESS_KEY="))
-        .otherwise(pick(other, "call the number ", "commit ", "sha256: ", "and then of ", 'id = "', "see the page ", "checksum ", "with card ")).alias("before"),
+        F.when(~misleading, usual_path)
+        .when(secret == 1, pick(third, "deploy/production.env", "config/settings.yml", "src/app.py", "notes.txt"))
+        .otherwise(pick(third, "docs/setup.md", "tests/data.json", "src/app.py", "notes.txt")).alias("path"),
+        F.when(misleading, F.when(secret == 1, key).otherwise(harmless)).when(secret == 1, F.when(third % 5 == 0, password).otherwise(real)).otherwise(plain).alias("value"),
+        F.when(misleading & (secret == 1), pick(other, 'client = connect("', "please use ", "and then of ", "- ", "sign('", 'id = "'))
+        .when(misleading | (secret == 1), near_secret).otherwise(near_plain).alias("before"),
         pick(other, '" and then', "\n", " of the day", "'", ", which").alias("after"),
     )
 
