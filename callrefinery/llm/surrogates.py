@@ -3,7 +3,9 @@
 E-mail and network addresses, phone, card and social-security numbers, account numbers
 (IBAN) and names after a title are found in whole texts.  Each entity gets a replacement
 derived from a secret key, so equal entities, also when written differently, have the
-same surrogate in every document, and nobody without the key can recompute it.  A check
+same surrogate in every document, and nobody without the key can recompute it.  Given
+names and surnames are entities of their own, so "Mr John Smith", "Mr Smith" and
+"Dr Smith" keep a common surname.  A check
 over all entities replaces surrogates that two of them share or that equal a real
 entity.  Everything runs as built-in Spark functions.
 """
@@ -67,36 +69,47 @@ def _word(hashed: Column, script: str, syllables: int) -> Column:
     return F.initcap(F.concat(*(F.element_at(table, _number(hashed, 1 + 4 * k, len(_SYLLABLES[script])) + 1) for k in range(syllables))))
 
 
-def _name(key: Column, identity: Column, attempt: Column) -> Column:
-    """Title, given name with an ending of the title's gender, surname; each part depends on that part alone.
+def _parts(key: Column, kind: Column, identity: Column) -> Column:
+    """(kind, identity) of what gets surrogates of its own: the words of a name without its title, else the entity.
 
-    A single name word is a surname, so "Mr Smith" and "Mr John Smith" share theirs.
+    A single name word is a surname.  Given names are told apart by the title's gender.
     """
-    parts = F.split(identity, " ")
-    title, surname = parts[0], F.element_at(parts, -1)
-    given = F.when(F.size(parts) > 2, parts[1])
-    # Further attempts add to the surname's hash only when the plain one was taken.
-    last, first = _hash(key, F.lit("surname"), surname, attempt), _hash(key, F.lit("given"), given)
-    female = F.when(title.isin(*(t.lower() for t in FEMALE)), True).when(title.isin(*(t.lower() for t in MALE)), False).otherwise(_number(first, 40, 2) == 1)
+    words = F.split(identity, " ")
+    title, given = words[0], F.get(words, F.lit(1))
+    female = (
+        F.when(title.isin(*(t.lower() for t in FEMALE)), True).when(title.isin(*(t.lower() for t in MALE)), False)
+        .otherwise(_number(_hash(key, F.lit("given"), given), 40, 2) == 1)
+    )
+    part = lambda kind, identity: F.struct(kind.alias("kind"), identity.alias("identity"))
+    surname = part(F.lit("surname"), F.element_at(words, -1))
+    first = part(F.when(female, F.lit("given female")).otherwise(F.lit("given male")), given)
+    return F.when(kind != "name", F.array(part(kind, identity))).when(F.size(words) > 2, F.array(first, surname)).otherwise(F.array(surname))
+
+
+def _name(kind: Column, identity: Column, hashed: Column, attempt: Column) -> Column:
+    """A surname, or a given name with an ending of its gender, in the script of the real one."""
 
     def written(script: str) -> Column:
-        ending = F.when(female, F.lit(_ENDINGS[script][1])).otherwise(F.lit(_ENDINGS[script][0]))
-        return F.concat_ws(" ", F.when(given.isNotNull(), F.concat(_word(first, script, 3), ending)), _word(last, script, 5))
+        ending = F.when(kind == "given female", _ENDINGS[script][1]).when(kind == "given male", _ENDINGS[script][0]).otherwise("")
+        # Further attempts have more syllables, so there are always free names.
+        word = F.when(attempt > 0, _word(hashed, script, 7)).when(kind == "surname", _word(hashed, script, 5)).otherwise(_word(hashed, script, 3))
+        return F.concat(word, ending)
 
     return (
-        F.when(surname.rlike(r"\p{IsCyrillic}"), written("cyrillic")).when(surname.rlike(r"\p{IsGreek}"), written("greek")).otherwise(written("latin"))
+        F.when(identity.rlike(r"\p{IsCyrillic}"), written("cyrillic")).when(identity.rlike(r"\p{IsGreek}"), written("greek")).otherwise(written("latin"))
     )
 
 
 def _surrogate(key: Column, kind: Column, identity: Column, attempt: Column) -> Column:
     """The replacement of an entity before it takes on the format of a mention."""
-    hashed = _hash(key, kind, identity, attempt)
+    # Both genders of a given name have one stem.
+    hashed = _hash(key, F.regexp_replace(kind, " (fe)?male$", ""), identity, attempt)
     digits = F.translate(hashed, "abcdef", "135790")
     kept = F.when(kind == "iban", 2).when((kind == "phone") & identity.rlike("^[17]"), 1).when(kind == "phone", 2).otherwise(0)
     address = F.concat_ws(".", *((_number(hashed, 1 + 4 * k, 254) + 1).cast("string") for k in range(4)))
     mail = F.concat(F.translate(F.substring(hashed, 1, 14), "0123456789", "ghijkmnpqr"), F.lit("@"), F.lit("mail.example.org"))
     return (
-        F.when(kind == "email", mail).when(kind == "ip", address).when(kind == "name", _name(key, identity, attempt))
+        F.when(kind == "email", mail).when(kind == "ip", address).when(kind.isin("surname", "given female", "given male"), _name(kind, identity, hashed, attempt))
         .otherwise(F.concat(F.substring(identity, F.lit(1), kept), F.substring(digits, F.lit(1), F.length(identity) - kept)))
     )
 
@@ -124,7 +137,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         given = stored(attempt.withColumn("surrogate", _surrogate(secret, F.col("kind"), F.col("identity"), F.col("attempt"))), "surrogates")
         first = given.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "identity"))["identity"].alias("owner"), F.count("*").alias("n"))
         shared = given.join(first.where("n > 1"), ["kind", "surrogate"]).where("identity != owner").select("kind", "identity")
-        taken = given.join(real.select("kind", F.col("identity").alias("surrogate")), ["kind", "surrogate"], "left_semi").select("kind", "identity")
+        known = real.select("kind", F.lower("identity").alias("written"))
+        taken = given.withColumn("written", F.lower("surrogate")).join(known, ["kind", "written"], "left_semi").select("kind", "identity")
         clashes = stored(shared.union(taken).distinct().withColumn("clash", F.lit(1)), "clashes")
         if clashes.isEmpty():
             return given.select("kind", "identity", "surrogate")
@@ -144,7 +158,16 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
         .withColumn("identity", _identity(F.col("kind"), F.col("value"))),
         "mentions",
     )
-    surrogates = assign_surrogates(mentions.select("kind", "identity").distinct(), key)
+    parts = (
+        mentions.select("kind", "identity").distinct()
+        .select("kind", "identity", F.posexplode(_parts(F.lit(key), F.col("kind"), F.col("identity"))).alias("place", "part"))
+        .select(F.struct("kind", "identity").alias("entity"), "place", "part.*")
+    )
+    surrogates = (
+        parts.join(assign_surrogates(parts.select("kind", "identity").distinct(), key), ["kind", "identity"])
+        .groupBy("entity").agg(F.sort_array(F.collect_list(F.struct("place", "surrogate"))).alias("parts"))
+        .select("entity.*", F.array_join("parts.surrogate", " ").alias("surrogate"))
+    )
     spelled = (
         mentions.select("kind", "identity", "value").distinct().join(surrogates, ["kind", "identity"])
         .select("value", _formatted(F.col("kind"), F.col("value"), F.col("surrogate")).alias("written"))
