@@ -1,17 +1,9 @@
-"""Running totals in sort order without moving all rows into one task.
+"""Positions in a global order, without moving all rows into one task.
 
-Ranks and exact quantiles need, for every row, the total weight of the rows
-that sort before it.  A window ordered over the whole frame would run in a
-single task, so instead:
-
-1. a bounded random sample (about ``SAMPLE_PER_BUCKET`` keys per bucket) is
-   brought to the driver and cut into range bounds, which become a literal;
-2. each row gets the index of its range bucket; equal keys share a bucket;
-3. per-bucket weights (one row per bucket) are summed into bucket offsets;
-4. a window partitioned by bucket adds the running total inside each bucket.
-
-Only the sample and the per-bucket totals are ever small enough to be
-gathered; the rows themselves are spread over as many tasks as buckets.
+A window ordered over a whole table runs in a single task.  Instead the table is sorted
+into ranges, one per task, and written once with each row's range and place inside it.
+Counting the ranges gives how many rows lie before each of them, so a row's position is
+that offset plus its own place.  Small and large tables take the same path.
 """
 
 from __future__ import annotations
@@ -19,89 +11,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLE_PER_BUCKET = 64
-# Inputs with at most this many rows (a count taken first) are ranked with one
-# ordered window in a single task; larger inputs use the range buckets.
-SINGLE_TASK_ROWS = 200_000
-
+from ..sources.tables import stored
 
-# At most this many range buckets (the sample brought to the driver is
-# SAMPLE_PER_BUCKET keys per bucket).
-MAX_BUCKETS = 1024
+#: monotonically_increasing_id keeps the row's place in its task in the lower 33 bits.
+_PLACE_BITS = 33
 
 
-def _bucket_count(frame: DataFrame) -> int:
-    conf = frame.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    try:
-        return min(MAX_BUCKETS, max(1, int(conf)))
-    except ValueError:
-        return 200
-
-
-def range_bounds(frame: DataFrame, key: str, buckets: int, rows: int) -> list:
-    """Up to buckets-1 increasing split points drawn from a sample of ``key``."""
-    if buckets <= 1 or rows <= buckets:
-        return []
-    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / rows)
-    sample = sorted(
-        r[0] for r in frame.select(key).sample(fraction=fraction, seed=20240531).collect()
+def in_ranges(frame: DataFrame, *keys) -> DataFrame:
+    """``frame`` sorted by ``keys`` and stored, with ``_range`` (ranges ascend with the keys)
+    and ``_place`` (from 0 inside the range)."""
+    spot = F.monotonically_increasing_id()
+    placed = frame.orderBy(*keys).withColumn("_spot", spot).select(
+        "*",
+        F.shiftright("_spot", _PLACE_BITS).cast("int").alias("_range"),
+        F.col("_spot").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).alias("_place"),
     )
-    if not sample:
-        return []
-    bounds = []
-    for i in range(1, buckets):
-        b = sample[min(len(sample) - 1, (i * len(sample)) // buckets)]
-        if not bounds or b > bounds[-1]:
-            bounds.append(b)
-    return bounds
-
+    return stored(placed.drop("_spot"), "ordered")
 
-def bucket_of(key: str, bounds: list):
-    """Index of the range bucket: the number of bounds strictly below the key.
 
-    A binary search over the sorted bounds written as nested CASE WHEN, so a row
-    costs about log2(len(bounds)) comparisons.
-    """
-    k = F.col(key)
-
-    def search(lo: int, hi: int):
-        # The answer lies in [lo, hi]; bounds[mid] splits it.
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(k <= F.lit(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    return search(0, len(bounds))
+def before_ranges(ranges: DataFrame, amount: str, *within: str) -> DataFrame:
+    """``ranges`` (one row per range) with ``_before``: the ``amount`` of all earlier ranges
+    that share the columns ``within``.  There are as many rows as sort tasks."""
+    window = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return ranges.withColumn("_before", F.coalesce(F.sum(amount).over(window), F.lit(0)))
 
 
-def running_total(frame: DataFrame, key: str, weight: str | None = None, out: str = "running_total",
-                  rows: int | None = None, buckets: int | None = None,
-                  single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
-    """Add ``out``: the total ``weight`` (1 per row when None) of rows with a smaller key,
-    plus the row itself and earlier rows with an equal key in an arbitrary but fixed
-    order.  With unique keys and no weight, this is the 1-based rank.
+def ranked(frame: DataFrame, *keys, out: str = "rank") -> DataFrame:
+    """``frame`` with ``out``, the 1-based position (long) in the order of ``keys``.
 
-    ``frame`` is read up to three times (count, sample, ranking): pass a stored table
-    when its rows are costly to compute."""
-    w = F.col(weight) if weight else F.lit(1)
-    if rows is None:
-        rows = frame.count()
-    if rows <= single_task_rows:
-        whole = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
-        return frame.withColumn(out, F.sum(w.cast("long")).over(whole))
-    buckets = buckets or _bucket_count(frame)
-    bounds = range_bounds(frame, key, buckets, rows)
-    tagged = frame.withColumn("_bucket", bucket_of(key, bounds)).withColumn("_w", w.cast("long"))
-    totals = tagged.groupBy("_bucket").agg(F.sum("_w").alias("_bucket_total"))
-    # At most len(bounds)+1 rows, so this window and the broadcast stay small.
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_bucket", F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)).alias("_offset")
-    )
-    inside = Window.partitionBy("_bucket").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        tagged.join(F.broadcast(offsets), "_bucket")
-        .withColumn(out, F.col("_offset") + F.sum("_w").over(inside))
-        .drop("_bucket", "_w", "_offset")
+    Rows with equal keys take neighbouring positions, in either order.
+    """
+    placed = in_ranges(frame, *keys)
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = F.broadcast(before_ranges(sizes, "_rows").select("_range", "_before"))
+    return placed.join(offsets, "_range").withColumn(out, F.col("_before") + F.col("_place") + 1).drop(
+        "_range", "_place", "_before"
     )
-

@@ -4,23 +4,20 @@ Exact quintiles use nearest rank: p(20k) is the smallest value v with at least
 ceil(k*n/5) values <= v, i.e. the first value whose running count c has
 5*c >= k*n.  The values are first reduced to a histogram (one row per measure
 and distinct value, combined map-side, so a value held by a third of all rows
-is one row).  Running counts over the histogram are taken per measure with one
-window when the largest histogram is within a checked bound, and with the
-range-bucketed ``ordering.running_total`` otherwise, so no unbounded set is
-ever ordered in one task.  NaN takes no part in the bounds; the upper tail
-counts it, as NaN sorts above every number.
+is one row).  The histogram is sorted into ranges; their counts tell which range
+holds each wanted rank, and only the rows of those ranges, four per measure at most,
+are counted through.  NaN takes no part in the bounds; the upper tail counts it, as
+NaN sorts above every number.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..contract import MEASURES
 from ..sources.tables import stored
-from .ordering import SINGLE_TASK_ROWS, running_total
+from .ordering import before_ranges, in_ranges
 
 
 def histograms(silver: DataFrame, measures=MEASURES) -> DataFrame:
@@ -38,29 +35,25 @@ def _measure_names(hist: DataFrame, measures) -> DataFrame:
     return hist.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
 
 
-def bounds(hist: DataFrame, measures=MEASURES, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def bounds(hist: DataFrame, measures=MEASURES) -> DataFrame:
     """One row per measure: n and the unrounded nearest-rank p20..p80 as b1..b4
     (null when the measure has no values)."""
-    numbers = hist.where(~F.isnan("v"))
-    sizes = {r["measure"]: r["d"] for r in numbers.groupBy("measure").agg(F.count(F.lit(1)).alias("d")).collect()}
-    upto = Window.partitionBy("measure").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    if max(sizes.values(), default=0) <= single_task_rows:
-        ranked = numbers.withColumn("cum", F.sum("cnt").over(upto))
-    else:
-        ranked = reduce(
-            DataFrame.unionByName,
-            [
-                running_total(numbers.where(F.col("measure") == m), "v", "cnt", out="cum", rows=sizes.get(m, 0),
-                              single_task_rows=single_task_rows)
-                for m in measures
-            ],
-        )
-    totals = numbers.groupBy("measure").agg(F.sum("cnt").alias("n"))
-    with_n = ranked.join(F.broadcast(totals), "measure")
-    picks = [
-        F.min(F.when(F.col("cum") * 5 >= F.col("n") * k, F.col("v"))).alias(f"b{k}") for k in range(1, 5)
-    ]
-    found = with_n.groupBy("measure").agg(F.first("n").alias("n"), *picks)
+    placed = in_ranges(hist.where(~F.isnan("v")), "measure", "v")
+    counts = placed.groupBy("measure", "_range").agg(F.sum("cnt").alias("_count"))
+    whole = Window.partitionBy("measure")
+    ranges = before_ranges(counts, "_count", "measure").withColumn("n", F.sum("_count").over(whole))
+
+    def reached(count: F.Column, k: int) -> F.Column:
+        return count * 5 >= F.col("n") * k
+
+    def holds(k: int) -> F.Column:
+        return ~reached(F.col("_before"), k) & reached(F.col("_before") + F.col("_count"), k)
+
+    wanted = F.broadcast(ranges.where(holds(1) | holds(2) | holds(3) | holds(4)).drop("_count"))
+    upto = Window.partitionBy("measure", "_range").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    counted = placed.join(wanted, ["measure", "_range"]).withColumn("_upto", F.col("_before") + F.sum("cnt").over(upto))
+    picks = [F.min(F.when(reached(F.col("_upto"), k), F.col("v"))).alias(f"b{k}") for k in range(1, 5)]
+    found = counted.groupBy("measure").agg(F.first("n").alias("n"), *picks)
     return F.broadcast(_measure_names(hist, measures)).join(found, "measure", "left").select(
         "measure",
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.tables import stored
-from .ordering import running_total
+from .ordering import ranked
 from .silver import known_customer_filter
 
 
@@ -30,8 +29,7 @@ def customer_rollup(silver: DataFrame) -> DataFrame:
 
 def rollup_sorted(rollup: DataFrame) -> DataFrame:
     """The rollup with ``customer_rank``: 1-based position by customer_id in UTF-8 byte order."""
-    ranked = running_total(stored(rollup, "rollup"), "customer_id", out="customer_rank")
-    return ranked.select(
+    return ranked(rollup, "customer_id", out="customer_rank").select(
         "customer_id", "total_calls", "total_duration_minutes", "total_cost",
         F.col("customer_rank").cast("int").alias("customer_rank"),
     )

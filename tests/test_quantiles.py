@@ -4,32 +4,32 @@ import math
 import random
 
 import plain_python as model
-from callrefinery.operators.ordering import running_total
+from pyspark.sql import functions as F
+from callrefinery.operators.ordering import in_ranges, ranked
 from callrefinery.operators.quantiles import approx_quintiles, quintiles, tail_outliers
 
 
-def test_running_total_is_the_rank_across_many_buckets(spark):
+def test_rank_is_the_position_across_ranges(spark):
     keys = [f"U{i}" for i in range(500)] + ["u1", "U10", "Z", "a", "\tx"]
     random.Random(3).shuffle(keys)
     frame = spark.createDataFrame([(k,) for k in keys], "k string")
-    got = {r["k"]: r["rank"] for r in running_total(frame, "k", out="rank", buckets=7, single_task_rows=0).collect()}
-    expected = {k: i + 1 for i, k in enumerate(sorted(keys, key=lambda s: s.encode()))}
-    assert got == expected
+    got = {(r["k"], r["rank"]) for r in ranked(frame, "k").collect()}
+    assert got == {(k, i + 1) for i, k in enumerate(sorted(keys, key=lambda s: s.encode()))}
 
 
-def test_single_task_path_agrees(spark):
-    keys = [f"K{i % 97}-{i}" for i in range(300)]
-    frame = spark.createDataFrame([(k,) for k in keys], "k string")
-    a = {r["k"]: r["r"] for r in running_total(frame, "k", out="r").collect()}
-    b = {r["k"]: r["r"] for r in running_total(frame, "k", out="r", buckets=5, single_task_rows=0).collect()}
-    assert a == b
-
-
-def test_weighted_running_total(spark):
-    rows = [(float(v), n) for v, n in [(5.0, 3), (1.0, 2), (3.0, 10), (-2.0, 1), (8.5, 4)]]
-    frame = spark.createDataFrame(rows, "v double, cnt long")
-    got = sorted((r["v"], r["cum"]) for r in running_total(frame, "v", "cnt", out="cum", buckets=3, single_task_rows=0).collect())
-    assert got == [(-2.0, 1), (1.0, 3), (3.0, 13), (5.0, 16), (8.5, 20)]
+def test_ranges_are_sorted_and_cover_every_row(spark):
+    # Without merging small ranges, as on a table that fills many tasks.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        values = [i * 37 % 1009 for i in range(1009)] * 2
+        frame = spark.createDataFrame([(v,) for v in values], "v long")
+        rows = in_ranges(frame, F.desc("v")).collect()
+        assert len({r["_range"] for r in rows}) > 3
+        assert [r["v"] for r in sorted(rows, key=lambda r: (r["_range"], r["_place"]))] == sorted(values, reverse=True)
+        got = sorted((r["rank"], r["v"]) for r in ranked(frame, F.desc("v")).collect())
+        assert got == list(enumerate(sorted(values, reverse=True), 1))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def silver_of(spark, durations, costs):
@@ -81,27 +81,16 @@ def test_empty_constant_and_approximate(spark):
     assert approx["duration_seconds"]["n"] == n
 
 
-def test_bucketed_bounds_equal_single_task_bounds(spark):
-    from callrefinery.operators.quantiles import bounds, histograms, rounded
-
+def test_bounds_fall_in_any_range(spark):
     rnd = random.Random(23)
     durations = [rnd.randint(0, 900) for _ in range(3000)]
-    costs = [round(rnd.uniform(-1, 50), 2) for _ in range(3000)]
-    hist = histograms(silver_of(spark, durations, costs))
-    one = sorted(tuple(r) for r in rounded(bounds(hist, single_task_rows=10**9)).collect())
-    many = sorted(tuple(r) for r in rounded(bounds(hist, single_task_rows=0)).collect())
-    assert one == many
+    costs = [round(rnd.uniform(-1, 50), 2) for _ in range(2000)] + [7.25] * 1000  # a third holds one value
     expected = {"duration_seconds": [model.nearest_rank([float(d) for d in durations], k) for k in range(1, 5)],
                 "cost_usd": [model.nearest_rank(costs, k) for k in range(1, 5)]}
-    for row in one:
-        assert list(row[2:]) == expected[row[0]]
-
-
-def test_bucket_of_counts_bounds_below(spark):
-    from callrefinery.operators.ordering import bucket_of
-
-    bounds = [1.5, 3.0, 7.25, 10.0, 42.0]
-    values = [-5.0, 1.5, 2.0, 3.0, 3.5, 7.25, 9.0, 10.0, 41.0, 42.0, 43.0, float("inf")]
-    frame = spark.createDataFrame([(v,) for v in values], "v double")
-    got = [r[0] for r in frame.select(bucket_of("v", bounds)).collect()]
-    assert got == [sum(b < v for b in bounds) for v in values]
+    for coalesce in ("true", "false"):
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+        try:
+            for row in quintiles(silver_of(spark, durations, costs)).collect():
+                assert list(row[2:]) == expected[row[0]]
+        finally:
+            spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
