@@ -199,27 +199,29 @@ def _calibrated(model: ToxicityModel, scores: np.ndarray, labels: np.ndarray, la
     return model
 
 
-def fit_toxicity(labelled: DataFrame, most_labelled: int = MOST_LABELLED) -> ToxicityModel:
-    """Fit on columns ``text``, ``label`` (0 or 1) and ``lang``; rows with another label are left out.
-
-    Of each label, the ``most_labelled`` distinct texts with the smallest hash take part.  A
-    fifth of them only calibrates the thresholds.  One task fits the network, and only the
-    finished model reaches the Spark driver.  Without texts of both labels, the network is
-    not trained and every text scores the share of label 1 (0 without any labelled text).
+def fit_toxicity(documents: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED) -> ToxicityModel:
+    """Fit on ``documents`` (doc_id, text, lang) whose ``labels`` (doc_id, label) are 0 or 1.
+
+    Of each label, the ``most_labelled`` rows with the smallest hash of their id take part, so
+    the texts that are gathered have a fixed bound; copies of a text count once.  A fifth of
+    them only calibrates the thresholds.  One task fits the network, and only the finished
+    model reaches the Spark driver.  Without texts of both labels the network is not trained
+    and every text scores the share of label 1 (0 without any label).
     """
-    usable = labelled.where(F.col("label").isin(0, 1) & F.col("text").isNotNull()).select(
-        "text", F.col("label").cast("int").alias("label"), F.col("lang").cast("string").alias("lang"), F.xxhash64("text").alias("order")
-    )
+    usable = labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col("label").cast("int").alias("label"))
     sizes = {r["label"]: r["n"] for r in usable.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    n_toxic, n_all = sizes.get(1, 0), sum(sizes.values())
-    share_toxic = n_toxic / max(1, n_all)
+    share_toxic = sizes.get(1, 0) / max(1, sum(sizes.values()))
 
     def sample(label: int) -> DataFrame:
-        # A share of the hash range first, so that copies are dropped and sorted among few rows.
+        # A share of the hash range first, so that few rows are sorted.
         share = min(1.0, 1.5 * most_labelled / max(1, sizes.get(label, 0)))
-        mine = usable.where((F.col("label") == label) & (F.col("order") <= int(-(2**63) + share * (2**64 - 2**12))))
-        distinct = mine.groupBy("order").agg(F.first("text").alias("text"), F.first("lang").alias("lang"))
-        return distinct.orderBy("order").limit(most_labelled).select("text", "lang", F.lit(label).alias("label"), "order")
+        spot = F.xxhash64("doc_id")
+        mine = usable.where((F.col("label") == label) & (spot <= int(-(2**63) + share * (2**64 - 2**12))))
+        return mine.orderBy(spot, "doc_id").limit(most_labelled)
+
+    chosen = F.broadcast(sample(0).unionByName(sample(1)))
+    texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text", F.col("lang").cast("string").alias("lang")).join(chosen, "doc_id")
+    labelled = texts.groupBy(F.xxhash64("text").alias("order")).agg(*[F.first(c).alias(c) for c in ("text", "lang", "label")])
 
     def fit(batches):
         texts, labels, languages, order = [], [], [], []
@@ -245,7 +247,7 @@ def fit_toxicity(labelled: DataFrame, most_labelled: int = MOST_LABELLED) -> Tox
             _calibrated(model, scores, labels[apart], languages[apart])
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
 
-    fitted = sample(0).unionByName(sample(1)).coalesce(1).mapInArrow(fit, "model binary").first()
+    fitted = labelled.repartition(1).sortWithinPartitions("order").mapInArrow(fit, "model binary").first()
     if fitted:
         return pickle.loads(fitted["model"])
     n_filters = FILTERS * len(WIDTHS)
@@ -299,7 +301,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     the fixed cut 0.3, and ``toxic_in_language`` at the threshold of the document's language."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
     labels = read_table(spark, folder, "labels").where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
-    model = fit_toxicity(documents.join(labels, "doc_id"))
+    model = fit_toxicity(documents, labels)
     return score_toxicity(documents, model).select(
         "doc_id",
         held_out().alias("held_out"),

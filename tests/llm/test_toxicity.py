@@ -24,9 +24,13 @@ def made_up_texts(n, seed):
         yield i, " ".join(words), lang, label
 
 
+def fitted(rows):
+    return toxicity.fit_toxicity(rows.drop("label"), rows.select("doc_id", "label"))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    return toxicity.fit_toxicity(spark.createDataFrame(list(made_up_texts(900, 1)), "doc_id long, text string, lang string, label int"))
+    return fitted(spark.createDataFrame(list(made_up_texts(900, 1)), "doc_id long, text string, lang string, label int"))
 
 
 def test_held_out_accuracy_and_thresholds(spark, model):
@@ -54,8 +58,8 @@ def test_odd_rows(spark, model):
 
 def test_without_labels_of_both_kinds(spark):
     schema = "doc_id long, text string, lang string, label int"
-    for rows, score in (([], 0.0), ([(1, "a", "en", 0), (2, None, "en", 1), (3, "b", None, 7)], 0.0), ([(1, "a", "en", 1)], 1.0)):
-        model = toxicity.fit_toxicity(spark.createDataFrame(rows, schema))
+    for rows, score in (([], 0.0), ([(1, "a", "en", 0), (2, None, "en", 1), (3, "b", None, 7)], 0.5), ([(1, "a", "en", 1)], 1.0)):
+        model = fitted(spark.createDataFrame(rows, schema))
         got = toxicity.score_toxicity(spark.createDataFrame([(9, "a b")], "doc_id long, text string"), model).first()
         assert got["toxicity"] == pytest.approx(score, abs=1e-6)
 
