@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from .. import session as rsession
 from ..contract import CONTRACT_COLUMNS, CRITICAL_COLUMNS, MEASURES
 from ..functions import parse_date, parse_double, parse_long, parse_timestamp, upper_code
-from ..operators import audit, profile, quantiles, rollup
+from ..operators import audit, concurrency, profile, quantiles, rollup
 from ..operators.normalize import blank_to_null, normalize
 from ..operators.silver import (
     enrich,
@@ -141,6 +141,11 @@ def rollup_sorted(spark: SparkSession, tables: str) -> DataFrame:
     return rollup.rollup_sorted(rollup.customer_rollup(_silver(spark, tables, ROLLUP_INPUT)))
 
 
+def peak_concurrent_calls(spark: SparkSession, tables: str) -> DataFrame:
+    """Each customer's largest number of simultaneous calls, to size lines and spot cloned subscribers."""
+    return concurrency.peak_concurrent_calls(_silver(spark, tables, ("customer_id", "call_id", "call_start", "call_end")))
+
+
 def dedup_first_source(spark: SparkSession, tables: str) -> DataFrame:
     """Per fingerprint: winning file, copies and distinct files."""
     return audit.dedup_first_source(_normalized(spark, tables))

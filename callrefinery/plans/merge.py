@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from .. import session as rsession
 from ..contract import SILVER_COLUMNS, SILVER_SCHEMA
 from ..operators.silver import silver_detail
+from . import replace
 
 #: Tables that this module creates are partitioned by the ingestion date.  The fingerprint
 #: covers that date, so a merge reads the stored keys of its own dates only.
@@ -99,6 +100,21 @@ def compact_silver(spark: SparkSession, table: str, target: str) -> DataFrame:
     return _stored(spark, target)
 
 
+def rewrite_in_files(spark: SparkSession, table: str, files: int) -> DataFrame:
+    """Rewrite the table at its own location as ``files`` data files; no row or value changes.
+
+    For tables that many merges and appends left in small files.  The new files are written in
+    full before they take the old ones' place, so a stop midway loses and doubles no row.
+    ``table`` is an unpartitioned Parquet folder, or one partition of a larger table.
+    Returns the table read back, with ``data_file``, the file that holds each row.
+    """
+    replace.settle(spark, table)
+    staged = replace.beside(table, "staged")
+    spark.read.parquet(table).repartition(files).write.parquet(staged)
+    replace.replace_folder(spark, table, staged)
+    return spark.read.parquet(table).select("*", F.col("_metadata.file_name").alias("data_file"))
+
+
 def overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, column: str = DATE) -> DataFrame:
     """Write ``rows`` into the table partitioned by ``column``, replacing only the
     partitions the rows contain (a null value is a partition of its own)."""
