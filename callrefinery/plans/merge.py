@@ -109,7 +109,7 @@ def rewrite_in_files(spark: SparkSession, table: str, files: int) -> DataFrame:
     Returns the table read back, with ``data_file``, the file that holds each row.
     """
     replace.settle(spark, table)
-    staged = replace.beside(table, "staged")
+    staged = rsession.beside(table, "staged")
     spark.read.parquet(table).repartition(files).write.parquet(staged)
     replace.replace_folder(spark, table, staged)
     return spark.read.parquet(table).select("*", F.col("_metadata.file_name").alias("data_file"))

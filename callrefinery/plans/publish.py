@@ -1,10 +1,9 @@
 """Writing the job's outputs: Parquet tables, single-file CSV copies and the JSON report.
 
-Every write replaces earlier output at its fixed relative location below the
-caller's output folder.  Table writes go through Spark's file commit protocol,
-so a folder only holds a complete dataset once ``_SUCCESS`` is there; the report
-is written to a hidden file and renamed into place.  ``_run.json`` beside the outputs
-tells whether they all come from one finished run.
+Every write replaces earlier output at its fixed relative location below the caller's
+output folder.  New data is written in full before it takes the old data's place (see
+``replace``), so a stop leaves one of the two.  A whole run is written to a folder of its
+own and published by one exchange of folders, so its outputs change together.
 """
 
 from __future__ import annotations
@@ -23,6 +22,8 @@ from ..contract import (
     SILVER_DETAIL_PATH,
     SILVER_SCHEMA,
 )
+from ..sources import csv_files
+from . import replace
 
 #: The report as a table: file and column names are keys of maps, so any names can be read.
 REPORT_SCHEMA = """
@@ -57,23 +58,37 @@ def location(output: str, relative: str) -> str:
     return f"{output.rstrip('/')}/{relative}"
 
 
+def _write_parquet(frame: DataFrame, path: str) -> None:
+    staged = rsession.beside(path, "staged")
+    frame.write.parquet(staged)
+    replace.replace_folder(frame.sparkSession, path, staged)
+
+
 def write_silver(silver: DataFrame, output: str) -> DataFrame:
-    """Overwrite silver/cdr_calls (unpartitioned Parquet) and return it read back."""
-    path = location(output, SILVER_DETAIL_PATH)
-    silver.write.mode("overwrite").parquet(path)
-    return silver.sparkSession.read.schema(SILVER_SCHEMA).parquet(path)
+    """Replace silver/cdr_calls (unpartitioned Parquet) and return it read back."""
+    _write_parquet(silver, location(output, SILVER_DETAIL_PATH))
+    return read_silver(silver.sparkSession, output)
+
+
+def read_silver(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.schema(SILVER_SCHEMA).parquet(location(output, SILVER_DETAIL_PATH))
 
 
 def write_rollup(rollup: DataFrame, output: str, sort: bool = True) -> DataFrame:
-    """Overwrite silver/customer_aggregates, range-sorted by customer_id, and read it back."""
-    path = location(output, CUSTOMER_AGGREGATE_PATH)
-    (rollup.orderBy("customer_id") if sort else rollup).write.mode("overwrite").parquet(path)
-    return rollup.sparkSession.read.schema(ROLLUP_SCHEMA).parquet(path)
+    """Replace silver/customer_aggregates, range-sorted by customer_id, and read it back."""
+    _write_parquet(rollup.orderBy("customer_id") if sort else rollup, location(output, CUSTOMER_AGGREGATE_PATH))
+    return read_rollup(rollup.sparkSession, output)
+
+
+def read_rollup(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.schema(ROLLUP_SCHEMA).parquet(location(output, CUSTOMER_AGGREGATE_PATH))
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with one headed CSV part file (the rows pass through one task)."""
-    frame.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Replace the folder ``path`` with one headed CSV file."""
+    staged = rsession.beside(path, "staged")
+    csv_files.write_csv_file(frame, f"{staged}/part-00000.csv", CSV_OPTIONS)
+    replace.replace_folder(frame.sparkSession, path, staged)
 
 
 def write_csv_copies(silver: DataFrame, rollup: DataFrame, output: str) -> None:
@@ -100,7 +115,16 @@ def read_report(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(REPORT_SCHEMA).option("multiLine", "true").json(location(output, REPORT_PATH))
 
 
-def write_state(spark: SparkSession, output: str, state: str) -> None:
-    """Say at ``<output>/_run.json`` how far the run that last wrote there has come:
-    running, partial (it was asked for some outputs only) or complete."""
-    rsession.write_text(spark, location(output, "_run.json"), json.dumps({"state": state}) + "\n")
+#: What a run writes at the top of its output folder; anything else there is left alone.
+RUN_ENTRIES = {"silver", "csv", "reports", "_run.json"}
+
+
+def publish_run(spark: SparkSession, staged: str, output: str, complete: bool) -> None:
+    """Put the outputs written to ``staged`` in the place of the last run's at ``output``, all at once.
+
+    ``_run.json`` beside them says "complete", or "partial" for a run that was asked for some
+    outputs only.
+    """
+    state = "complete" if complete else "partial"
+    rsession.write_text(spark, location(staged, "_run.json"), json.dumps({"state": state}) + "\n")
+    replace.replace_folder(spark, output, staged, owned=RUN_ENTRIES)

@@ -68,7 +68,7 @@ def read_rollup(spark: SparkSession, store: str) -> DataFrame:
 def store_calls(spark: SparkSession, raw: DataFrame, store: str) -> None:
     """Build a call store from bronze rows, in the place of whatever is at ``store``."""
     rsession.prepare(spark)
-    staged = replace.beside(store, "staged")
+    staged = rsession.beside(store, "staged")
     copies = stored(_first(_copies(raw)), "copies")
     _write(copies.where("first"), f"{staged}/{CALL_TABLE}")
     _write(copies.where(~F.col("first")), f"{staged}/{COPY_TABLE}")
@@ -93,13 +93,13 @@ def recall_files(spark: SparkSession, store: str, files: DataFrame) -> int:
         return 0
     touched = F.coalesce(F.col(DATE).isin([d for d in dates if d]), F.lit(None in dates))
     left = stored(_first(both.where(touched).join(files, "source_file", "left_anti")), "left-copies")
-    staged = replace.beside(store, "staged")
+    staged = rsession.beside(store, "staged")
     _write(left.where("first"), f"{staged}/{CALL_TABLE}")
     _write(left.where(~F.col("first")), f"{staged}/{COPY_TABLE}")
     corrected = _read(spark, store, CALL_TABLE).where(~touched).unionByName(left.where("first").select(*SILVER_COLUMNS))
     customer_rollup(corrected).write.parquet(f"{staged}/{ROLLUP_TABLE}")
 
-    aside = replace.beside(store, "replaced")
+    aside = rsession.beside(store, "replaced")
     moves = []
     for table in (CALL_TABLE, COPY_TABLE):
         old, new = ({name for name, _, is_dir in rsession.list_dir(spark, f"{at}/{table}") if is_dir} for at in (store, staged))

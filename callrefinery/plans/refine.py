@@ -3,11 +3,10 @@
 The silver table is built once (one fingerprint shuffle) and written; the
 rollup, the CSV copies and the report all read the written table back, so a
 lost executor re-reads Parquet instead of repeating the dedup, and the report
-agrees with what was published.  Every output replaces the previous run's
-at its fixed relative location, and the same input gives the same output
-(content fingerprints as keys, full overwrite), so a rerun after a stop ends
-in the state of one clean run.  ``_run.json`` beside the outputs says "complete" only
-while all of them come from one finished run.
+agrees with what was published.  A run writes to a folder of its own and takes the
+previous run's place only when it is finished, all outputs at once: a stop at any moment
+leaves one whole run.  The same input gives the same output (content fingerprints as
+keys, full replacement), so a rerun ends in the state of one clean run.
 """
 
 from __future__ import annotations
@@ -48,24 +47,25 @@ def refine(spark: SparkSession, raw: DataFrame, audit: DataFrame, output: str |
     """
     rsession.prepare(spark)
     written = outputs if output else ()
-    if output:
-        publish.write_state(spark, output, "running")
+    staged = rsession.beside(output, "run") if output else None
     silver = silver_detail(raw, contract)
-    silver = publish.write_silver(silver, output) if "silver" in written else stored(silver, "silver")
+    silver = publish.write_silver(silver, staged) if "silver" in written else stored(silver, "silver")
     rollup = customer_rollup(silver)
     if "rollup" in written:
-        rollup = publish.write_rollup(rollup, output)
+        rollup = publish.write_rollup(rollup, staged)
     if "csv" in written:
-        publish.write_csv_copies(silver, rollup, output)
+        publish.write_csv_copies(silver, rollup, staged)
     document = None
     if "report" in outputs:
         figures = report.quality_figures(raw, silver, contract=contract).collect()
         files = audit.select("file_name", "header_columns", "unexpected_columns", "missing_columns").collect()
         document = report.report_document(figures, files, input_path)
     if "report" in written:
-        publish.write_report(spark, document, output)
+        publish.write_report(spark, document, staged)
     if output:
-        publish.write_state(spark, output, "complete" if set(ALL_OUTPUTS) <= set(outputs) else "partial")
+        publish.publish_run(spark, staged, output, complete=set(ALL_OUTPUTS) <= set(outputs))
+        silver = publish.read_silver(spark, output) if "silver" in written else silver
+        rollup = publish.read_rollup(spark, output) if "rollup" in written else customer_rollup(silver)
     return RefineResult(output, silver, rollup, document)
 
 
@@ -108,4 +108,4 @@ def refine_rerun(spark: SparkSession, tables: str, output: str | None = None) ->
     output = output or rsession.scratch_path(spark, "refine-rerun")
     refine_landing(spark, files, lines, output, tables, outputs=("silver", "rollup"))
     refine_landing(spark, files, lines, output, tables)
-    return spark.read.schema(publish.SILVER_SCHEMA).parquet(publish.location(output, publish.SILVER_DETAIL_PATH))
+    return publish.read_silver(spark, output)

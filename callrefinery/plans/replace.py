@@ -14,19 +14,12 @@ folder renames, a reader meets a folder that is whole, old or new, or for a mome
 from __future__ import annotations
 
 import json
-import uuid
 
 from pyspark.sql import SparkSession
 
 from .. import session as rsession
 
 
-def beside(path: str, label: str) -> str:
-    """A fresh hidden folder name next to ``path``."""
-    head, _, tail = path.rstrip("/").rpartition("/")
-    return f"{head}/.{tail}.{label}-{uuid.uuid4().hex}"
-
-
 def _note(path: str) -> str:
     head, _, tail = path.rstrip("/").rpartition("/")
     return f"{head}/.{tail}.moves.json"
@@ -55,6 +48,16 @@ def settle(spark: SparkSession, path: str) -> None:
     rsession.write_text(spark, _note(path), "[]")
 
 
-def replace_folder(spark: SparkSession, path: str, staged: str) -> None:
-    """Put the folder ``staged`` in the place of ``path``."""
-    commit(spark, path, [(path, beside(path, "replaced")), (staged, path)])
+def replace_folder(spark: SparkSession, path: str, staged: str, owned: set[str] | None = None) -> None:
+    """Put the folder ``staged`` in the place of ``path``.
+
+    With ``owned``, only those entries of ``path`` give way to the new ones; whatever else
+    lies there stays.
+    """
+    settle(spark, path)
+    if not rsession.path_exists(spark, path):
+        commit(spark, path, [(staged, path)])
+        return
+    aside = rsession.beside(path, "replaced")
+    kept = [name for name, _, _ in rsession.list_dir(spark, path) if name not in owned] if owned is not None else []
+    commit(spark, path, [(path, aside), (staged, path), *[(f"{aside}/{name}", f"{path}/{name}") for name in kept]])

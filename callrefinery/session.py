@@ -45,10 +45,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def sibling_scratch(path: str) -> str:
-    """A fresh hidden name next to ``path`` for staging output of one call."""
+def beside(path: str, label: str) -> str:
+    """A fresh hidden name next to ``path``, for new data until it is whole and for replaced data."""
     head, _, tail = path.rstrip("/").rpartition("/")
-    return f"{head}/.{tail}.staging-{uuid.uuid4().hex}"
+    return f"{head}/.{tail}.{label}-{uuid.uuid4().hex}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -121,6 +121,33 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     context.rename(fs.makeQualified(tmp), fs.makeQualified(p), rename_options)
 
 
+def join_files(spark: SparkSession, first: str, parts: list[str], target: str) -> None:
+    """Write ``target`` as the text ``first`` followed by the bytes of the files ``parts``, in order.
+
+    A file system that can join files (HDFS) links the parts' blocks, which moves no data and
+    uses the parts up.  On others, the bytes are copied in one stream, without being parsed.
+    """
+    fs, p = _fs(spark, target)
+    jvm = spark.sparkContext._jvm
+    paths = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(parts))
+    for i, part in enumerate(parts):
+        paths[i] = jvm.org.apache.hadoop.fs.Path(part)
+    joins = bool(parts) and fs.hasPathCapability(p, "fs.capability.paths.concat")
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(first.encode("utf-8")))
+        for part in [] if joins else paths:
+            source = fs.open(part)
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, 4 << 20, False)
+            finally:
+                source.close()
+    finally:
+        out.close()
+    if joins:
+        fs.concat(p, paths)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

@@ -12,7 +12,8 @@ import plain_python as model
 from callrefinery.contract import RAW_SCHEMA, SILVER_COLUMNS
 from callrefinery.operators.rollup import customer_rollup
 from callrefinery.operators.silver import silver_detail
-from callrefinery.plans import merge, publish, refine
+from callrefinery import session as rsession
+from callrefinery.plans import merge, publish, refine, replace
 from callrefinery.sources import csv_files
 from callrefinery.streaming import files as file_streams
 
@@ -121,17 +122,46 @@ def run_state(out):
         return json.load(f)["state"]
 
 
-def test_a_run_that_fails_midway_is_not_marked_complete(spark, batch_folder, scratch, monkeypatch):
-    out = os.path.join(scratch, "out")
-    refine.refine_folder(spark, batch_folder, out)
+class Stopped(Exception):
+    pass
 
-    def fail(*args):
-        raise OSError("made-up failure")
 
-    monkeypatch.setattr(publish, "write_csv_copies", fail)
-    with pytest.raises(OSError):
-        refine.refine_folder(spark, batch_folder, out)
-    assert run_state(out) == "running"
+@pytest.mark.parametrize("step", ["write_silver", "write_rollup", "write_csv_copies", "write_report", "publish_run", 0, 1, 2])
+def test_a_run_that_stops_leaves_one_whole_run(spark, batch_folder, scratch, monkeypatch, step):
+    out = os.path.join(scratch, "out")
+    refine.refine_folder(spark, os.path.join(batch_folder, "b_first.csv"), out)
+    with open(f"{out}/notes.txt", "w", encoding="utf-8") as f:
+        f.write("not an output of the job")
+    old = snapshot(spark, out)
+
+    def stop(*args, **kwargs):
+        raise Stopped
+
+    with monkeypatch.context() as patch:
+        if isinstance(step, str):
+            patch.setattr(publish, step, stop)
+        else:  # among the renames that publish the run
+            real, publish_run = rsession.rename, publish.publish_run
+            left = [step]
+
+            def rename(*args):
+                left[0] -= 1
+                return real(*args) if left[0] >= 0 else stop()
+
+            def publishing(*args, **kwargs):
+                patch.setattr(rsession, "rename", rename)
+                publish_run(*args, **kwargs)
+
+            patch.setattr(publish, "publish_run", publishing)
+        with pytest.raises(Stopped):
+            refine.refine_folder(spark, batch_folder, out)
+    replace.settle(spark, out)
+    left_behind = snapshot(spark, out)
+    assert run_state(out) == "complete"
+    refine.refine_folder(spark, batch_folder, out)
+    new = snapshot(spark, out)
+    assert left_behind == (old if isinstance(step, str) else new) and old != new
+    assert os.path.exists(f"{out}/notes.txt")
 
 
 def test_one_file_as_input_and_nothing_published(spark, batch_folder):
@@ -244,6 +274,25 @@ def test_csv_copy_reads_back_equal(spark, scratch):
 
 
 
+def test_csv_copy_joins_many_parts_in_order(spark, scratch):
+    frame = spark.range(5000).selectExpr("id", "if(id % 7 = 0, null, concat('a \"quoted\", name ', id)) AS name").repartition(12).orderBy("id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for _ in range(2):
+            publish.write_csv(frame, f"{scratch}/copy")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [n for n in os.listdir(f"{scratch}/copy") if not n.startswith(".")] == ["part-00000.csv"]
+    with open(f"{scratch}/copy/part-00000.csv", encoding="utf-8") as f:
+        lines = f.read().splitlines()
+    assert lines[0] == "id,name" and [int(line.split(",")[0]) for line in lines[1:]] == list(range(5000))
+    back = publish.read_csv(spark, f"{scratch}/copy", "id long, name string")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, frame.collect()))
+    publish.write_csv(frame.where("id < 0"), f"{scratch}/none")
+    with open(f"{scratch}/none/part-00000.csv", encoding="utf-8") as f:
+        assert f.read() == "id,name\n"
+
+
 def test_file_names_are_kept_exactly(spark, scratch):
     # Made-up batches whose names hold a literal percent sequence, a plus, a space and non-ASCII.
     names = ["a%20b.csv", "c+d e.csv", "ñ;x.csv"]
