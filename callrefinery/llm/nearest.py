@@ -87,11 +87,12 @@ def _rings(rows: DataFrame, pivots: np.ndarray, longest: float, width: int, quer
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The k vectors of largest inner product with each query, leaving out the query's own id.
 
-    Both tables hold (id long, vector array<long>) without nulls; a shorter vector counts as
-    filled up with zeros.  Returns query_id, rank (from 1), vec_id and score; equal scores go
+    Both tables hold (id long, vector array<long>) without null vectors; a shorter vector counts
+    as filled up with zeros, and rows without an id take no part.  Returns query_id, rank (from 1), vec_id and score; equal scores go
     to the smaller vec_id, and a query with fewer than k others has them all.
     """
     spark = vectors.sparkSession
+    vectors, queries = vectors.where("id is not null"), queries.where("id is not null")
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     longest, width = vectors.agg(F.max(square), F.max(F.size("vector"))).first()
     width = max(width or 0, queries.agg(F.max(F.size("vector"))).first()[0] or 0)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .tokens import encode, tokenizer_folder
 
-#: Waiting examples of one task: the choice among them is good, and their ids take a few MB.
+#: Waiting examples of one task, unless they are so short that more are needed: the choice among them is good, and their ids take a few MB.
 POOL = 512
 #: Id that ends every document.
 END_ID = 1
@@ -33,7 +33,7 @@ END_ID = 1
 @dataclass(frozen=True)
 class Limits:
     tokens: int = 2048
-    segments: int = 128
+    segments: int = 1024
     loss_tokens: int = 2048
 
 
@@ -66,9 +66,14 @@ class Packer:
                 self._wait(example, start, piece, self._loss(tokens, loss, piece))
             start, tokens = start + piece, tokens - piece
             loss = min(loss, tokens)
-        while len(self.examples) >= POOL:
+        while self._enough():
             yield from self._fill(self.limits.tokens)
 
+    def _enough(self) -> bool:
+        """Whether the pool offers a choice: many examples that could fill two sequences."""
+        n = len(self.examples)
+        return n >= POOL and (n >= 2 * self.limits.segments or self.size[:n].sum() >= 2 * self.limits.tokens)
+
     def finish(self) -> Iterator[tuple]:
         while self.examples:
             left = int(self.size[: len(self.examples)].sum())

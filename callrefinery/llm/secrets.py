@@ -25,7 +25,11 @@ AROUND = 48
 
 _RUN = r"(?<![\w+/=.-])(?=[A-Za-z_+/=.-]{0,200}[0-9])[A-Za-z0-9_+/=.-]{16,}"
 _ASSIGNED = r"""(?i)(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)["']?\s{0,3}[:=]{1,2}\s{0,3}["']?([^\s"',;]{8,})"""
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]{0,8000}"
+#: A private key up to its END line, with any header lines of an encrypted one; without an END, its lines of key characters.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,20}PRIVATE KEY-----|(?:\s*+[A-Za-z0-9+/=]{20,}+)*+)"
+)
 _STAND_INS = r"(?i)(your|change_?me|example|placeholder|dummy|_here|x{6}|\*{4}|<.*>|\$\{)"
 _PREFIXES = r"^(AKIA|ASIA|gh[pousr]_|xox[abprs]-|sk_live_|AIza|eyJ|-----BEGIN)"
 
@@ -200,14 +204,15 @@ def redact(documents: DataFrame, forest: PipelineModel, threshold: float = 0.5)
     """``documents`` (doc_id, text, ...) with each confirmed secret replaced; other columns are kept.
 
     Every occurrence of a secret's value in its document is replaced, longest value first.
-    Rows that share a doc_id have the secrets of all of them replaced.
+    A row is known by its id and text together, so a null or repeated doc_id does no harm.
     """
-    found = find_secrets(documents.select(F.col("doc_id").alias("id"), F.col("source").alias("path"), "text"), forest, threshold)
-    values = found.groupBy(F.col("id").alias("doc_id")).agg(
+    mark = F.xxhash64("doc_id", "text").alias("text_mark")
+    found = find_secrets(documents.select(mark.alias("id"), F.col("source").alias("path"), "text"), forest, threshold)
+    values = found.groupBy(F.col("id").alias("text_mark")).agg(
         F.sort_array(F.collect_set(F.struct(F.length("value").alias("size"), "value")), asc=False).alias("found_secrets")
     )
     cleaned = F.aggregate("found_secrets", F.col("text"), lambda text, one: F.replace(text, one["value"], F.lit(REPLACEMENT)))
-    joined = documents.join(values, "doc_id", "left").withColumn("text", F.when(F.col("found_secrets").isNull(), F.col("text")).otherwise(cleaned))
+    joined = documents.withColumn("text_mark", mark).join(values, "text_mark", "left").withColumn("text", F.when(F.col("found_secrets").isNull(), F.col("text")).otherwise(cleaned))
     return joined.select(documents.columns)
 
 

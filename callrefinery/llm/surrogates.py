@@ -1,6 +1,6 @@
 """Personal data replaced by surrogates of the same type, gender, script and format.
 
-E-mail and network addresses, phone, card and social-security numbers, account numbers
+E-mail and network (IPv4 and IPv6) addresses, phone, card and social-security numbers, account numbers
 (IBAN) and names after a title are found in whole texts.  Each entity gets a replacement
 derived from a secret key, so equal entities, also when written differently, have the
 same surrogate in every document, and nobody without the key can recompute it.  Given
@@ -25,15 +25,20 @@ MALE = ("Mr", "Herr", "Señor", "Sr", "Monsieur", "господин")
 FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Señora", "Sra", "Madame", "Mme", "госпожа")
 NEUTRAL = ("Dr", "Prof")
 
+_TITLES = {written for title in MALE + FEMALE + NEUTRAL for written in (title, title.upper())}
+#: An apostrophe belongs to the name before two letters, as in O'Brien, and not in Smith's.
+_NAME_WORD = r"\p{Lu}(?:[\p{L}-]|['’](?=\p{L}{2})){1,40}"
+
 #: Patterns by kind of entity, in order of precedence.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?\d{4}){3,7}(?: ?\d{1,3})?(?![A-Za-z0-9])",
-    "card": r"(?<![\w.-])\d{4}([ -]?)\d{4}[ -]?\d{4}[ -]?\d{1,7}(?![\w])",
+    "ip6": r"(?<![\w:.])(?=[A-Fa-f:]{0,20}\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5}))(?![\w:])",
+    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "card": r"(?<![\w.-])\d{4}([ -]?)\d{4}[ -]?\d{4}[ -]?\d{1,7}(?![\w])|(?<![\w.-])\d{4}[ -]\d{6}[ -]\d{5}(?![\w-])",
     "ssn": r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3,4}[ .-]?\d{4}(?![\w])|(?<![\w.])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?![\w])",
-    "name": r"(?<![\p{L}])(?:" + "|".join(sorted(MALE + FEMALE + NEUTRAL, key=len, reverse=True)) + r")\.? \p{Lu}[\p{L}'-]{1,40}(?: \p{Lu}[\p{L}'-]{1,40})?",
+    "name": r"(?<![\p{L}])(?:" + "|".join(sorted(_TITLES, key=len, reverse=True)) + rf")\.? {_NAME_WORD}(?: {_NAME_WORD})?",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values()).replace("([ -]?)", "[ -]?")
 _DIGITS = ("iban", "card", "ssn", "phone")
@@ -108,8 +113,10 @@ def _surrogate(key: Column, kind: Column, identity: Column, attempt: Column) ->
     kept = F.when(kind == "iban", 2).when((kind == "phone") & identity.rlike("^[17]"), 1).when(kind == "phone", 2).otherwise(0)
     address = F.concat_ws(".", *((_number(hashed, 1 + 4 * k, 254) + 1).cast("string") for k in range(4)))
     mail = F.concat(F.translate(F.substring(hashed, 1, 14), "0123456789", "ghijkmnpqr"), F.lit("@"), F.lit("mail.example.org"))
+    # The block of addresses kept free for examples.
+    long_address = F.concat_ws(":", F.lit("2001:db8"), *(F.substring(hashed, 1 + 4 * k, 4) for k in range(6)))
     return (
-        F.when(kind == "email", mail).when(kind == "ip", address).when(kind.isin("surname", "given female", "given male"), _name(kind, identity, hashed, attempt))
+        F.when(kind == "email", mail).when(kind == "ip", address).when(kind == "ip6", long_address).when(kind.isin("surname", "given female", "given male"), _name(kind, identity, hashed, attempt))
         .otherwise(F.concat(F.substring(identity, F.lit(1), kept), F.substring(digits, F.lit(1), F.length(identity) - kept)))
     )
 
@@ -117,13 +124,13 @@ def _surrogate(key: Column, kind: Column, identity: Column, attempt: Column) ->
 def _formatted(kind: Column, value: Column, surrogate: Column) -> Column:
     """The surrogate written like the mention: its separators, its title, its capitals."""
     plain = lambda text: F.regexp_replace(text, "[^A-Za-z0-9]", "")
-    filled = F.array_join(
-        F.transform(
-            F.split(value, ""),
-            lambda c, i: F.when(c.rlike("[A-Za-z0-9]"), F.substring(surrogate, F.length(plain(F.substring(value, F.lit(1), i + 1))), F.lit(1))).otherwise(c),
-        ),
-        "",
-    )
+
+    def written(c: Column, i: Column) -> Column:
+        new = F.substring(surrogate, F.length(plain(F.substring(value, F.lit(1), i + 1))), F.lit(1))
+        # Letters stay letters, as in the bank's part of an account number.
+        return F.when(c.rlike("[A-Za-z]"), F.translate(new, "0123456789", "ABCDEFGHJK")).when(c.rlike("[0-9]"), new).otherwise(c)
+
+    filled = F.array_join(F.transform(F.split(value, ""), written), "")
     name = F.concat(F.regexp_extract(value, r"^[\p{L}]+\.? ", 0), F.when(value == F.upper(value), F.upper(surrogate)).otherwise(surrogate))
     return F.when(kind.isin(*_DIGITS), filled).when(kind == "name", name).otherwise(surrogate)
 
@@ -151,9 +158,10 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     Null texts stay null and texts without personal data stay as they are.  Repeated rows
     are treated alike.  An existing column ``entities`` is replaced.
     """
-    mark = F.xxhash64("text")
+    # A row is known by two hashes of its id and text, so null and repeated ids do no harm.
+    marks = [F.xxhash64("doc_id", "text").alias("text_mark"), F.xxhash64(F.lit(1), "doc_id", "text").alias("text_mark2")]
     mentions = stored(
-        documents.select("doc_id", mark.alias("mark"), F.posexplode(F.regexp_extract_all("text", F.lit(_ANY), F.lit(0))).alias("place", "value"))
+        documents.select(*marks, F.posexplode(F.regexp_extract_all("text", F.lit(_ANY), F.lit(0))).alias("place", "value"))
         .withColumn("kind", _kind(F.col("value")))
         .withColumn("identity", _identity(F.col("kind"), F.col("value"))),
         "mentions",
@@ -173,13 +181,13 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
         .select("value", _formatted(F.col("kind"), F.col("value"), F.col("surrogate")).alias("written"))
     )
     per_text = (
-        mentions.select("doc_id", "mark", "place", "value").distinct().join(spelled, "value")
-        .groupBy("doc_id", "mark").agg(F.sort_array(F.collect_list(F.struct("place", "written"))).alias("written_surrogates"))
+        mentions.select("text_mark", "text_mark2", "place", "value").distinct().join(spelled, "value")
+        .groupBy("text_mark", "text_mark2").agg(F.sort_array(F.collect_list(F.struct("place", "written"))).alias("written_surrogates"))
     )
     between = F.split("text", _ANY, -1)
     new = F.array_join(F.zip_with(between, F.col("written_surrogates.written"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     kept = [c for c in documents.columns if c != "entities"]
-    joined = documents.select(*kept, mark.alias("text_mark")).join(per_text.select(F.col("doc_id"), F.col("mark").alias("text_mark"), "written_surrogates"), ["doc_id", "text_mark"], "left")
+    joined = documents.select(*kept, *marks).join(per_text, ["text_mark", "text_mark2"], "left")
     found = F.col("written_surrogates").isNotNull()
     return joined.withColumn("text", F.when(found, new).otherwise(F.col("text"))).select(
         *kept, F.when(found, F.size("written_surrogates")).otherwise(0).alias("entities")

@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: The vocabulary's split pattern and its only special token.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,6 +31,15 @@ def _encoding(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(folder: str) -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
 def encode(text: str, folder: str) -> np.ndarray:
     """Ids of one text as little-endian unsigned 32-bit numbers."""
-    return _encoding(folder).encode_to_numpy(text, allowed_special={END_OF_TEXT}, disallowed_special=()).astype("<u4", copy=False)
+    try:
+        return _encoding(folder).encode_to_numpy(text, allowed_special={END_OF_TEXT}, disallowed_special=()).astype("<u4", copy=False)
+    except ValueError:
+        # tiktoken cannot split a run of about a million white-space characters; tokenizers can.
+        return np.array(_tokenizer(folder).encode(text, add_special_tokens=False).ids, "<u4")

@@ -44,6 +44,20 @@ def test_packing_places_every_token_once(docs):
     assert packing.pack_texts(empty(docs)).count() == 0
 
 
+def test_short_texts_leave_little_padding(spark):
+    texts = [" ".join(["a"] * (2 + i % 18)) for i in range(20_000)]
+    found = packing.pack_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)).toPandas()
+    used = found.groupby("sequence_id").length.sum()
+    assert used.max() <= 2048 and found.length.sum() >= 0.95 * 2048 * len(used)
+
+
+def test_packing_takes_a_million_spaces(spark):
+    text = " " * 2_000_000 + "x"
+    found = packing.pack_texts(spark.createDataFrame([(1, text)], "doc_id long, text string")).toPandas().sort_values("start")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert b"".join(found.ids) == np.array([*tokenizer.encode(text, add_special_tokens=False).ids, packing.END_ID], "<u4").tobytes()
+
+
 def test_packing_keeps_all_three_limits_and_whole_examples(spark):
     random = np.random.default_rng(5)
     rows = [(i, int(n), int(random.integers(0, n + 1))) for i, n in enumerate(random.integers(1, 90, 400))] + [(400, 350, 300), (401, None, None), (400, 10, None)]
