@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, folder) and returns what it keeps of ``docs``; its
-result is stored as Parquet and read again as the next stage's input.  The last stage
-returns the packed pieces.
+result is stored as Parquet and read again as the next stage's input, so ``docs`` is always
+read from files.  The last stage returns the packed pieces.
 """
 
 from __future__ import annotations
@@ -24,16 +24,23 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return score_texts(docs, fit_votes(training_rows(spark, folder))).where("score >= 0.5").select(docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row of its files, as doc_id may be null or repeated."""
+    return docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_key"))
+
+
 def drop_outliers(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the base rules or are outliers in their language and source."""
-    kept = text_outliers(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    keyed = _keyed(docs)
+    kept = text_outliers(keyed, "row_key").where("kept").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").drop("row_key")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of each class of near copies."""
-    kept = near_copies(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of each class of near copies."""
+    keyed = _keyed(docs)
+    kept = near_copies(keyed, "row_key").where("doc_id = class_id").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").drop("row_key")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
