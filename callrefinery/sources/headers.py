@@ -20,7 +20,7 @@ BOM = "\ufeff"
 def header_line(line: Column) -> Column:
     """Line 1 without a leading byte-order mark or a trailing carriage return."""
     no_bom = F.regexp_replace(line, "^" + BOM, "")
-    return F.regexp_replace(no_bom, "\r$", "")
+    return F.regexp_replace(no_bom, r"\r\z", "")
 
 
 def header_columns(line: Column) -> Column:
