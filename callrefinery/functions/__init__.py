@@ -1,7 +1,7 @@
 """Column expressions: clean-up, strict parsing and the record fingerprint."""
 
 from .fingerprint import canonical_text, record_hash
-from .parse import parse_date, parse_double, parse_field, parse_long, parse_timestamp
+from .parse import parse_date, parse_double, parse_field, parse_long, parse_timestamp, utc_date
 from .text import canonical_key, clean, is_blank, upper_code
 
 __all__ = [
@@ -16,4 +16,5 @@ __all__ = [
     "parse_timestamp",
     "record_hash",
     "upper_code",
+    "utc_date",
 ]

@@ -65,6 +65,11 @@ def parse_date(c, pattern: str = DEFAULT_DATE_PATTERN) -> Column:
     return F.try_to_date(v, pattern)
 
 
+def utc_date(c) -> Column:
+    """UTC calendar date of a timestamp, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
+
+
 def parse_field(c, kind: str, contract=None) -> Column:
     """Typed value of a raw contract column by its contract kind."""
     c = as_col(c)

@@ -119,6 +119,12 @@ def quality_figures(raw: DataFrame, silver: DataFrame, reconciliation: DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
+def header_figures(audit: DataFrame) -> DataFrame:
+    """Per audited file, how many header names are unexpected and how many contract columns are missing."""
+    subject = F.concat_ws("/", *[c for c in ("folder", "file_name") if c in audit.columns])
+    return _rows(audit, [_figure("input", name, subject, F.size(name)) for name in ("unexpected_columns", "missing_columns")])
+
+
 def report_document(figures: list, audit: list, input_path: str, measures=MEASURES) -> dict:
     """The nested report from collected figure rows and header-audit rows.
 

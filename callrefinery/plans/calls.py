@@ -8,13 +8,15 @@ operators; the operators hold the logic.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session as rsession
 from ..contract import CONTRACT_COLUMNS, CRITICAL_COLUMNS, MEASURES
 from ..functions import parse_date, parse_double, parse_long, parse_timestamp, upper_code
-from ..operators import audit, concurrency, profile, quantiles, rollup
+from ..operators import audit, billing, concurrency, profile, pseudonyms, quantiles, restatement, rollup
 from ..operators.normalize import blank_to_null, normalize
 from ..operators.silver import (
     enrich,
@@ -126,6 +128,15 @@ def silver_detail(spark: SparkSession, tables: str) -> DataFrame:
     return _silver(spark, tables)
 
 
+def pseudonymous_silver(spark: SparkSession, tables: str, secret: bytes | None = None) -> DataFrame:
+    """The silver calls with keyed pseudonyms for customer and call ids.
+
+    Without a ``secret`` a fresh random one is used and forgotten: the keys then match within
+    this copy only.
+    """
+    return pseudonyms.pseudonymous_silver(_silver(spark, tables), secret or secrets.token_bytes(32))
+
+
 def known_customers(spark: SparkSession, tables: str) -> DataFrame:
     """Silver rows that have a customer."""
     return known_customer_filter(_silver(spark, tables))
@@ -146,6 +157,26 @@ def peak_concurrent_calls(spark: SparkSession, tables: str) -> DataFrame:
     return concurrency.peak_concurrent_calls(_silver(spark, tables, ("customer_id", "call_id", "call_start", "call_end")))
 
 
+def merged_calls(spark: SparkSession, tables: str) -> DataFrame:
+    """The versions of each call merged into one complete record."""
+    return billing.merged_calls(_normalized(spark, tables, keep=("landed_at",)))
+
+
+def monthly_statements(spark: SparkSession, tables: str) -> DataFrame:
+    """What each customer owes per month, by call type and reach, each call billed once."""
+    return billing.monthly_statements(merged_calls(spark, tables))
+
+
+def resent_call_overcount(spark: SparkSession, tables: str) -> DataFrame:
+    """What the customer rollup counts more than once, as calls came again under another ingestion date."""
+    return restatement.resent_call_overcount(_silver(spark, tables, CONTRACT_COLUMNS))
+
+
+def restated_daily_figures(spark: SparkSession, tables: str) -> DataFrame:
+    """How each ingestion date's figures grew as late files landed."""
+    return restatement.restated_daily_figures(_normalized(spark, tables, keep=("landed_at",)))
+
+
 def dedup_first_source(spark: SparkSession, tables: str) -> DataFrame:
     """Per fingerprint: winning file, copies and distinct files."""
     return audit.dedup_first_source(_normalized(spark, tables))

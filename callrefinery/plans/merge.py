@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from .. import session as rsession
 from ..contract import SILVER_COLUMNS, SILVER_SCHEMA
+from ..functions import utc_date
+from ..operators import silver_table
 from ..operators.silver import silver_detail
 from . import replace
 
@@ -115,6 +117,25 @@ def rewrite_in_files(spark: SparkSession, table: str, files: int) -> DataFrame:
     return spark.read.parquet(table).select("*", F.col("_metadata.file_name").alias("data_file"))
 
 
+def repair_silver(spark: SparkSession, table: str) -> DataFrame:
+    """Bring the silver table at ``table`` in line with the silver rules, in place, without its batches.
+
+    For tables that older versions of the job wrote.  The repaired table is written in full before
+    it takes the old one's place, so a stop midway loses and doubles no row.  A table partitioned
+    by ingestion date stays so.  Returns the table read back.
+    """
+    rsession.prepare(spark)
+    replace.settle(spark, table)
+    staged = rsession.beside(table, "staged")
+    rows = silver_table.repaired(_stored(spark, table))
+    if _is_dated(spark, table):
+        rows.hint("rebalance", DATE).write.partitionBy(DATE).parquet(staged)
+    else:
+        rows.write.parquet(staged)
+    replace.replace_folder(spark, table, staged)
+    return _stored(spark, table)
+
+
 def overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, column: str = DATE) -> DataFrame:
     """Write ``rows`` into the table partitioned by ``column``, replacing only the
     partitions the rows contain (a null value is a partition of its own)."""
@@ -130,11 +151,6 @@ def overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, colum
     return _stored(spark, table)
 
 
-def _landing_day(landed_at: str = "landed_at"):
-    """UTC calendar date of a landing instant, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(landed_at) / F.lit(86_400_000_000)).cast("int"))
-
-
 def backfill_by_day(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
     """Rebuild silver day by day: the bronze rows of each landing day, oldest first, become
     silver rows that are merged into the table built so far.
@@ -144,7 +160,7 @@ def backfill_by_day(spark: SparkSession, raw: DataFrame, table: str) -> DataFram
     changes nothing, as the merge is idempotent.
     """
     rsession.prepare(spark)
-    tagged = raw.withColumn("_day", _landing_day())
+    tagged = raw.withColumn("_day", utc_date("landed_at"))
     days = [r["_day"] for r in tagged.select("_day").distinct().orderBy("_day").collect()]
     progress = f"{table.rstrip('/')}_progress"
     for day in days:

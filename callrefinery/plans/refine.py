@@ -14,12 +14,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import session as rsession
-from ..contract import CALLS, Contract
+from ..contract import CALLS, SILVER_COLUMNS, Contract
 from ..operators import report
 from ..operators.rollup import customer_rollup
-from ..operators.silver import silver_detail
+from ..operators.normalize import normalize
+from ..operators.silver import enrich, silver_detail, valid_duration_filter
 from ..sources import csv_files, landing
 from ..sources.tables import read_table, spread, stored
 from . import publish
@@ -35,6 +37,8 @@ class RefineResult:
     silver: DataFrame
     rollup: DataFrame
     report: dict | None
+    #: The report's figures as rows, with those of the header audit.
+    figures: DataFrame | None
 
 
 def refine(spark: SparkSession, raw: DataFrame, audit: DataFrame, output: str | None, input_path: str,
@@ -55,18 +59,18 @@ def refine(spark: SparkSession, raw: DataFrame, audit: DataFrame, output: str |
         rollup = publish.write_rollup(rollup, staged)
     if "csv" in written:
         publish.write_csv_copies(silver, rollup, staged)
-    document = None
+    document = figures = None
     if "report" in outputs:
-        figures = report.quality_figures(raw, silver, contract=contract).collect()
+        figures = stored(report.quality_figures(raw, silver, contract=contract).unionByName(report.header_figures(audit)), "report-figures")
         files = audit.select("file_name", "header_columns", "unexpected_columns", "missing_columns").collect()
-        document = report.report_document(figures, files, input_path)
+        document = report.report_document(figures.collect(), files, input_path)
     if "report" in written:
         publish.write_report(spark, document, staged)
     if output:
         publish.publish_run(spark, staged, output, complete=set(ALL_OUTPUTS) <= set(outputs))
         silver = publish.read_silver(spark, output) if "silver" in written else silver
         rollup = publish.read_rollup(spark, output) if "rollup" in written else customer_rollup(silver)
-    return RefineResult(output, silver, rollup, document)
+    return RefineResult(output, silver, rollup, document, figures)
 
 
 def refine_folder(spark: SparkSession, input_folder, output: str | None = None, outputs=ALL_OUTPUTS) -> RefineResult:
@@ -76,7 +80,7 @@ def refine_folder(spark: SparkSession, input_folder, output: str | None = None,
     return refine(spark, raw, audit, output, label, outputs)
 
 
-def refine_landing(spark: SparkSession, files: DataFrame, lines: DataFrame, output: str, input_path: str,
+def refine_landing(spark: SparkSession, files: DataFrame, lines: DataFrame, output: str | None, input_path: str,
                    outputs=ALL_OUTPUTS) -> RefineResult:
     """The job over landed batches held as a file listing and a line table."""
     landing.check_every_folder_has_batches(files)
@@ -109,3 +113,25 @@ def refine_rerun(spark: SparkSession, tables: str, output: str | None = None) ->
     refine_landing(spark, files, lines, output, tables, outputs=("silver", "rollup"))
     refine_landing(spark, files, lines, output, tables)
     return publish.read_silver(spark, output)
+
+
+def refine_dry_run(spark: SparkSession, tables: str) -> DataFrame:
+    """The figures that a run on the landed batches would report, without publishing anything."""
+    files, lines = _landing_tables(spark, tables)
+    return refine_landing(spark, files, lines, None, tables).figures
+
+
+def silver_by_file(files: DataFrame, lines: DataFrame, contract: Contract = CALLS) -> DataFrame:
+    """The silver table of every file taken as the job's only input, all in one run: path and the silver columns.
+
+    Files of any folder and extension are read; a record that several files hold appears once for each.
+    """
+    raw = landing.ingest(files, lines, contract, keep=("path",), choose=landing.readable_files)
+    rows = enrich(valid_duration_filter(normalize(raw, contract, keep=("path",))), contract)
+    values = [c for c in SILVER_COLUMNS if c != "record_hash"]
+    return rows.groupBy("path", "record_hash").agg(F.min(F.struct(*values)).alias("row")).select("path", "record_hash", "row.*")
+
+
+def refine_single_file(spark: SparkSession, tables: str) -> DataFrame:
+    """What an upload trigger's run yields for each landed file."""
+    return silver_by_file(*_landing_tables(spark, tables))

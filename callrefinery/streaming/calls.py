@@ -11,12 +11,15 @@ same result.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import session as rsession
 from ..contract import SILVER_COLUMNS, SILVER_SCHEMA
+from ..functions import utc_date
 from ..operators.normalize import normalize
 from ..operators.silver import enrich, silver_from_normalized, valid_duration_filter
 from ..plans import merge
@@ -101,6 +104,39 @@ def customer_totals(stream: DataFrame, table: str, checkpoint: str, available_no
     return _run(totals.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, available_now)
 
 
+def credit_limit_alerts(stream: DataFrame, table: str, checkpoint: str, limit: float, available_now: bool = True) -> StreamingQuery:
+    """Append an alert (customer_id, month) to ``table`` once a customer's cost within a calendar month passes ``limit``.
+
+    Every distinct record counts once, in the UTC month in which the call was made, however late or
+    often it arrives.  Only costs above zero count, so a sum never falls and an alert is never
+    withdrawn.  Costs are rounded to whole cents and added exactly; an infinite cost, or one of more
+    than 26 digits, passes every limit.  Each trigger looks at the customers of its own rows and
+    writes its alerts to a partition of its own, which a replay after a stop writes again.
+    """
+    spark = stream.sparkSession
+    use_disk_state(spark)
+    cost = F.round("cost_usd", 2)
+    costs = (
+        enrich(valid_duration_filter(normalize(stream)))
+        .where("customer_id is not null and call_start is not null and cost_usd > 0 and not isnan(cost_usd)")
+        .select("record_hash", "customer_id", F.trunc(utc_date("call_start"), "month").alias("month"), cost.try_cast("decimal(28,2)").alias("cost"))
+        .dropDuplicates(["record_hash"])
+    )
+    sums = costs.groupBy("customer_id", "month").agg(F.sum("cost").alias("cost"), F.max(F.col("cost").isNull()).alias("boundless"))
+
+    def alert(batch: DataFrame, epoch_id: int) -> None:
+        above = batch.where(F.col("boundless") | (F.col("cost") > F.lit(Decimal(str(limit))))).select("customer_id", "month")
+        if rsession.path_exists(spark, table):
+            given = spark.read.schema("customer_id string, month date, epoch bigint").parquet(table).where(F.col("epoch") != epoch_id)
+            above = above.join(given, ["customer_id", "month"], "left_anti")
+        (
+            above.withColumn("epoch", F.lit(epoch_id).cast("bigint")).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(table)
+        )
+
+    return _run(sums.writeStream.outputMode("update").foreachBatch(alert), checkpoint, available_now)
+
+
 def quality_counters(stream: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Row reconciliation counters kept current while rows stream in.
 

@@ -73,3 +73,13 @@ def test_dedup_loses_no_record_when_files_land_out_of_order(spark, scratch):
     kept = [r["record_hash"] for r in spark.read.parquet(table).collect()]
     expected = {r["record_hash"] for r in silver_detail(batch(spark)).collect()}
     assert set(kept) == expected and len(kept) == 2 * len(expected)
+
+
+def test_credit_alerts_are_given_once(spark, scratch):
+    # U1 owes 3 dollars for a call that arrives twice.
+    for limit, expected in ((3, []), (2.99, [("U1", "2026-10-01")]), (0.2, [("U1", "2026-10-01"), ("U2", "2026-10-01")])):
+        root = f"{scratch}/{limit}"
+        os.makedirs(root)
+        run_twice(spark, root, lambda s, c: streams.credit_limit_alerts(s, f"{root}/alerts", c, limit))
+        alerts = spark.read.schema("customer_id string, month date, epoch bigint").parquet(f"{root}/alerts")
+        assert sorted((r["customer_id"], r["month"].isoformat()) for r in alerts.collect()) == expected

@@ -12,6 +12,7 @@ from callrefinery.contract import RAW_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 from callrefinery.operators.comparison import compare_silver
 from callrefinery.operators.rollup import customer_rollup
 from callrefinery.operators.silver import silver_detail
+from callrefinery.operators.silver_table import hash_mismatches, repaired, rule_violations
 from callrefinery.plans import merge, recall, replace
 from callrefinery.plans import silver_tables as stored
 from callrefinery.sources.tables import call_records, silver_calls
@@ -145,3 +146,28 @@ def test_comparison_treats_null_and_nan_as_values(spark):
     b = [{**blank, "record_hash": "1", "cost_usd": float("nan")}, {**blank, "record_hash": "2", "cost_usd": -0.0}, {**blank, "record_hash": "3", "call_id": "", "cost_usd": float("nan")}]
     got = compare_silver(spark.createDataFrame(a, SILVER_SCHEMA), spark.createDataFrame(b, SILVER_SCHEMA)).collect()
     assert [tuple(r) for r in got] == [("3", "changed", ["call_id", "cost_usd"])]
+
+
+@pytest.mark.parametrize("by_date", [False, True])
+def test_repair_of_an_old_silver_table(spark, odd, scratch, monkeypatch, by_date):
+    table = os.path.join(scratch, "silver")
+    # Deliberately damaged rows: padded ids, lower-case codes, fractions of a second, stale fingerprints.
+    old = silver_calls(spark, odd).select(*SILVER_COLUMNS)
+    damaged = old.withColumns({
+        "call_id": F.concat(F.lit(" "), "call_id"), "call_type": F.lower("call_type"), "record_hash": F.lit("old"),
+        "call_start": F.col("call_start") + F.expr("INTERVAL 0.25 SECOND"), "source_file": F.concat("source_file", F.lit("~")),
+    })
+    writer = old.unionByName(damaged).write
+    (writer.partitionBy("ingestion_date") if by_date else writer).parquet(table)
+    before = rows(spark.read.schema(SILVER_SCHEMA).parquet(table))
+    with monkeypatch.context() as patch:
+        stop_at(patch, 0)
+        with pytest.raises(Stopped):
+            merge.repair_silver(spark, table)
+    assert sum(before.values()) == 2 * old.count()
+    first = merge.repair_silver(spark, table)
+    assert rule_violations(first).count() == hash_mismatches(first).count() == 0
+    once = rows(first)
+    assert once == rows(repaired(old)) and max(once.values()) == 1
+    assert rows(merge.repair_silver(spark, table)) == once
+    assert any(name.startswith("ingestion_date=") for name in os.listdir(table)) == by_date
