@@ -15,6 +15,7 @@ the forward scores as exact heuristics, and their paths are combined.
 
 from __future__ import annotations
 
+import bisect
 import heapq
 import itertools
 import os
@@ -104,31 +105,50 @@ def decode(ids, pieces: Pieces) -> str:
     return out.decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
 
-def best_paths(edges: list[list[tuple[int, float, object]]], forward: list[float], n: int) -> list[tuple[float, list]]:
+def best_paths(edges, forward: list[float], n: int) -> list[tuple[float, list]]:
     """The n best paths from node 0 to the last node: (score, edge labels).
 
     ``edges[e]`` lists (start, score, label) of the edges that end at node e.  The search
-    runs backwards; the forward score of a node is exactly what remains to its left, so
-    complete paths leave the queue in order of their scores.
+    runs backwards; the forward score of a node is exactly what remains to its left, so a
+    partial path is ranked by what it loses against the best path.  Following the best edges
+    loses exactly nothing, and of equal losses the one nearest to the start goes on, so each
+    path is completed without looking at the others.  Every partial path waiting leads to a
+    path of its own with that loss, so no more than the n best have to wait.
     """
-    count = itertools.count()
-    queue = [(-forward[-1], next(count), len(forward) - 1, 0.0, ())]
+    waiting = [(0.0, len(forward) - 1, 0, ())]
+    count = itertools.count(1)
     found = []
-    while queue and len(found) < n:
-        _, _, node, behind, path = heapq.heappop(queue)
+    while waiting and len(found) < n:
+        loss, node, _, path = waiting.pop(0)
         if not node:
             labels = []
             while path:
                 label, path = path
                 labels.append(label)
-            found.append((behind, labels))
+            found.append((forward[-1] - loss, labels))
             continue
         for start, score, label in edges[node]:
-            total = behind + score
-            heapq.heappush(queue, (-(total + forward[start]), next(count), start, total, (label, path)))
+            total = loss + (forward[node] - (forward[start] + score))
+            if len(waiting) < n - len(found) or total < waiting[-1][0]:
+                bisect.insort(waiting, (total, start, next(count), (label, path)))
+                del waiting[n - len(found) :]
     return found
 
 
+class _Incoming:
+    """The edges into each node of one word, made when they are asked for."""
+
+    def __init__(self, bounds: list[int], begin: list[int], score: list[float], ids: list[int], first: int, words: _Words):
+        self.bounds, self.begin, self.score, self.ids, self.first, self.bytes = bounds, begin, score, ids, first, words.bytes
+
+    def __getitem__(self, node: int) -> list[tuple[int, float, list[int]]]:
+        at = node + self.first
+        return [
+            (self.begin[k] - self.first, self.score[k], [self.ids[k]] if self.ids[k] >= 0 else self.bytes[at])
+            for k in range(self.bounds[at], self.bounds[at + 1])
+        ]
+
+
 class _Words:
     """Lattices of several words side by side: their edges, forward scores and second-best gaps.
 
@@ -174,6 +194,10 @@ class _Words:
         self.best[self.first] = 0
         # Edges of one turn start equally far into their words and are equally long: no two end at one node.
         cuts = [0, *(np.flatnonzero(np.diff(turn)) + 1).tolist(), len(turn)]
+        if len(turn) < 8 * len(cuts):
+            # Few words side by side, as with a very long one: plain steps are faster than short arrays.
+            self._follow(second, begin.tolist(), width.tolist(), score.tolist(), ids.tolist())
+            cuts = []
         for a, b in zip(cuts, cuts[1:]):
             i, end = begin[a:b], begin[a:b] + width[a]
             one, two, top, next_ = self.best[i] + score[a:b], second[i] + score[a:b], self.best[end], second[end]
@@ -185,6 +209,17 @@ class _Words:
         self.gap = self.score - second[self.last]
         self.edges = begin, width, ids, score
 
+    def _follow(self, second: np.ndarray, *edges: list) -> None:
+        """Forward scores, one edge after the other."""
+        best, other, widths, pieces = (x.tolist() for x in (self.best, second, self.width, self.id))
+        for i, width, score, piece in zip(*edges):
+            end, one = i + width, best[i] + score
+            top = best[end]
+            other[end] = max(min(top, one), other[end], other[i] + score)
+            if one > top:
+                best[end], widths[end], pieces[end] = one, width, piece
+        self.best[:], second[:], self.width[:], self.id[:] = best, other, widths, pieces
+
     def paths(self) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the best paths, one word after the other, and how many each word has."""
         passed = np.zeros(len(self.best), bool)
@@ -208,13 +243,13 @@ class _Words:
 
     def several(self, n: int) -> list[list[tuple[float, list[int]]]]:
         """The n best paths of every word: (score, ids)."""
-        into: list[list] = [[] for _ in self.best]
-        for begin, width, piece, score in zip(*(x.tolist() for x in self.edges)):
-            into[begin + width].append((begin, score, [piece] if piece >= 0 else self.bytes[begin + 1]))
+        begin, width, ids, score = self.edges
+        order = np.argsort(begin + width, kind="stable")
+        bounds = np.searchsorted((begin + width)[order], np.arange(len(self.best) + 1)).tolist()
+        begin, ids, score = (x[order].tolist() for x in (begin, ids, score))
         out = []
         for a, b in zip(self.first.tolist(), self.last.tolist()):
-            edges = [[(start - a, score, ids) for start, score, ids in into[k]] for k in range(a, b + 1)]
-            found = best_paths(edges, self.best[a : b + 1].tolist(), n)
+            found = best_paths(_Incoming(bounds, begin, score, ids, a, self), self.best[a : b + 1].tolist(), n)
             out.append([(score, [p for part in parts for p in part]) for score, parts in found])
         return out
 

@@ -1,6 +1,7 @@
 """Text operators on small made-up rows: nulls, empty and long texts, repeats, empty tables, extra columns."""
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -167,3 +168,13 @@ def test_pseudo_likelihood_learns_from_both_sides(spark, docs):
     assert len(scored) == 12 and (scored[5].n_words, scored[5].log_likelihood) == (0, 0.0) and scored[10].n_words == 30_000
     assert scored[1].log_likelihood == pytest.approx(scored[2].log_likelihood)
     assert pseudo_likelihood.pseudo_likelihood(empty(docs)).count() == 0
+
+
+def test_one_very_long_word_is_segmented():
+    model = pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL))
+    rng = random.Random(4)
+    text = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz0123456789") for _ in range(100_000))
+    ways = pieces.segment([text], model, 3)[0]
+    assert len({tuple(ids) for _, ids in ways}) == 3 and [s for s, _ in ways] == sorted((s for s, _ in ways), reverse=True)
+    for score, ids in ways:
+        assert pieces.decode(ids.tolist(), model) == text and score == pytest.approx(model.score[ids].sum())
