@@ -1,7 +1,8 @@
 """Licence scans: notices and licence files matched to templates, and inherited down the directory tree.
 
-Every line of a file that speaks of a licence, and the whole text of a licence file, is
-compared with known notices by the cosine of sparse TF-IDF vectors.  A file without a
+Every line and comment block of a file that speaks of a licence, and the whole text of a
+licence file, is compared with known notices and licence texts by the cosine of sparse
+TF-IDF vectors.  A file without a
 match takes the licence of the nearest directory above it (its own first) that has a
 licence file.  Lines, words and directories are ordinary rows, joined and grouped by
 Spark; only the templates, a short list, are shared with every task.
@@ -17,8 +18,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .licence_texts import TEXTS
+
 Templates = Sequence[tuple[str, str]]
-#: Usual short notices, each after its SPDX identifier.
+#: Usual short notices and whole texts, each after its SPDX identifier.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
@@ -37,11 +40,16 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under Creative Commons Attribution ShareAlike CC BY SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("Proprietary", "All rights reserved."),
+    *TEXTS,
 )
+#: Counts only where no other licence matches, as many open licences say it too.
+RESERVED = "Proprietary"
 SIMILARITY = 0.6
 
 _SPEAKS = r"(?i)licen[cs]e|copyright|rights reserved|spdx|public domain|hereby granted|redistribution|creative commons"
 _WORD = r"[\p{L}]+|\d+(?:\.\d+)?"
+#: Adjoining lines that begin with a comment mark.
+_COMMENT = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|<!--|%)[^\n]*+\n?+)++"
 #: Base names of files that hold the licence of their directory.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([._-][^/]*)?$"
 
@@ -66,7 +74,8 @@ def matched_licences(files: DataFrame, templates: Templates = TEMPLATES, similar
     """(path, licence, similarity) of the best match in each file of (path, text) that has one."""
     spark = files.sparkSession
     whole = _name(F.col("path")).rlike(LICENCE_FILE)
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_SPEAKS))
+    parts = F.concat(F.split("text", "\n"), F.regexp_extract_all("text", F.lit(_COMMENT), F.lit(0)))
+    lines = F.filter(parts, lambda part: part.rlike(_SPEAKS))
     passages = files.select("path", F.explode(F.when(whole, F.array_append(lines, F.col("text"))).otherwise(lines)).alias("passage")).distinct()
     weights, unknown = _template_weights(templates)
     table = spark.createDataFrame(weights, "word string, idf double, shares array<double>")
@@ -82,10 +91,14 @@ def matched_licences(files: DataFrame, templates: Templates = TEMPLATES, similar
         F.sqrt(F.sum(F.col("weight") ** 2)).alias("size"),
         *(F.coalesce(F.sum(F.col("weight") * F.col("shares")[i]), F.lit(0.0)).alias(f"t{i}") for i in range(len(names))),
     )
-    # Equal similarities go to the template listed first.
-    best = F.array_max(F.array(*(F.struct((F.col(f"t{i}") / F.col("size")).alias("similarity"), F.lit(-i).alias("order"), F.lit(n).alias("licence")) for i, n in enumerate(names))))
+    # Equal similarities go to the template listed first; null where no template is similar enough.
+    cosines = [F.col(f"t{i}") / F.col("size") for i in range(len(names))]
+    best = F.array_max(F.array(*(
+        F.when(cosine >= similarity, F.struct(F.lit(name != RESERVED).alias("named"), cosine.alias("similarity"), F.lit(-i).alias("order"), F.lit(name).alias("licence")))
+        for i, (name, cosine) in enumerate(zip(names, cosines))
+    )))
     return (
-        sums.select("path", best.alias("best")).where(F.col("best.similarity") >= similarity)
+        sums.select("path", best.alias("best")).where("best is not null")
         .groupBy("path").agg(F.max("best").alias("best"))
         .select("path", F.col("best.licence").alias("licence"), F.col("best.similarity").alias("similarity"))
     )
