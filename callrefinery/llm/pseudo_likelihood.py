@@ -6,9 +6,9 @@ document's score is the sum of these conditional log-probabilities over all its
 
 Frequent words have classes of their own, others share a class by their last two bytes.
 Word counts and training cover every document.  In each training round each task starts
-from the same weights, runs stochastic gradient steps over its own documents, masking
-every eighth word, and the results are averaged by the number of words seen, so only
-weights and counts ever leave a task.
+from the same weights, runs stochastic gradient steps over its own documents, and the
+results are averaged by the number of words seen, so only weights and counts ever leave a
+task.  Over all rounds every word is masked and predicted exactly once.
 """
 
 from __future__ import annotations
@@ -30,8 +30,6 @@ WORDS = 1 << 12
 HIDDEN = 32
 #: Places before and after the masked one.
 AROUND = (-2, -1, 1, 2)
-#: One word in so many is masked in a training round.
-MASKED = 8
 ROUNDS = 2
 _BATCH = 2048
 _SHAPES = {"inputs": (len(AROUND), EDGE + 1, HIDDEN), "bias": (HIDDEN,), "outputs": (HIDDEN, EDGE), "base": (EDGE,)}
@@ -160,7 +158,7 @@ def train(words: DataFrame, rounds: int = ROUNDS, rate: float = 0.05) -> tuple[C
             own, speed, seen_words = start.copy(), np.full(len(start), 1e-4, np.float32), 0
             for batch in batches:
                 for _, _, ids, places in _sequences(batch.column(0)):
-                    masked = places[(turn * MASKED // 2) % MASKED :: MASKED]
+                    masked = places[turn::rounds]
                     _train(known.classes(ids), masked, own, speed, rate)
                     seen_words += len(masked)
             if seen_words:
