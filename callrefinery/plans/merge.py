@@ -15,21 +15,22 @@ or small files have piled up.
 
 from __future__ import annotations
 
-from datetime import datetime, time, timedelta, timezone
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session as rsession
 from ..contract import SILVER_COLUMNS, SILVER_SCHEMA
 from ..functions import utc_date
 from ..operators import silver_table
+from ..operators.normalize import normalize
 from ..operators.silver import silver_detail
 from . import replace
 
 #: Tables that this module creates are partitioned by the ingestion date.  The fingerprint
 #: covers that date, so a merge reads the stored keys of its own dates only.
 DATE = "ingestion_date"
+#: How Spark names the partition of a null date.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _stored(spark: SparkSession, table: str) -> DataFrame:
@@ -45,50 +46,63 @@ def read_silver(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+def _stored_dates(spark: SparkSession, table: str, parts: list[str], dates: list | None) -> DataFrame | None:
+    """The stored rows of some ingestion dates, without listing the other dates' files; None if there are none."""
+    wanted = {f"{DATE}={d.isoformat() if d else NO_DATE}" for d in dates or []}
+    paths = [f"{table.rstrip('/')}/{name}" for name in parts if name in wanted]
+    return spark.read.schema(SILVER_SCHEMA).option("basePath", table).parquet(*paths).select(*SILVER_COLUMNS) if paths else None
+
+
 def _append(rows: DataFrame, table: str, by_date: bool) -> None:
-    if by_date:
-        # Spark splits a large date over several tasks and joins small ones.
-        rows.hint("rebalance", DATE).write.mode("append").partitionBy(DATE).parquet(table)
-    else:
-        rows.write.mode("append").parquet(table)
+    write = rows.write.mode("append")
+    (write.partitionBy(DATE) if by_date else write).parquet(table)
 
 
 def _is_dated(spark: SparkSession, table: str) -> bool:
     return any(is_dir and name.startswith(f"{DATE}=") for name, _, is_dir in rsession.list_dir(spark, table))
 
 
-def merge_silver(spark: SparkSession, table: str, updates: DataFrame) -> dict:
+def merge_silver(spark: SparkSession, table: str, updates: DataFrame, dates: list | None = None) -> dict:
     """Upsert silver rows (one per record_hash) into the Parquet table at ``table``.
 
     A missing or empty table is begun, partitioned by ingestion date; a given table
-    keeps its layout.  Returns counts of inserted and replaced rows.
+    keeps its layout.  ``dates`` names the ingestion dates of ``updates`` (null is a date of
+    its own) where the caller knows them; otherwise they are looked up first.  Returns counts
+    of inserted and replaced rows.
     """
     rsession.prepare(spark)
-    updates = updates.select(*SILVER_COLUMNS).persist()
+    updates = updates.select(*SILVER_COLUMNS)
+    parts = [n for n, _, _ in rsession.list_dir(spark, table) if not n.startswith(("_", "."))]
+    dated = not parts or _is_dated(spark, table)
     held = []
     try:
-        parts = [n for n, _, _ in rsession.list_dir(spark, table) if not n.startswith(("_", "."))]
-        if not parts:
-            counts = {"inserted": updates.count(), "replaced": 0}
-            if counts["inserted"]:
-                _append(updates, table, by_date=True)
-            return counts
-        dated = _is_dated(spark, table)
-        stored = _stored(spark, table)
-        if dated:
-            # A few dates per batch; null is a date of its own.
+        if dated and parts and dates is None:
+            updates = updates.persist()
+            held.append(updates)
             dates = [r[0] for r in updates.select(DATE).distinct().collect()]
-            stored = stored.where(F.col(DATE).isin([d for d in dates if d]) | (F.col(DATE).isNull() & F.lit(None in dates)))
-        known = stored.groupBy("record_hash").agg(F.min("source_file").alias("_stored_file"))
-        joined = updates.join(known, "record_hash", "left")
-        fresh = joined.where(F.col("_stored_file").isNull() | (F.col("source_file") < F.col("_stored_file"))).persist()
-        held.append(fresh)
-        seen = fresh.agg(F.count("*").alias("n"), F.count("_stored_file").alias("replaced")).first()
-        if seen["n"]:
-            _append(fresh.select(*SILVER_COLUMNS), table, dated)
-        return {"inserted": seen["n"] - seen["replaced"], "replaced": seen["replaced"]}
+        stored = _stored_dates(spark, table, parts, dates) if dated else _stored(spark, table)
+        if stored is None:
+            fresh = updates.withColumn("_stored_file", F.lit(None).cast("string"))
+        else:
+            known = stored.groupBy("record_hash").agg(F.min("source_file").alias("_stored_file"))
+            joined = updates.join(known, "record_hash", "left")
+            fresh = joined.where(F.col("_stored_file").isNull() | (F.col("source_file") < F.col("_stored_file")))
+        if dated:
+            # Spark splits a large date over several tasks and joins small ones.
+            fresh = fresh.hint("rebalance", DATE)
+        else:
+            # An empty write would leave an empty file here.
+            fresh = fresh.persist()
+            held.append(fresh)
+            if fresh.isEmpty():
+                return {"inserted": 0, "replaced": 0}
+        # Counted while they are written, so that the rows are worked out once.
+        seen = Observation()
+        fresh = fresh.observe(seen, F.count("*").alias("n"), F.count("_stored_file").alias("replaced"))
+        _append(fresh.select(*SILVER_COLUMNS), table, dated)
+        return {"inserted": seen.get["n"] - seen.get["replaced"], "replaced": seen.get["replaced"]}
     finally:
-        for frame in (*held, updates):
+        for frame in held:
             frame.unpersist()
 
 
@@ -155,22 +169,27 @@ def backfill_by_day(spark: SparkSession, raw: DataFrame, table: str) -> DataFram
     """Rebuild silver day by day: the bronze rows of each landing day, oldest first, become
     silver rows that are merged into the table built so far.
 
-    A marker per finished day is written after its merge; a restart skips
-    marked days and resumes at the first unfinished one.  Rerunning a day
-    changes nothing, as the merge is idempotent.
+    The rows are first laid out by landing day, so each day reads its own rows only.  A marker
+    per finished day is written after its merge; a restart skips marked days and resumes at the
+    first unfinished one.  Rerunning a day changes nothing, as the merge is idempotent.
     """
     rsession.prepare(spark)
-    tagged = raw.withColumn("_day", utc_date("landed_at"))
-    days = [r["_day"] for r in tagged.select("_day").distinct().orderBy("_day").collect()]
     progress = f"{table.rstrip('/')}_progress"
-    for day in days:
-        marker = f"{progress}/{day.isoformat()}.done"
-        if rsession.path_exists(spark, marker):
-            continue
-        start = datetime.combine(day, time.min, tzinfo=timezone.utc)
-        # A range on landed_at itself, so Parquet statistics can skip other days' row groups.
-        in_day = (F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(start + timedelta(days=1)))
-        rows = raw.where(in_day).drop("landed_at")
-        merge_silver(spark, table, silver_detail(rows))
-        rsession.write_text(spark, marker, day.isoformat())
+    done = {name.removesuffix(".done") for name, _, _ in rsession.list_dir(spark, progress)}
+    tagged = raw.withColumn("_day", utc_date("landed_at").cast("string")).drop("landed_at")
+    if done:
+        tagged = tagged.where(~F.col("_day").isin(*done))
+    by_day = rsession.scratch_path(spark, "landing-days")
+    try:
+        tagged.hint("rebalance", "_day").write.partitionBy("_day").parquet(by_day)
+        rows = spark.read.schema(tagged.schema).parquet(by_day)
+        dates: dict[str, list] = {}
+        for day, date in normalize(rows, keep=("_day",)).select("_day", DATE).distinct().collect():
+            dates.setdefault(day, []).append(date)
+        for day in sorted(dates):
+            bronze = spark.read.schema(raw.drop("landed_at").schema).parquet(f"{by_day}/_day={day}")
+            merge_silver(spark, table, silver_detail(bronze), dates[day])
+            rsession.write_text(spark, f"{progress}/{day}.done", day)
+    finally:
+        rsession.delete_own(spark, by_day)
     return read_silver(spark, table)

@@ -8,6 +8,8 @@ from datetime import datetime, timezone
 
 import pytest
 
+from pyspark.sql import functions as F
+
 import plain_python as model
 from callrefinery.contract import RAW_SCHEMA, SILVER_COLUMNS
 from callrefinery.operators.rollup import customer_rollup
@@ -264,6 +266,23 @@ def test_backfill_by_day_equals_silver(spark, scratch):
     assert again == got
 
 
+def test_backfill_reads_the_bronze_rows_once_however_many_days_there_are(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(value):
+        read.add(1)
+        return value
+
+    raw = spark.createDataFrame(
+        [tuple(R1) + (f"{d}.csv", datetime(2026, 10, 1 + d, 12, tzinfo=timezone.utc)) for d in range(4)],
+        RAW_SCHEMA + ", landed_at timestamp",
+    )
+    counted = raw.withColumn("call_id", F.udf(count, "string").asNondeterministic()("call_id"))
+    got = merge.backfill_by_day(spark, counted, os.path.join(scratch, "once")).collect()
+    assert [r["source_file"] for r in got] == ["0.csv"]
+    assert read.value == 4
+
+
 def test_csv_copy_reads_back_equal(spark, scratch):
     silver = silver_detail(bronze(spark, [(R1, "a.csv"), (R2, "a.csv"), (R4, "b.csv")]))
     rollup = customer_rollup(silver)
