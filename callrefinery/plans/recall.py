@@ -32,8 +32,11 @@ NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _copies(raw: DataFrame) -> DataFrame:
-    """One silver-shaped row per record and file, combined map-side."""
-    rows = enrich(valid_duration_filter(normalize(raw, CALLS)), CALLS)
+    """One silver-shaped row per record and file, combined map-side.
+
+    Until the rows are written the fingerprint is kept as bytes, half as long as its text.
+    """
+    rows = enrich(valid_duration_filter(normalize(raw, CALLS)), CALLS).withColumn("record_hash", F.unhex("record_hash"))
     others = [c for c in SILVER_COLUMNS if c not in ("record_hash", "source_file")]
     kept = rows.groupBy("record_hash", "source_file").agg(F.min(F.struct(*others)).alias("row"))
     return kept.select("record_hash", "source_file", "row.*")
@@ -45,8 +48,18 @@ def _first(copies: DataFrame) -> DataFrame:
     return copies.select(*SILVER_COLUMNS, (F.row_number().over(by_file) == 1).alias("first"))
 
 
-def _write(rows: DataFrame, path: str) -> None:
-    rows.select(*SILVER_COLUMNS).hint("rebalance", DATE).write.partitionBy(DATE).parquet(path)
+def _write(copies: DataFrame, store: str) -> None:
+    """Write the first rows to the silver table of a new store and the others to its other copies, in one pass."""
+    spark = copies.sparkSession
+    dealt = copies.withColumn("table", F.when(F.col("first"), F.lit(CALL_TABLE)).otherwise(F.lit(COPY_TABLE))).drop("first")
+    text = F.lower(F.hex("record_hash"))
+    dealt.hint("rebalance", "table", DATE).withColumn("record_hash", text).write.partitionBy("table", DATE).parquet(store)
+    for table in (CALL_TABLE, COPY_TABLE):
+        written = f"{store}/table={table}"
+        if not rsession.path_exists(spark, written):
+            rsession.mkdirs(spark, f"{store}/{table}")
+        elif not rsession.rename(spark, written, f"{store}/{table}"):
+            raise OSError(f"could not rename {written}")
 
 
 def _read(spark: SparkSession, store: str, table: str) -> DataFrame:
@@ -69,9 +82,7 @@ def store_calls(spark: SparkSession, raw: DataFrame, store: str) -> None:
     """Build a call store from bronze rows, in the place of whatever is at ``store``."""
     rsession.prepare(spark)
     staged = rsession.beside(store, "staged")
-    copies = stored(_first(_copies(raw)), "copies")
-    _write(copies.where("first"), f"{staged}/{CALL_TABLE}")
-    _write(copies.where(~F.col("first")), f"{staged}/{COPY_TABLE}")
+    _write(_first(_copies(raw)), staged)
     customer_rollup(_read(spark, staged, CALL_TABLE)).write.parquet(f"{staged}/{ROLLUP_TABLE}")
     replace.replace_folder(spark, store, staged)
 
@@ -86,17 +97,21 @@ def recall_files(spark: SparkSession, store: str, files: DataFrame) -> int:
     rsession.prepare(spark)
     replace.settle(spark, store)
     files = files.select("source_file").where(F.col("source_file").isNotNull()).distinct()
-    both = _read(spark, store, CALL_TABLE).unionByName(_read(spark, store, COPY_TABLE))
+    calls, copies = _read(spark, store, CALL_TABLE), _read(spark, store, COPY_TABLE)
     # One row per date that the files touch.
-    dates = [r[0] for r in both.join(files, "source_file", "left_semi").select(DATE).distinct().collect()]
+    dates = [r[0] for r in calls.unionByName(copies).join(files, "source_file", "left_semi").select(DATE).distinct().collect()]
     if not dates:
         return 0
     touched = F.coalesce(F.col(DATE).isin([d for d in dates if d]), F.lit(None in dates))
-    left = stored(_first(both.where(touched).join(files, "source_file", "left_anti")), "left-copies")
     staged = rsession.beside(store, "staged")
-    _write(left.where("first"), f"{staged}/{CALL_TABLE}")
-    _write(left.where(~F.col("first")), f"{staged}/{COPY_TABLE}")
-    corrected = _read(spark, store, CALL_TABLE).where(~touched).unionByName(left.where("first").select(*SILVER_COLUMNS))
+    # Only a record that loses its row needs another: the first of the copies that are left.
+    as_bytes = F.unhex("record_hash").alias("record_hash")
+    lost = calls.where(touched).join(files, "source_file", "left_semi").select(as_bytes, F.lit(True).alias("lost"))
+    left = _first(copies.where(touched).join(files, "source_file", "left_anti").withColumn("record_hash", as_bytes))
+    _write(left.join(lost, "record_hash", "left").select(*SILVER_COLUMNS, (F.col("first") & F.col("lost").isNotNull()).alias("first")), staged)
+    # All other rows stay under their date, so they are copied without being dealt out anew.
+    calls.where(touched).join(files, "source_file", "left_anti").write.mode("append").partitionBy(DATE).parquet(f"{staged}/{CALL_TABLE}")
+    corrected = _read(spark, store, CALL_TABLE).where(~touched).unionByName(_read(spark, staged, CALL_TABLE))
     customer_rollup(corrected).write.parquet(f"{staged}/{ROLLUP_TABLE}")
 
     aside = rsession.beside(store, "replaced")

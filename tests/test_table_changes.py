@@ -49,6 +49,13 @@ def stop_at(monkeypatch, number):
     monkeypatch.setattr(rsession, "rename", rename)
 
 
+def test_call_store_is_written_without_an_intermediate_copy(spark, odd, scratch, monkeypatch):
+    monkeypatch.setattr(recall, "stored", None)
+    store = os.path.join(scratch, "direct")
+    recall.store_calls(spark, call_records(spark, odd), store)
+    assert sorted(n for n in os.listdir(store) if n[0] not in "._") == ["cdr_calls", "customer_aggregates", "other_copies"]
+
+
 def test_recall_leaves_the_table_of_the_other_files(spark, odd, scratch):
     store = os.path.join(scratch, "calls")
     raw = call_records(spark, odd)
