@@ -60,6 +60,8 @@ def test_totals_and_counters_equal_batch(spark, scratch):
     state = os.path.join(scratch, "state")
     run_twice(spark, os.path.join(scratch, "c"), lambda s, c: streams.quality_counters(s, state, c))
     assert spark.read.parquet(f"{state}/counters").collect()[0] == row_reconciliation(batch(spark)).collect()[0]
+    # The counters add up changes; they do not read the silver rows again.
+    assert not [f for f in streams.counters(spark, state).inputFiles() if "/silver/" in f]
 
 
 def test_dedup_loses_no_record_when_files_land_out_of_order(spark, scratch):
