@@ -345,3 +345,17 @@ def test_file_stream_takes_odd_names_and_empty_files(spark, scratch):
     assert Counter(r["source_file"] for r in spark.read.parquet(f"{scratch}/raw").collect()) == {"a%20b.csv": 1, "x#y.csv": 2}
     audits = {r["file_name"]: len(r["missing_columns"]) for r in spark.read.parquet(f"{scratch}/audit").collect()}
     assert audits == {"a%20b.csv": 0, "x#y.csv": 0, "empty.csv": 10}
+
+
+def test_file_stream_lists_its_folder_once_in_a_run(spark, scratch, monkeypatch):
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    for name in ("a.csv", "b.csv", "c.csv"):
+        write(folder, name, H, [R2])
+    open(os.path.join(folder, "empty.csv"), "w").close()
+    listings, listed = [], rsession.glob_files
+    monkeypatch.setattr(rsession, "glob_files", lambda *args: listings.append(args) or listed(*args))
+    file_streams.ingest_stream(spark, folder, f"{scratch}/raw", f"{scratch}/audit", f"{scratch}/checkpoint", files_per_trigger=1).awaitTermination()
+    assert spark.read.parquet(f"{scratch}/raw").select("epoch").distinct().count() == 3
+    assert spark.read.parquet(f"{scratch}/audit").count() == 4
+    assert len(listings) == 1
