@@ -32,7 +32,8 @@ HIDDEN = 32
 AROUND = (-2, -1, 1, 2)
 ROUNDS = 2
 _BATCH = 2048
-_SHAPES = {"inputs": (len(AROUND), EDGE + 1, HIDDEN), "bias": (HIDDEN,), "outputs": (HIDDEN, EDGE), "base": (EDGE,)}
+#: The last row of the outputs belongs to a hidden value that is always 1.
+_SHAPES = {"inputs": (len(AROUND), EDGE + 1, HIDDEN), "bias": (HIDDEN,), "outputs": (HIDDEN + 1, EDGE)}
 _SIZES = [int(np.prod(s)) for s in _SHAPES.values()]
 
 
@@ -98,36 +99,43 @@ def _unpack(weights: np.ndarray) -> list[np.ndarray]:
 def _start(classes: Classes) -> np.ndarray:
     random = np.random.default_rng(3)
     weights = random.normal(0, 0.1, sum(_SIZES)).astype(np.float32)
-    _unpack(weights)[3][:] = classes.base
+    _unpack(weights)[2][-1] = classes.base
     return weights
 
 
 def _hidden(seen: np.ndarray, places: np.ndarray, inputs: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    return np.tanh(sum(inputs[i][seen[places + k]] for i, k in enumerate(AROUND)) + bias)
+    hidden = np.ones((len(places), HIDDEN + 1), np.float32)
+    hidden[:, :-1] = np.tanh(sum(inputs[i].take(seen[places + k], 0) for i, k in enumerate(AROUND)) + bias)
+    return hidden
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(1, keepdims=True))
+def _exp_scores(scores: np.ndarray) -> np.ndarray:
+    """Turn class scores, less each row's highest, into their exponentials in place; returns the rows' sums."""
+    np.exp(scores, out=scores)
+    return scores @ np.ones(EDGE, np.float32)
 
 
 def _train(seen: np.ndarray, places: np.ndarray, weights: np.ndarray, speed: np.ndarray, rate: float) -> None:
-    """Adaptive gradient steps on masked places, changing ``weights`` and ``speed``."""
-    inputs, bias, outputs, base = _unpack(weights)
+    """Adaptive gradient steps on masked places, changing ``weights`` and ``speed``.
+
+    The scores of all classes are by far the largest array, so they are changed in place.
+    """
+    inputs, bias, outputs = _unpack(weights)
+    change = np.empty_like(weights)
+    d_inputs, d_bias, d_outputs = _unpack(change)
+    cells = np.arange(d_inputs[0].size).reshape(d_inputs[0].shape)
     for a in range(0, len(places), _BATCH):
         at = places[a : a + _BATCH]
         hidden = _hidden(seen, at, inputs, bias)
-        error = np.exp(_log_softmax(hidden @ outputs + base))
-        error[np.arange(len(at)), seen[at]] -= 1
-        error /= len(at)
-        back = (error @ outputs.T) * (1 - hidden**2)
-        change = np.zeros_like(weights)
-        d_inputs, d_bias, d_outputs, d_base = _unpack(change)
+        error = hidden @ outputs
+        error -= error.max(1, keepdims=True)
+        error /= (_exp_scores(error) * len(at))[:, None]
+        error[np.arange(len(at)), seen[at]] -= 1 / len(at)
+        back = (error @ outputs[:-1].T) * (1 - hidden[:, :-1] ** 2)
+        d_bias[:], d_outputs[:] = back.sum(0), (error.T @ hidden).T
+        flat = back.ravel().astype(np.float64)
         for i, k in enumerate(AROUND):
-            which = np.zeros((len(at), EDGE + 1), np.float32)
-            which[np.arange(len(at)), seen[at + k]] = 1
-            d_inputs[i] = which.T @ back
-        d_bias[:], d_outputs[:], d_base[:] = back.sum(0), hidden.T @ error, error.sum(0)
+            d_inputs[i] = np.bincount(cells.take(seen[at + k], 0).ravel(), flat, cells.size).reshape(cells.shape)
         speed += change**2
         weights -= rate * change / (np.sqrt(speed) + 1e-6)
 
@@ -178,7 +186,7 @@ def score_words(words: DataFrame, classes: Classes, weights: np.ndarray) -> Data
     shared = words.sparkSession.sparkContext.broadcast((classes, weights))
 
     def score(batches):
-        known, (inputs, bias, outputs, base) = shared.value[0], _unpack(shared.value[1])
+        known, (inputs, bias, outputs) = shared.value[0], _unpack(shared.value[1])
         for batch in batches:
             sizes, sums = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
             for first, size, ids, places in _sequences(batch.column("words")):
@@ -186,10 +194,10 @@ def score_words(words: DataFrame, classes: Classes, weights: np.ndarray) -> Data
                 found = known.share[ids[places]]
                 for a in range(0, len(places), _BATCH):
                     at = places[a : a + _BATCH]
-                    logits = _hidden(seen, at, inputs, bias) @ outputs + base
-                    right = logits[np.arange(len(at)), seen[at]]
-                    most = logits.max(1)
-                    found[a : a + _BATCH] += right - most - np.log(np.exp(logits - most[:, None]).sum(1))
+                    scores = _hidden(seen, at, inputs, bias) @ outputs
+                    scores -= scores.max(1, keepdims=True)
+                    right = scores[np.arange(len(at)), seen[at]]
+                    found[a : a + _BATCH] += right - np.log(_exp_scores(scores))
                 rows = slice(first, first + len(size))
                 sizes[rows] = size
                 sums[rows] = np.bincount(np.repeat(np.arange(len(size)), size), found, minlength=len(size))

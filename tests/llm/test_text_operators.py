@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -170,6 +171,36 @@ def test_pseudo_likelihood_learns_from_both_sides(spark, docs):
     assert pseudo_likelihood.pseudo_likelihood(empty(docs)).count() == 0
 
 
+def test_a_training_step_follows_the_plain_gradient_and_holds_class_scores_once():
+    classes, hidden_size, n = pseudo_likelihood.EDGE, pseudo_likelihood.HIDDEN, 2048
+    random = np.random.default_rng(6)
+    seen = np.concatenate([[classes] * 2, random.integers(0, classes, n), [classes] * 2])
+    places, rows = np.arange(2, n + 2), np.arange(n)
+    sizes = [4 * (classes + 1) * hidden_size, hidden_size, hidden_size * classes, classes]
+    weights = random.normal(0, 0.3, sum(sizes)).astype(np.float32)
+    inputs, bias, outputs, base = np.split(weights.astype(np.float64), np.cumsum(sizes)[:-1])
+    inputs, outputs = inputs.reshape(4, classes + 1, hidden_size), outputs.reshape(hidden_size, classes)
+    near = [seen[places + k] for k in (-2, -1, 1, 2)]
+    hidden = np.tanh(sum(inputs[i][x] for i, x in enumerate(near)) + bias)
+    error = np.exp(hidden @ outputs + base)
+    error /= error.sum(1, keepdims=True)
+    error[rows, seen[places]] -= 1
+    error /= n
+    back = error @ outputs.T * (1 - hidden**2)
+    d_inputs = np.zeros_like(inputs)
+    for i, x in enumerate(near):
+        np.add.at(d_inputs[i], x, back)
+    expected = np.concatenate([d_inputs.ravel(), back.sum(0), (hidden.T @ error).ravel(), error.sum(0)])
+
+    before, speed = weights.copy(), np.zeros_like(weights)
+    tracemalloc.start()
+    pseudo_likelihood._train(seen, places, weights, speed, 0.05)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.copysign(np.sqrt(speed), before - weights) == pytest.approx(expected, rel=1e-3, abs=1e-6)
+    assert peak < 2.5 * n * classes * weights.itemsize
+
+
 def test_one_very_long_word_is_segmented():
     model = pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL))
     rng = random.Random(4)
